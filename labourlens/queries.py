@@ -10,8 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from labourlens.plans import analyses as A
+from labourlens.plans import fetch as F_
+from labourlens.plans import findings as Fi
+from labourlens.plans import postings as R
 from labourlens.plans import premium as P
+from labourlens.plans import publish as Pub
+from labourlens.plans import quality as Qa
+from labourlens.plans import reports as Rep
 from labourlens.plans import transform as T
+from labourlens.session import work_dir
+from labourlens.sources import exports as X
 from labourlens.sources import landing as L
 
 
@@ -102,3 +110,147 @@ def approx_skill_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.explode_results(page_files(spark, data_dir))
+
+
+def raw_postings_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every posting of the accepted pages, each landed file counted once, with derived raw fields."""
+    return L.postings(page_files(spark, data_dir))
+
+
+def page_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.page_stats(page_files(spark, data_dir))
+
+
+def transform_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.jobs_table(tagged_jobs(spark, data_dir))
+
+
+def tag_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.skills_table(tagged_jobs(spark, data_dir))
+
+
+def tag_r_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.has_r_table(tagged_jobs(spark, data_dir))
+
+
+def export_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.export_jobs(T.jobs_table(tagged_jobs(spark, data_dir)))
+
+
+def page_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.page_metadata(page_files(spark, data_dir))
+
+
+def split_corrupt_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.split_corrupt_pages(page_files(spark, data_dir))
+
+
+def resolve_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.resolve_city(raw_postings_once(spark, data_dir))
+
+
+def parse_created(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.created_dates(raw_postings_once(spark, data_dir))
+
+
+def predicted_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.predicted_flags(raw_postings_once(spark, data_dir))
+
+
+def flag_junior(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.junior_flags(raw_postings_once(spark, data_dir))
+
+
+def flag_remote(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.remote_flags(raw_postings_once(spark, data_dir))
+
+
+def salary_to_eur(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.euro_salaries(raw_postings_once(spark, data_dir), currency_rates(spark, data_dir))
+
+
+def null_id_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.null_id_postings(raw_postings_once(spark, data_dir))
+
+
+def dedup_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.dedup_postings(raw_postings_once(spark, data_dir))
+
+
+def approx_distinct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    files = page_files(spark, data_dir)
+    return R.approx_distinct_postings(L.raw_postings(files), L.page_stats(files))
+
+
+def approx_salary_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_medians(tagged_jobs(spark, data_dir), "country")
+
+
+def page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return F_.page_audit(page_stats(spark, data_dir))
+
+
+def plan_fetch_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    grid = L.read_table(spark, data_dir, "search_grid")
+    return F_.plan_fetch_resume(grid, page_files(spark, data_dir))
+
+
+def postings_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Rep.postings_by_country(tagged_jobs(spark, data_dir))
+
+
+def country_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Rep.country_pivot(tagged_jobs(spark, data_dir))
+
+
+def skill_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Rep.skill_pivot(T.skills_table(tagged_jobs(spark, data_dir)))
+
+
+def sanity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Qa.sanity_report(tagged_jobs(spark, data_dir))
+
+
+def coverage_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Qa.coverage_gate(tagged_jobs(spark, data_dir))
+
+
+def dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Qa.dedup_report(page_stats(spark, data_dir), tagged_jobs(spark, data_dir))
+
+
+def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key checks on the tables as the transform writes them."""
+    target = work_dir(spark, "tables")
+    tagged = tagged_jobs(spark, data_dir)
+    X.replace_tables(T.jobs_table(tagged), T.skills_table(tagged), target)
+    jobs, job_skills = X.read_tables(spark, target)
+    return Qa.key_violations(jobs, job_skills)
+
+
+def country_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Fi.country_share(tagged_jobs(spark, data_dir))
+
+
+def junior_discount(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Fi.junior_discount(tagged_jobs(spark, data_dir))
+
+
+def skill_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Fi.skill_coverage(tagged_jobs(spark, data_dir))
+
+
+def predicted_salary_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Fi.predicted_salary_share(tagged_jobs(spark, data_dir))
+
+
+def publish_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the three CSV feeds to a new folder under the checkpoint folder; return the long skills export."""
+    return Pub.publish_exports(tagged_jobs(spark, data_dir), work_dir(spark, "exports"))
+
+
+def build_onepager(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the feeds, read them back and compute the one-pager's headline row."""
+    target = work_dir(spark, "exports")
+    Pub.publish_exports(tagged_jobs(spark, data_dir), target)
+    return Pub.build_onepager(spark, target).headline

@@ -142,6 +142,10 @@ def page_stats(files: DataFrame) -> DataFrame:
         "search_query",
         "page",
         F.coalesce(F.size(page_results(F.col("doc"))), F.lit(0)).cast("bigint").alias("n_results"),
+        F.coalesce(
+            F.size(F.filter(page_results(F.col("doc")), lambda e: J.as_string(J.field(e, "$.id")).isNull())),
+            F.lit(0),
+        ).cast("bigint").alias("n_null_ids"),
         J.as_bigint(J.field(F.col("doc"), "$.count")).alias("count_estimate"),
     )
     # Copies of a file carry the same values; any() picks one without a sort.
@@ -150,6 +154,7 @@ def page_stats(files: DataFrame) -> DataFrame:
         F.first("search_query").alias("search_query"),
         F.first("page").alias("page"),
         F.max("n_results").alias("n_results"),
+        F.max("n_null_ids").alias("n_null_ids"),
         F.max("count_estimate").alias("count_estimate"),
     )
 
@@ -237,10 +242,14 @@ def raw_postings(files: DataFrame) -> DataFrame:
     return explode_postings(accepted_pages(files))
 
 
-def explode_results(files: DataFrame) -> DataFrame:
-    """One row per result element of the accepted, parseable page files, each file counted once.
+def postings(files: DataFrame) -> DataFrame:
+    """``raw_postings`` with each file counted once: key ``(file_name, pos)``.
 
-    Key ``(file_name, pos)``. Copies of a repeated file row are identical, so one is kept.
+    Copies of a repeated file row are identical, so any one is kept.
     """
-    postings = raw_postings(files).select(*POSTING_COLUMNS)
-    return postings.dropDuplicates(["file_name", "pos"])
+    return raw_postings(files).dropDuplicates(["file_name", "pos"])
+
+
+def explode_results(files: DataFrame) -> DataFrame:
+    """One row per result element of the accepted, parseable page files, each file counted once."""
+    return postings(files).select(*POSTING_COLUMNS)
