@@ -101,8 +101,54 @@ def is_remote(text: Column) -> Column:
     return F.coalesce(text.rlike(REMOTE_PATTERN), F.lit(False))
 
 
-def skill_array(text: Column, patterns: dict[str, str] | None = None) -> Column:
-    """The tags whose pattern matches ``text``, each once, in dictionary order."""
+def _term_pattern() -> str:
+    """One pattern matching any dictionary term (all tags but r) as a whole word."""
+    alts = [a for terms in SKILL_TERMS.values() if terms for a in terms]
+    return whole_words(alts)
+
+
+# Separator between extracted terms; not a letter, digit or underscore, so each term stays a whole word.
+_TERM_SEPARATOR = "\u0001"
+
+
+def skill_array_per_tag(text: Column, patterns: dict[str, str] | None = None) -> Column:
+    """The tags whose pattern matches ``text``: one full scan of the text per tag."""
     patterns = patterns or skill_patterns()
     hits = [F.when(text.rlike(p), F.lit(name)) for name, p in patterns.items()]
     return F.array_compact(F.array(*hits))
+
+
+def dictionary_terms(text: Column) -> Column:
+    """Every dictionary term (all tags but r) occurring in ``text`` as a whole word, joined by a separator."""
+    return F.array_join(F.regexp_extract_all(text, F.lit(_term_pattern()), 0), _TERM_SEPARATOR)
+
+
+def skills_from_terms(text: Column, terms: Column) -> Column:
+    """The tags mentioned in ``text``, each once, in dictionary order, given ``dictionary_terms(text)``.
+
+    One scan extracts every dictionary term occurring as a whole word; the per-tag
+    patterns then run on those few extracted terms instead of the whole text. This
+    is exact because two different tags' terms can never overlap in the text (the
+    parts of multi-word terms are not terms of another tag), so a leftmost,
+    non-overlapping scan finds at least one occurrence of every present tag. The
+    case-sensitive ``r`` rule scans the text itself.
+
+    ``terms`` should be a column projected before this one, so that the scan runs
+    once per row rather than once per tag.
+    """
+    hits = []
+    for name, p in skill_patterns().items():
+        subject = text if name == "r" else terms
+        hits.append(F.when(subject.rlike(p), F.lit(name)))
+    return F.array_compact(F.array(*hits))
+
+
+def with_flags_and_tags(df, title: str, text: Column, skills: str = "skills"):
+    """Add ``is_junior``, ``is_remote`` and the tag array to ``df`` (two projections, one scan per pattern)."""
+    staged = df.withColumn("_text", text).withColumn("_terms", dictionary_terms(F.col("_text")))
+    return staged.select(
+        *[c for c in df.columns],
+        is_junior(F.col(title)).alias("is_junior"),
+        is_remote(F.col("_text")).alias("is_remote"),
+        skills_from_terms(F.col("_text"), F.col("_terms")).alias(skills),
+    )

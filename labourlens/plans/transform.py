@@ -102,14 +102,9 @@ def build_tagged_jobs(files: DataFrame, rates: DataFrame) -> DataFrame:
         F.col("search_query"),
         salary_mid(F.col("salary_min"), F.col("salary_max")).alias("salary_mid"),
     )
-    jobs = with_euro_salary(jobs, rates)
+    jobs = with_euro_salary(jobs, rates).select(*[c for c in JOBS_COLUMNS if c not in ("is_junior", "is_remote")])
     text = search_text(F.col("title"), F.col("description"))
-    return jobs.select(
-        *[c for c in JOBS_COLUMNS if c not in ("is_junior", "is_remote")],
-        D.is_junior(F.col("title")).alias("is_junior"),
-        D.is_remote(text).alias("is_remote"),
-        D.skill_array(text).alias(SKILLS_COLUMN),
-    )
+    return D.with_flags_and_tags(jobs, "title", text, SKILLS_COLUMN)
 
 
 def jobs_table(tagged: DataFrame) -> DataFrame:

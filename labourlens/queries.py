@@ -31,11 +31,54 @@ def currency_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.read_table(spark, data_dir, "currency_rates")
 
 
-def tagged_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The jobs table plus each job's tag array, built from the landed pages."""
+# Materialised tagged jobs per (application, input folder, input signature).
+_MATERIALISED: dict[tuple, DataFrame] = {}
+
+
+def _input_signature(spark: SparkSession, data_dir: str) -> tuple:
+    """Size, file count and modification time of the input tables, read from the file system."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    sig = []
+    for name in ("page_files", "currency_rates"):
+        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        summary = fs.getContentSummary(path)
+        sig.append((name, summary.getLength(), summary.getFileCount(), fs.getFileStatus(path).getModificationTime()))
+    return tuple(sig)
+
+
+def build_tagged_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The jobs table plus each job's tag array, as a lazy plan from the landed pages."""
     return T.build_tagged_jobs(page_files(spark, data_dir), currency_rates(spark, data_dir))
 
 
+def tagged_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tagged jobs of ``data_dir``, materialised once per session and input.
+
+    The first call runs the transform and writes its result as Parquet, partitioned
+    by country, to a new folder under the checkpoint folder; later calls with
+    unchanged inputs read that table. Analyses then start from a pruned columnar
+    scan (a country filter reads one partition folder) instead of re-parsing pages,
+    and the lineage is cut, so a lost executor re-reads a file instead of
+    recomputing the transform.
+    """
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), _input_signature(spark, data_dir))
+    cached = _MATERIALISED.get(key)
+    if cached is not None:
+        return cached
+    target = work_dir(spark, "jobs")
+    build_tagged_jobs(spark, data_dir).write.mode("overwrite").partitionBy("country").parquet(target)
+    table = spark.read.parquet(target).select(*T.JOBS_COLUMNS, T.SKILLS_COLUMN)
+    _MATERIALISED[key] = table
+    return table
+
+
+def forget_materialised() -> None:
+    """Drop the record of materialised inputs (their files stay in the checkpoint folder)."""
+    _MATERIALISED.clear()
+
+
 def country_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.country_overview(tagged_jobs(spark, data_dir))
 

@@ -39,9 +39,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when its input splits are fewer than the cores.
+
+    A Parquet row group is not splittable, so a small table of large page texts
+    can arrive as one or two splits and parse on one or two cores. Large inputs have
+    far more splits than cores and are left as they are (no extra shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_page_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed files table: ``file_name``, ``content``, ``landed_at``."""
-    return read_table(spark, data_dir, "page_files").select(*PAGE_FILES_COLUMNS)
+    return spread(read_table(spark, data_dir, "page_files").select(*PAGE_FILES_COLUMNS))
 
 
 def scan_landing_dir(spark: SparkSession, path: str) -> DataFrame:
@@ -82,9 +95,13 @@ def page_metadata(files: DataFrame) -> DataFrame:
     return names.select("file_name", *[parts[k].alias(k) for k in ("name_ok", "country", "search_query", "page")])
 
 
-def parse_document(content: Column) -> tuple[Column, Column]:
-    """(valid, document): whether ``content`` is exactly one JSON value, and that value as VARIANT."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), content, F.lit('\n,"' + END_MARKER + '"]')))
+def wrapped_parse(content: Column) -> Column:
+    """``content`` wrapped as ``[content, "<marker>"]`` and parsed to a VARIANT (null when not JSON)."""
+    return F.try_parse_json(F.concat(F.lit("["), content, F.lit('\n,"' + END_MARKER + '"]')))
+
+
+def document_of(wrapped: Column) -> tuple[Column, Column]:
+    """(valid, document) from a wrapped parse: whether the content was exactly one JSON value, and that value."""
     valid = (
         (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(END_MARKER))
         & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
@@ -104,19 +121,26 @@ def parse_pages(files: DataFrame) -> DataFrame:
     Returns ``file_name, country, search_query, page, name_ok, valid_json,
     content_length, doc`` (``doc`` is the parsed VARIANT, null when invalid). Repeated
     file rows are kept; callers that count decide how to drop them.
+
+    The parse is produced by a one-row generator (``inline`` of a one-element array):
+    the optimizer would otherwise inline the parse expression into every column and
+    filter that refers to it, parsing each page several times.
     """
     _allow_duplicate_keys(files.sparkSession)
     parts = name_parts(F.col("file_name"))
-    valid, doc = parse_document(F.col("content"))
-    return files.select(
+    named = files.select(
         "file_name",
         parts["name_ok"].alias("name_ok"),
         parts["country"].alias("country"),
         parts["search_query"].alias("search_query"),
         parts["page"].alias("page"),
         F.char_length("content").cast("bigint").alias("content_length"),
-        valid.alias("valid_json"),
-        doc.alias("doc"),
+        F.inline(F.array(F.struct(wrapped_parse(F.col("content")).alias("_wrapped")))),
+    )
+    valid, doc = document_of(F.col("_wrapped"))
+    return named.select(
+        "file_name", "name_ok", "country", "search_query", "page", "content_length",
+        valid.alias("valid_json"), doc.alias("doc"),
     )
 
 

@@ -61,15 +61,12 @@ def jobs_from_copies(copies: DataFrame, rates: DataFrame) -> DataFrame:
         salary_mid(F.col("salary_min"), F.col("salary_max")).alias("salary_mid"),
         "file_name", "pos",
     )
-    jobs = with_euro_salary(base, rates)
-    text = search_text(F.col("title"), F.col("description"))
-    return jobs.select(
-        *[c for c in JOBS_COLUMNS if c not in ("is_junior", "is_remote")],
-        D.is_junior(F.col("title")).alias("is_junior"),
-        D.is_remote(text).alias("is_remote"),
-        D.skill_array(text).alias(SKILLS_COLUMN),
-        "file_name", "pos",
+    jobs = with_euro_salary(base, rates).select(
+        *[c for c in JOBS_COLUMNS if c not in ("is_junior", "is_remote")], "file_name", "pos"
     )
+    text = search_text(F.col("title"), F.col("description"))
+    tagged = D.with_flags_and_tags(jobs, "title", text, SKILLS_COLUMN)
+    return tagged.select(*JOBS_COLUMNS, SKILLS_COLUMN, "file_name", "pos")
 
 
 def _log_path(root: str) -> str:
