@@ -228,3 +228,252 @@ SELECT w.skill, w.n_postings_with_skill, w.n_with_salary,
        {_whole("w.m - o.m")} AS diff_eur
 FROM with_s w JOIN without_s o ON o.skill = w.skill
 ORDER BY diff_eur DESC NULLS LAST, w.skill"""
+
+
+COUNTRY_OVERVIEW_BY_PHRASE_SQL = with_jobs(f"""
+SELECT country, search_query, count(*) AS total_jobs,
+       {_pct("count(*) FILTER (WHERE is_junior)", "count(*)")} AS pct_junior,
+       {_pct("count(*) FILTER (WHERE is_remote)", "count(*)")} AS pct_remote,
+       {_pct("count(*) FILTER (WHERE salary_mid IS NOT NULL)", "count(*)")} AS pct_with_salary
+FROM jobs GROUP BY country, search_query ORDER BY country, total_jobs DESC, search_query""")
+
+SALARY_MEDIANS_BY_PHRASE_SQL = with_jobs(f"""
+SELECT search_query,
+       {_whole("median(salary_eur)")} AS median_salary_eur_all,
+       {_whole("median(salary_eur) FILTER (WHERE is_junior)")} AS median_salary_eur_junior,
+       {_whole("median(salary_eur) FILTER (WHERE salary_is_predicted = false)")} AS median_salary_eur_non_predicted,
+       count(salary_eur) AS n_with_salary,
+       count(salary_eur) FILTER (WHERE salary_is_predicted = false) AS n_non_predicted
+FROM jobs GROUP BY search_query ORDER BY median_salary_eur_all DESC NULLS LAST, search_query""")
+
+SKILL_DEMAND_BY_PHRASE_SQL = with_jobs(f"""
+SELECT j.search_query, s.skill, count(*) AS skill_job_count, t.n AS phrase_job_count,
+       {_pct("count(*)", "t.n")} AS pct_of_phrase_postings
+FROM job_skills s JOIN jobs j ON j.id = s.job_id
+JOIN (SELECT search_query, count(*) AS n FROM jobs GROUP BY search_query) t ON t.search_query = j.search_query
+GROUP BY j.search_query, s.skill, t.n
+ORDER BY j.search_query, pct_of_phrase_postings DESC, s.skill""")
+
+CITY_BREAKDOWN_SQL = with_jobs(f"""
+SELECT city, count(*) AS total_jobs, {_pct("count(*) FILTER (WHERE is_remote)", "count(*)")} AS pct_remote
+FROM jobs WHERE country = 'it' GROUP BY city ORDER BY total_jobs DESC, city NULLS LAST""")
+
+CITY_BREAKDOWN_PER_COUNTRY_SQL = with_jobs(f"""
+SELECT country, city, count(*) AS total_jobs, {_pct("count(*) FILTER (WHERE is_remote)", "count(*)")} AS pct_remote
+FROM jobs GROUP BY country, city ORDER BY country, total_jobs DESC, city NULLS LAST""")
+
+SEGMENT_SKILL_DEMAND_SQL = with_jobs(f"""
+SELECT s.skill, count(*) AS n_postings,
+       {_pct("count(*)", "(SELECT count(*) FROM jobs WHERE country = 'it')")} AS pct_of_it_postings
+FROM job_skills s JOIN jobs j ON j.id = s.job_id WHERE j.country = 'it'
+GROUP BY s.skill ORDER BY n_postings DESC, s.skill""")
+
+TOP_COMPANIES_SQL = with_jobs("""
+SELECT company, count(*) AS n_postings FROM jobs WHERE country = 'it' AND company IS NOT NULL
+GROUP BY company ORDER BY n_postings DESC, company LIMIT 20""")
+
+TOP_COMPANIES_PER_COUNTRY_SQL = with_jobs("""
+SELECT country, rank, company, n_postings FROM (
+    SELECT country, company, count(*) AS n_postings,
+           row_number() OVER (PARTITION BY country ORDER BY count(*) DESC, company) AS rank
+    FROM jobs WHERE company IS NOT NULL GROUP BY country, company
+) WHERE rank <= 20 ORDER BY country, rank""")
+
+SEGMENT_REMOTE_SHARE_SQL = with_jobs(f"""
+SELECT {_pct("count(*) FILTER (WHERE is_remote)", "count(*)")} AS pct_remote_italy FROM jobs WHERE country = 'it'""")
+
+CONTRACT_MIX_SQL = with_jobs(f"""
+SELECT country, contract_time, n_postings,
+       {_pct("n_postings", "sum(n_postings) OVER (PARTITION BY country)")} AS pct_within_country
+FROM (SELECT country, contract_time, count(*) AS n_postings FROM jobs WHERE contract_time IS NOT NULL
+      GROUP BY country, contract_time)
+ORDER BY country, pct_within_country DESC, contract_time""")
+
+FREQUENT_SKILLS_SQL = with_jobs("""
+SELECT skill, count(DISTINCT job_id) AS n_postings FROM job_skills GROUP BY skill
+HAVING count(DISTINCT job_id) >= 50 ORDER BY n_postings DESC, skill""")
+
+JOBS_WITHOUT_SKILL_SQL = "WITH " + JOBS_CTE + """
+, freq AS (SELECT skill FROM job_skills GROUP BY skill HAVING count(DISTINCT job_id) >= 50)
+SELECT f.skill, j.id AS job_id FROM freq f, jobs j
+WHERE NOT EXISTS (SELECT 1 FROM job_skills s WHERE s.skill = f.skill AND s.job_id = j.id)"""
+
+SKILL_PREMIUM_BY_COUNTRY_SQL = "WITH " + JOBS_CTE + f"""
+, tagged AS (SELECT s.skill, j.* FROM job_skills s JOIN jobs j ON j.id = s.job_id),
+freq AS (
+    SELECT country, skill, count(*) AS n FROM tagged GROUP BY country, skill HAVING count(*) >= 50
+),
+with_s AS (
+    SELECT f.country, f.skill, count(*) AS n_postings_with_skill, count(t.salary_eur) AS n_with_salary,
+           median(t.salary_eur) AS m
+    FROM freq f JOIN tagged t ON t.country = f.country AND t.skill = f.skill GROUP BY f.country, f.skill
+),
+without_s AS (
+    SELECT f.country, f.skill, count(*) AS n, median(j.salary_eur) AS m
+    FROM freq f JOIN jobs j ON j.country = f.country
+    WHERE NOT EXISTS (SELECT 1 FROM job_skills s WHERE s.skill = f.skill AND s.job_id = j.id)
+    GROUP BY f.country, f.skill
+)
+SELECT w.country, w.skill, w.n_postings_with_skill, w.n_with_salary,
+       {_whole("w.m")} AS median_salary_eur_with_skill,
+       {_whole("o.m")} AS median_salary_eur_without_skill,
+       {_whole("w.m - o.m")} AS diff_eur
+FROM with_s w JOIN without_s o ON o.country = w.country AND o.skill = w.skill
+ORDER BY w.country, diff_eur DESC NULLS LAST, w.skill"""
+
+_NAME = "'^([a-z]+)_(.+)_p([0-9]+)\\.json$'"
+
+PAGE_METADATA_SQL = f"""
+SELECT file_name, regexp_full_match(file_name, '[a-z]+_.+_p[0-9]+\\.json') AS name_ok,
+       CASE WHEN regexp_full_match(file_name, '[a-z]+_.+_p[0-9]+\\.json') THEN regexp_extract(file_name, {_NAME}, 1) END AS country,
+       CASE WHEN regexp_full_match(file_name, '[a-z]+_.+_p[0-9]+\\.json')
+            THEN replace(regexp_extract(file_name, {_NAME}, 2), '_', ' ') END AS search_query,
+       CASE WHEN regexp_full_match(file_name, '[a-z]+_.+_p[0-9]+\\.json')
+            THEN try_cast(regexp_extract(file_name, {_NAME}, 3) AS BIGINT) END AS page
+FROM (SELECT DISTINCT file_name FROM page_files)"""
+
+SPLIT_CORRUPT_PAGES_SQL = with_postings("""
+SELECT file_name, country, search_query, page, CAST(length(content) AS BIGINT) AS content_length
+FROM named WHERE NOT coalesce(json_valid(content), false)""")
+
+_PAGE_STATS_CTE = """
+, stats AS (
+    SELECT file_name, country, search_query, page,
+           CASE WHEN json_type(content, '$.results') = 'ARRAY' THEN json_array_length(content, '$.results') ELSE 0 END AS n_results,
+           CASE WHEN json_type(content, '$.count') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                THEN try_cast(json_extract(content, '$.count') AS BIGINT) END AS count_estimate
+    FROM named WHERE json_valid(content)
+)"""
+
+PAGE_AUDIT_SQL = "WITH " + EXPLODE_RESULTS_CTE + _PAGE_STATS_CTE + """
+SELECT country, search_query, count(*) AS files_landed, CAST(sum(n_results) AS BIGINT) AS records,
+       max(count_estimate) AS count_estimate, min(page) FILTER (WHERE n_results < 50) AS first_short_page
+FROM stats GROUP BY country, search_query"""
+
+PLAN_FETCH_RESUME_SQL = """
+WITH grid AS (
+    SELECT country, search_query, results_per_page, CAST(p AS BIGINT) AS page,
+           country || '_' || trim(regexp_replace(lower(search_query), '[^a-z0-9]+', '_', 'g'), '_')
+               || '_p' || CAST(p AS VARCHAR) || '.json' AS file_name
+    FROM search_grid, range(1, max_pages + 1) t(p)
+),
+landed AS (
+    SELECT file_name,
+           max(CASE WHEN json_valid(content) THEN
+                    CASE WHEN json_type(content, '$.results') = 'ARRAY' THEN json_array_length(content, '$.results') ELSE 0 END
+               END) AS n_results
+    FROM page_files GROUP BY file_name
+),
+ends AS (
+    SELECT g.country, g.search_query, min(g.page) AS end_page
+    FROM grid g JOIN landed l ON l.file_name = g.file_name
+    WHERE l.n_results IS NOT NULL AND l.n_results < g.results_per_page
+    GROUP BY g.country, g.search_query
+)
+SELECT g.country, g.search_query, g.page, g.file_name
+FROM grid g LEFT JOIN ends e ON e.country = g.country AND e.search_query = g.search_query
+WHERE g.file_name NOT IN (SELECT file_name FROM landed)
+  AND (e.end_page IS NULL OR g.page <= e.end_page)
+ORDER BY g.country, g.search_query, g.page"""
+
+DEDUP_POSTINGS_SQL = "WITH " + EXPLODE_RESULTS_CTE + """
+, ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY file_name, pos) AS rn FROM explode_results WHERE id IS NOT NULL
+)
+SELECT r.id, r.file_name AS kept_file_name, r.pos AS kept_pos, r.country AS kept_country,
+       r.search_query AS kept_search_query, s.n_copies, s.n_files, s.n_countries, s.n_search_queries
+FROM ranked r JOIN (
+    SELECT id, count(*) AS n_copies, count(DISTINCT file_name) AS n_files, count(DISTINCT country) AS n_countries,
+           count(DISTINCT search_query) AS n_search_queries
+    FROM explode_results WHERE id IS NOT NULL GROUP BY id
+) s ON s.id = r.id WHERE r.rn = 1"""
+
+NULL_ID_POSTINGS_SQL = with_postings(
+    "SELECT file_name, pos, country, search_query, title FROM explode_results WHERE id IS NULL"
+)
+RESOLVE_CITY_SQL = with_postings("SELECT file_name, pos, city FROM explode_results")
+PARSE_CREATED_SQL = with_postings(
+    f"SELECT file_name, pos, CASE WHEN regexp_full_match(created, '{_CREATED}') "
+    "THEN try_cast(substr(created, 1, 10) AS DATE) END AS created FROM explode_results"
+)
+PREDICTED_FLAG_SQL = with_postings("SELECT file_name, pos, predicted AS salary_is_predicted FROM explode_results")
+SALARY_TO_EUR_SQL = with_postings("""
+SELECT e.file_name, e.pos, e.salary_min, e.salary_max, m.mid AS salary_mid, m.mid * coalesce(r.rate_to_eur, 1.0) AS salary_eur
+FROM explode_results e
+CROSS JOIN LATERAL (SELECT CASE WHEN e.salary_min IS NOT NULL AND e.salary_max IS NOT NULL
+                               THEN (e.salary_min + e.salary_max) / 2 ELSE coalesce(e.salary_min, e.salary_max) END AS mid) m
+LEFT JOIN currency_rates r ON r.country = e.country""")
+FLAG_JUNIOR_SQL = with_postings(
+    f"SELECT file_name, pos, regexp_matches(coalesce(title, ''), '{_JUNIOR}') AS is_junior FROM explode_results"
+)
+FLAG_REMOTE_SQL = with_postings(
+    f"SELECT file_name, pos, regexp_matches(coalesce(title, '') || ' ' || coalesce(description, ''), '{_REMOTE}') "
+    "AS is_remote FROM explode_results"
+)
+TAG_R_LANGUAGE_SQL = with_jobs(
+    "SELECT j.id, EXISTS (SELECT 1 FROM job_skills s WHERE s.job_id = j.id AND s.skill = 'r') AS has_r FROM jobs j"
+)
+EXPORT_JOBS_SQL = with_jobs("""
+SELECT id, title, company, country, city, created, salary_min, salary_max, salary_is_predicted, salary_mid,
+       salary_eur, contract_time, is_junior, is_remote, search_query FROM jobs""")
+PUBLISH_EXPORTS_SQL = with_jobs(
+    "SELECT s.job_id, s.skill, j.country FROM job_skills s JOIN jobs j ON j.id = s.job_id"
+)
+POSTINGS_BY_COUNTRY_SQL = with_jobs(
+    "SELECT upper(country) AS country, count(*) AS postings FROM jobs GROUP BY country ORDER BY upper(country)"
+)
+COUNTRY_PIVOT_SQL = with_jobs("""
+SELECT upper(country) AS country, count(*) AS postings, median(salary_eur) AS median_salary_eur
+FROM jobs GROUP BY country ORDER BY upper(country)""")
+SKILL_PIVOT_SQL = with_jobs("""
+SELECT skill, count(*) AS mentions FROM job_skills GROUP BY skill ORDER BY mentions DESC, skill LIMIT 15""")
+COUNTRY_SHARE_SQL = with_jobs(f"""
+SELECT country, count(*) AS postings, {_pct("count(*)", "(SELECT count(*) FROM jobs)")} AS pct_of_all
+FROM jobs GROUP BY country ORDER BY postings DESC, country""")
+JUNIOR_DISCOUNT_SQL = with_jobs("""
+SELECT country, median(salary_eur) AS median_all, median(salary_eur) FILTER (WHERE is_junior) AS median_junior,
+       count(salary_eur) FILTER (WHERE is_junior) AS n_junior_with_salary,
+       CASE WHEN median(salary_eur) <> 0
+            THEN 1 - (median(salary_eur) FILTER (WHERE is_junior)) / median(salary_eur) END AS junior_discount
+FROM jobs GROUP BY country ORDER BY country""")
+SKILL_COVERAGE_SQL = with_jobs(f"""
+SELECT (SELECT count(DISTINCT job_id) FROM job_skills) AS postings_with_tag, count(*) AS total_jobs,
+       {_pct("(SELECT count(DISTINCT job_id) FROM job_skills)", "count(*)")} AS pct_with_tag
+FROM jobs""")
+PREDICTED_SALARY_SHARE_SQL = with_jobs(f"""
+SELECT country, count(*) AS postings, count(*) FILTER (WHERE salary_is_predicted) AS n_predicted,
+       {_pct("count(*) FILTER (WHERE salary_is_predicted)", "count(*)")} AS pct_predicted
+FROM jobs GROUP BY country ORDER BY country""")
+COVERAGE_GATE_SQL = with_jobs("""
+SELECT CASE WHEN count(*) = 0 THEN 0.0 ELSE 100.0 * count(salary_mid) / count(*) END AS pct_with_salary,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE 100.0 * count(salary_mid) / count(*) END < 20 AS below_threshold
+FROM jobs""")
+DEDUP_REPORT_SQL = with_jobs("""
+SELECT (SELECT count(*) FROM explode_results) AS rows_before, (SELECT count(*) FROM jobs) AS rows_after,
+       (SELECT count(*) FROM explode_results) - (SELECT count(*) FROM jobs) AS removed,
+       (SELECT count(*) FROM explode_results WHERE id IS NULL) AS null_ids""")
+KEY_VIOLATIONS_SQL = with_jobs("""
+SELECT (SELECT count(*) - count(DISTINCT id) FROM jobs) AS duplicate_ids,
+       (SELECT count(*) FROM jobs WHERE id IS NULL) AS null_ids,
+       (SELECT count(*) FROM job_skills s WHERE NOT EXISTS (SELECT 1 FROM jobs j WHERE j.id = s.job_id)) AS orphan_skill_rows,
+       (SELECT count(*) - count(DISTINCT (job_id, skill)) FROM job_skills) AS duplicate_skill_rows""")
+SANITY_REPORT_SQL = "WITH " + JOBS_CTE + """
+, top AS (SELECT skill, count(*) AS n FROM job_skills GROUP BY skill)
+SELECT count(*) AS total_jobs, count(salary_mid) AS with_salary,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE 100.0 * count(salary_mid) / count(*) END AS pct_with_salary,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE 100.0 * count(*) FILTER (WHERE is_junior) / count(*) END AS pct_junior,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE 100.0 * count(*) FILTER (WHERE is_remote) / count(*) END AS pct_remote,
+       (SELECT count(*) FROM job_skills) AS skill_rows,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE (SELECT count(*) FROM job_skills) / count(*) END AS tags_per_job,
+       coalesce((SELECT list(skill ORDER BY n DESC, skill)[1:5] FROM top), []) AS top_skills,
+       count(*) - count(DISTINCT id) AS duplicate_ids
+FROM jobs"""
+BUILD_ONEPAGER_SQL = with_jobs("""
+SELECT count(*) FILTER (WHERE country IS NOT NULL AND country <> '') AS total_postings,
+       CASE WHEN count(*) FILTER (WHERE country IS NOT NULL AND country <> '') = 0 THEN NULL
+            ELSE (count(salary_eur) FILTER (WHERE country IS NOT NULL AND country <> ''))
+                 / (count(*) FILTER (WHERE country IS NOT NULL AND country <> '')) END AS share_with_salary,
+       median(salary_eur) FILTER (WHERE country = 'gb') AS median_salary_eur_gb,
+       median(salary_eur) FILTER (WHERE country = 'fr') AS median_salary_eur_fr,
+       (SELECT skill FROM job_skills GROUP BY skill ORDER BY count(*) DESC, skill LIMIT 1) AS top_skill
+FROM jobs""")

@@ -10,11 +10,50 @@ from tests.conftest import assert_same_rows, data_dir, duck_for
 
 # (query, reference statement, whether row order is part of the result)
 CASES = [
-    ("tagged_jobs", None, False),
     ("country_overview", R.COUNTRY_OVERVIEW_SQL, True),
     ("salary_medians", R.SALARY_MEDIANS_SQL, True),
     ("skill_demand", R.SKILL_DEMAND_SQL, True),
     ("skill_premium", R.SKILL_PREMIUM_SQL, True),
+    ("country_overview_by_phrase", R.COUNTRY_OVERVIEW_BY_PHRASE_SQL, True),
+    ("salary_medians_by_phrase", R.SALARY_MEDIANS_BY_PHRASE_SQL, True),
+    ("skill_demand_by_phrase", R.SKILL_DEMAND_BY_PHRASE_SQL, True),
+    ("city_breakdown", R.CITY_BREAKDOWN_SQL, True),
+    ("city_breakdown_per_country", R.CITY_BREAKDOWN_PER_COUNTRY_SQL, True),
+    ("segment_skill_demand", R.SEGMENT_SKILL_DEMAND_SQL, True),
+    ("top_companies", R.TOP_COMPANIES_SQL, True),
+    ("top_companies_per_country", R.TOP_COMPANIES_PER_COUNTRY_SQL, True),
+    ("segment_remote_share", R.SEGMENT_REMOTE_SHARE_SQL, True),
+    ("contract_mix", R.CONTRACT_MIX_SQL, True),
+    ("frequent_skills", R.FREQUENT_SKILLS_SQL, True),
+    ("jobs_without_skill", R.JOBS_WITHOUT_SKILL_SQL, False),
+    ("skill_premium_by_country", R.SKILL_PREMIUM_BY_COUNTRY_SQL, True),
+    ("page_metadata", R.PAGE_METADATA_SQL, False),
+    ("split_corrupt_pages", R.SPLIT_CORRUPT_PAGES_SQL, False),
+    ("page_audit", R.PAGE_AUDIT_SQL, False),
+    ("plan_fetch_resume", R.PLAN_FETCH_RESUME_SQL, True),
+    ("dedup_postings", R.DEDUP_POSTINGS_SQL, False),
+    ("null_id_postings", R.NULL_ID_POSTINGS_SQL, False),
+    ("resolve_city", R.RESOLVE_CITY_SQL, False),
+    ("parse_created", R.PARSE_CREATED_SQL, False),
+    ("predicted_flag", R.PREDICTED_FLAG_SQL, False),
+    ("salary_to_eur", R.SALARY_TO_EUR_SQL, False),
+    ("flag_junior", R.FLAG_JUNIOR_SQL, False),
+    ("flag_remote", R.FLAG_REMOTE_SQL, False),
+    ("tag_r_language", R.TAG_R_LANGUAGE_SQL, False),
+    ("export_jobs", R.EXPORT_JOBS_SQL, False),
+    ("publish_exports", R.PUBLISH_EXPORTS_SQL, False),
+    ("postings_by_country", R.POSTINGS_BY_COUNTRY_SQL, True),
+    ("country_pivot", R.COUNTRY_PIVOT_SQL, True),
+    ("skill_pivot", R.SKILL_PIVOT_SQL, True),
+    ("country_share", R.COUNTRY_SHARE_SQL, True),
+    ("junior_discount", R.JUNIOR_DISCOUNT_SQL, True),
+    ("skill_coverage", R.SKILL_COVERAGE_SQL, False),
+    ("predicted_salary_share", R.PREDICTED_SALARY_SHARE_SQL, True),
+    ("coverage_gate", R.COVERAGE_GATE_SQL, False),
+    ("dedup_report", R.DEDUP_REPORT_SQL, False),
+    ("key_violations", R.KEY_VIOLATIONS_SQL, False),
+    ("sanity_report", R.SANITY_REPORT_SQL, False),
+    ("build_onepager", R.BUILD_ONEPAGER_SQL, False),
 ]
 
 
@@ -43,7 +82,7 @@ def test_explode_results(spark, folder):
     assert_same_rows(got, duck_for(d).sql(R.EXPLODE_RESULTS_SQL).fetchall())
 
 
-@pytest.mark.parametrize("name,sql,ordered", [c for c in CASES if c[1] is not None])
+@pytest.mark.parametrize("name,sql,ordered", CASES)
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_query_matches_reference(spark, folder, name, sql, ordered):
     d = data_dir(folder)
