@@ -13,7 +13,9 @@ histogram of the skill's salaries, so no skills x postings product is formed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Accuracy of approximate percentiles: rank error at most 1/accuracy of the group size.
@@ -33,3 +35,63 @@ def weighted_median(value: Column, weight: Column) -> Column:
 def approx_median(value: Column, accuracy: int = APPROX_ACCURACY) -> Column:
     """Approximate median: an actual value whose rank is within n/accuracy of the middle."""
     return F.percentile_approx(value.cast("double"), F.lit(0.5), F.lit(accuracy)).cast("double")
+
+
+def histogram_medians(hist: DataFrame, keys: Sequence[str], value: str = "v", count: str = "n",
+                      out: str = "median") -> DataFrame:
+    """Exact interpolated medians from a histogram of (keys..., value, count > 0) rows.
+
+    The histogram is already partially aggregated (one row per distinct value), so
+    a group with billions of rows contributes only its distinct values. Ranks come
+    from a running count over the values in ascending order; the window operator
+    buffers each group's rows in spillable storage, unlike the in-memory value map
+    of ``percentile``. With n values, the median is
+    ``v[lo] + (v[hi] - v[lo]) * ((n - 1) / 2 - lo)`` for ``lo = floor((n - 1) / 2)`` and
+    ``hi = ceil((n - 1) / 2)``, the same interpolation as ``percentile``.
+    """
+    keys = list(keys)
+    ordered = Window.partitionBy(*keys).orderBy(value)
+    through = F.sum(count).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    total = F.sum(count).over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    ranked = hist.select(*keys, value, count, through.alias("_through"), total.alias("_n"))
+    lo_rank = F.floor((F.col("_n") - 1) / 2)
+    hi_rank = F.ceil((F.col("_n") - 1) / 2)
+    below = F.col("_through") - F.col(count)
+
+    def at(rank):
+        return F.max(F.when((below <= rank) & (rank < F.col("_through")), F.col(value)))
+
+    picked = ranked.groupBy(*keys).agg(
+        at(lo_rank).alias("_lo"), at(hi_rank).alias("_hi"), F.first("_n").alias("_n")
+    )
+    fraction = (F.col("_n") - 1) / F.lit(2.0) - F.floor((F.col("_n") - 1) / 2)
+    median_col = F.col("_lo") + (F.col("_hi") - F.col("_lo")) * fraction
+    return picked.select(*keys, median_col.cast("double").alias(out))
+
+
+def value_histogram(df: DataFrame, keys: Sequence[str], value: Column, count: str = "n") -> DataFrame:
+    """(keys..., v, n): rows per distinct non-null value, partially aggregated before the shuffle."""
+    keys = list(keys)
+    return (
+        df.select(*keys, value.cast("double").alias("v"))
+        .filter(F.col("v").isNotNull())
+        .groupBy(*keys, "v").agg(F.count(F.lit(1)).alias(count))
+    )
+
+
+def cohort_medians(df: DataFrame, keys: Sequence[str], value: Column, cohorts: dict[str, Column]) -> DataFrame:
+    """Exact medians of ``value`` per group for several row filters, one column per cohort.
+
+    Each row is counted once per cohort it belongs to (at most ``len(cohorts)`` rows),
+    the per-(group, cohort, value) histogram is aggregated map-side, and medians come
+    from ``histogram_medians``. Groups whose cohort has no value get null.
+    """
+    keys = list(keys)
+    names = list(cohorts)
+    labels = F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(n)) for n, c in cohorts.items()]))
+    rows = df.select(*keys, value.cast("double").alias("v"), F.explode(labels).alias("_cohort"))
+    hist = rows.filter(F.col("v").isNotNull()).groupBy(*keys, "_cohort", "v").agg(F.count(F.lit(1)).alias("n"))
+    meds = histogram_medians(hist, keys + ["_cohort"])
+    return meds.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("_cohort") == n, F.col("median"))).alias(n) for n in names]
+    )

@@ -45,19 +45,22 @@ def plan_fetch_resume(grid: DataFrame, files: DataFrame) -> DataFrame:
     A page is landed when a file of exactly its name exists, whatever its content. A
     list ends at the smallest landed page whose content parses and holds fewer
     results than the grid's page size (missing or null results count as zero).
+
+    The grid's pages are the small side: landed files are first reduced to those
+    named like a grid page (a semi join the planner broadcasts by size), so only
+    those files are parsed, once, and the landing table is never shuffled whole.
     """
-    landed = parse_pages(files).select(
+    pages = grid_pages(grid)
+    in_grid = files.join(pages.select("file_name"), "file_name", "left_semi")
+    landed = parse_pages(in_grid).select(
         "file_name",
         F.when(F.col("valid_json"), F.coalesce(F.size(page_results(F.col("doc"))), F.lit(0))).alias("n_results"),
-    ).groupBy("file_name").agg(F.max("n_results").alias("n_results"))
-    pages = grid_pages(grid)
+    ).groupBy("file_name").agg(F.lit(True).alias("_landed"), F.max("n_results").alias("n_results"))
     seen = pages.join(landed, "file_name", "left")
-    ends = (
-        seen.filter(F.col("n_results").isNotNull() & (F.col("n_results") < F.col("results_per_page")))
-        .groupBy("country", "search_query").agg(F.min("page").alias("_end"))
-    )
+    short = F.col("n_results").isNotNull() & (F.col("n_results") < F.col("results_per_page"))
+    ends = seen.groupBy("country", "search_query").agg(F.min(F.when(short, F.col("page"))).alias("_end"))
     pending = (
-        pages.join(landed.select("file_name"), "file_name", "left_anti")
+        seen.filter(F.col("_landed").isNull())
         .join(ends, ["country", "search_query"], "left")
         .filter(F.col("_end").isNull() | (F.col("page") <= F.col("_end")))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from labourlens.functions.numeric import pct
 from labourlens.operators.aggregates import count_if
-from labourlens.operators.medians import median
+from labourlens.operators.medians import cohort_medians
 from labourlens.plans.transform import SKILLS_COLUMN
 
 
@@ -23,11 +23,11 @@ def country_share(jobs: DataFrame) -> DataFrame:
 def junior_discount(jobs: DataFrame) -> DataFrame:
     """Per country: 1 - median junior salary / median salary of all jobs, unrounded."""
     sal = F.col("salary_eur")
-    agg = jobs.groupBy("country").agg(
-        median(sal).alias("median_all"),
-        median(F.when(F.col("is_junior"), sal)).alias("median_junior"),
-        count_if(F.col("is_junior") & sal.isNotNull()).alias("n_junior_with_salary"),
+    counts = jobs.groupBy("country").agg(
+        count_if(F.col("is_junior") & sal.isNotNull()).alias("n_junior_with_salary")
     )
+    meds = cohort_medians(jobs, ["country"], sal, {"median_all": F.lit(True), "median_junior": F.col("is_junior")})
+    agg = counts.join(meds, "country", "left")
     discount = F.when(F.col("median_all") != 0, F.lit(1.0) - F.col("median_junior") / F.col("median_all"))
     return agg.select("country", "median_all", "median_junior", "n_junior_with_salary",
                       discount.alias("junior_discount")).orderBy("country")

@@ -10,7 +10,7 @@ skills x jobs. Here it comes from salary histograms instead:
 1. ``all``: salaried jobs counted per (group, salary value);
 2. ``with``: salaried jobs counted per (group, skill, salary value);
 3. ``without`` = ``all`` - ``with`` per value, for each frequent skill;
-4. medians are the exact weighted ``percentile`` of each histogram.
+4. medians are located by rank in each histogram (``histogram_medians``).
 
 The work grows with skills x *distinct salary values*, not skills x jobs, and
 every step is a partially aggregated ``groupBy`` or an equi-join. The frequent
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from labourlens.config import MIN_POSTINGS_FOR_PREMIUM
 from labourlens.functions.dictionary import SKILL_NAMES
 from labourlens.functions.numeric import whole
-from labourlens.operators.medians import approx_median, weighted_median
+from labourlens.operators.medians import approx_median, histogram_medians
 from labourlens.plans.transform import SKILLS_COLUMN
 
 def _all_tags():
@@ -105,13 +105,11 @@ def _premium(tagged: DataFrame, by: Sequence[str], min_postings: int) -> DataFra
         .select(*by, "skill", "v", (F.col("n_all") - F.coalesce(F.col("n_with"), F.lit(0))).alias("n_without"))
         .filter(F.col("n_without") > 0)
     )
-    with_stats = hist_with.groupBy(*by, "skill").agg(
-        F.sum("n_with").cast("bigint").alias("n_with_salary"),
-        weighted_median(F.col("v"), F.col("n_with")).alias("_m_with"),
-    )
-    without_stats = hist_without.groupBy(*by, "skill").agg(
-        weighted_median(F.col("v"), F.col("n_without")).alias("_m_without"),
+    with_stats = histogram_medians(hist_with, by + ["skill"], "v", "n_with", "_m_with").join(
+        hist_with.groupBy(*by, "skill").agg(F.sum("n_with").cast("bigint").alias("n_with_salary")),
+        by + ["skill"],
     )
+    without_stats = histogram_medians(hist_without, by + ["skill"], "v", "n_without", "_m_without")
     out = (
         frequent.join(with_stats, by + ["skill"], "left")
         .join(without_stats, by + ["skill"], "left")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from labourlens.config import ONEPAGER_COUNTRIES, TOP_SKILLS_PIVOT
 from labourlens.operators.aggregates import count_if, top_k
-from labourlens.operators.medians import median
+from labourlens.operators.medians import cohort_medians
 
 
 def postings_by_country(jobs: DataFrame) -> DataFrame:
@@ -18,9 +18,9 @@ def postings_by_country(jobs: DataFrame) -> DataFrame:
 
 def country_pivot(jobs: DataFrame) -> DataFrame:
     """Postings and unrounded median euro salary per country (null where a country has no salary)."""
-    agg = jobs.groupBy("country").agg(
-        F.count(F.lit(1)).alias("postings"), median(F.col("salary_eur")).alias("median_salary_eur")
-    )
+    counts = jobs.groupBy("country").agg(F.count(F.lit(1)).alias("postings"))
+    meds = cohort_medians(jobs, ["country"], F.col("salary_eur"), {"median_salary_eur": F.lit(True)})
+    agg = counts.join(meds, "country", "left")
     return agg.select(F.upper("country").alias("country"), "postings", "median_salary_eur").orderBy("country")
 
 
@@ -39,13 +39,14 @@ def headline_figures(jobs: DataFrame, job_skills: DataFrame, countries=ONEPAGER_
     """
     has_country = F.col("country").isNotNull() & (F.col("country") != "")
     sal = F.col("salary_eur")
-    aggs = [
+    totals = jobs.agg(
         count_if(has_country).alias("total_postings"),
         count_if(has_country & sal.isNotNull()).alias("_salaried"),
-    ]
+    )
+    meds = cohort_medians(jobs, [], sal, {f"median_salary_eur_{c}": F.col("country") == c for c in countries})
     for c in countries:
-        aggs.append(median(F.when(F.col("country") == c, sal)).alias(f"median_salary_eur_{c}"))
-    totals = jobs.agg(*aggs)
+        name = f"median_salary_eur_{c}"
+        totals = totals.withColumn(name, meds.agg(F.max(name)).scalar())
     counts = job_skills.groupBy("skill").agg(F.count(F.lit(1)).alias("n"))
     top = counts.orderBy(F.col("n").desc(), "skill").limit(1).agg(F.first("skill")).scalar()
     share = F.when(F.col("total_postings") != 0, F.col("_salaried") / F.col("total_postings"))
