@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from labourlens.functions import dictionary as D
 from labourlens.operators.dedup import dedup_first
-from labourlens.plans.analyses import overview
 from labourlens.plans.transform import (
     JOBS_COLUMNS,
     SKILLS_COLUMN,
@@ -127,47 +126,104 @@ def start_jobs_stream(files: DataFrame, rates: DataFrame, root: str, checkpoint:
 
 # Narrow copy fields for the overview: enough to count a posting under its kept copy.
 _OVERVIEW_FIELDS = ("file_name", "pos", "country", "is_junior", "is_remote", "has_salary")
+_COPY_STATE = "file_name string, pos long, country string, is_junior boolean, is_remote boolean, has_salary boolean"
+_DELTAS = "country string, d_jobs long, d_junior long, d_remote long, d_salaried long"
 
 
 def overview_copies(files: DataFrame) -> DataFrame:
-    """Per id, the narrow kept copy for the country overview (works on batch and streaming input)."""
-    copies = raw_postings(files).filter(F.col("id").isNotNull()).select(
+    """Every posting copy with an id, reduced to what the overview needs (batch or streaming input)."""
+    return raw_postings(files).filter(F.col("id").isNotNull()).select(
         "id", "file_name", "pos", "country",
         D.is_junior(F.coalesce(F.col("title"), F.lit(""))).alias("is_junior"),
         D.is_remote(search_text(F.col("title"), F.col("description"))).alias("is_remote"),
         salary_mid(F.col("salary_min"), F.col("salary_max")).isNotNull().alias("has_salary"),
     )
-    best = copies.groupBy("id").agg(F.min(F.struct(*[F.col(c) for c in _OVERVIEW_FIELDS])).alias("kept"))
-    return best.select("id", *[F.col("kept." + c).alias(c) for c in _OVERVIEW_FIELDS])
 
 
-def current_overview(spark: SparkSession, root: str) -> DataFrame:
-    """The country overview over the maintained narrow copies."""
-    log = spark.read.parquet(_log_path(root)).drop("batch")
-    kept = dedup_first(log, "id", ["file_name", "pos"]).withColumn(
-        "salary_mid", F.when(F.col("has_salary"), F.lit(1.0))
+def _contribution(row, sign: int) -> tuple:
+    return (row[2], sign, sign * int(bool(row[3])), sign * int(bool(row[4])), sign * int(bool(row[5])))
+
+
+def kept_copy_changes(key, batches, state):
+    """Per posting id: keep the smallest (file_name, pos) copy in state; emit count deltas when it changes.
+
+    A change emits the old kept copy's contribution with sign -1 (when there was one)
+    and the new one's with sign +1, so per-country totals stay exact when a late
+    copy moves a posting to another country. Copies that do not sort first emit nothing.
+    """
+    import pandas as pd
+
+    best = tuple(state.get) if state.exists else None
+    old = best
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        first = pdf.sort_values(["file_name", "pos"], kind="mergesort").iloc[0]
+        cand = tuple(first[c] for c in _OVERVIEW_FIELDS)
+        cand = (str(cand[0]), int(cand[1]), cand[2], bool(cand[3]), bool(cand[4]), bool(cand[5]))
+        if best is None or (cand[0], cand[1]) < (best[0], best[1]):
+            best = cand
+    if best is None or best == old:
+        return
+    state.update(best)
+    rows = [_contribution(best, 1)]
+    if old is not None:
+        rows.append(_contribution(old, -1))
+    yield pd.DataFrame(rows, columns=["country", "d_jobs", "d_junior", "d_remote", "d_salaried"])
+
+
+def overview_deltas(files: DataFrame) -> DataFrame:
+    """Streaming per-country count deltas from kept-copy changes (state: one narrow row per id)."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    return overview_copies(files).groupBy("id").applyInPandasWithState(
+        kept_copy_changes, _DELTAS, _COPY_STATE, "append", GroupStateTimeout.NoTimeout
     )
-    return overview(kept, ["country"]).orderBy(F.col("total_jobs").desc(), "country")
+
+
+def overview_from_totals(totals: DataFrame) -> DataFrame:
+    """The country overview from per-country running counts."""
+    t = totals.filter(F.col("jobs") > 0)
+    from labourlens.functions.numeric import pct
+
+    return t.select(
+        "country",
+        F.col("jobs").alias("total_jobs"),
+        pct("junior", "jobs").alias("pct_junior"),
+        pct("remote", "jobs").alias("pct_remote"),
+        pct("salaried", "jobs").alias("pct_with_salary"),
+    ).orderBy(F.col("total_jobs").desc(), "country")
 
 
 def start_overview_stream(files: DataFrame, root: str, checkpoint: str, available_now: bool = True):
-    """Start the stream that keeps the per-country overview current under ``root/overview``.
+    """Start the stream that keeps the per-country overview current under ``root``.
 
-    After each micro-batch the touched ids' kept copies are appended to the upsert
-    log and the overview is recomputed from the log's current view; a posting whose
-    kept copy moves to another country is counted under the new one only.
+    After micro-batch ``b`` the running per-country counts are written to
+    ``root/totals/batch=b`` (the counts of batch ``b - 1`` plus this batch's deltas)
+    and the overview to ``root/overview``. The work per batch grows with the batch,
+    not with the table; a re-run batch rewrites the same version from the same input.
     """
-    log = _log_path(root)
-    out = root.rstrip("/") + "/overview"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
-        current_overview(batch.sparkSession, root).write.mode("overwrite").parquet(out)
+    base = root.rstrip("/")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        delta = batch.groupBy("country").agg(
+            F.sum("d_jobs").alias("jobs"), F.sum("d_junior").alias("junior"),
+            F.sum("d_remote").alias("remote"), F.sum("d_salaried").alias("salaried"),
+        )
+        if batch_id > 0:
+            delta = spark.read.parquet(f"{base}/totals/batch={batch_id - 1}").unionByName(delta)
+        totals = delta.groupBy("country").agg(
+            *[F.sum(c).cast("bigint").alias(c) for c in ("jobs", "junior", "remote", "salaried")]
+        )
+        totals.write.mode("overwrite").parquet(f"{base}/totals/batch={batch_id}")
+        current = spark.read.parquet(f"{base}/totals/batch={batch_id}")
+        overview_from_totals(current).write.mode("overwrite").parquet(f"{base}/overview")
 
     writer = (
-        overview_copies(files).writeStream.outputMode("update")
+        overview_deltas(files).writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert)
+        .foreachBatch(apply)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
