@@ -31,8 +31,8 @@ def page_file_name(country, search_query, page):
 
 
 def grid_pages(grid: DataFrame) -> DataFrame:
-    """Every page 1..max_pages of every grid row, with its file name."""
-    pages = grid.select(
+    """Every page 1..max_pages of every grid pair, with its file name; repeated grid rows count once."""
+    pages = grid.dropDuplicates(["country", "search_query"]).select(
         "country", "search_query", "results_per_page",
         F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("max_pages").cast("bigint"))).alias("page"),
     )
