@@ -65,11 +65,13 @@ R_CONTEXT_WORDS = ("programming", "language", "studio", "stats", "shiny")
 #   1. at a word start, then white space and one of R_CONTEXT_WORDS as a whole word;
 #   2. not after an ASCII letter, then at most one white-space character and , / ) or .;
 #   3. right after , / or (, and not followed by an ASCII letter.
-R_LANGUAGE_PATTERN = "|".join([
-    WORD_START + "R" + WS + "+(?:" + "|".join(R_CONTEXT_WORDS) + ")" + WORD_END,
-    "(?<![a-zA-Z])R(?=" + WS + "?[,/).])",
-    "(?<=[,/(])R(?![a-zA-Z])",
-])
+# The R is matched first and its left neighbour checked by a look-behind over both
+# characters, so the engine only does work where a capital R occurs.
+R_LANGUAGE_PATTERN = "R(?:" + "|".join([
+    "(?<![\\p{L}\\p{N}_]R)" + WS + "+(?:" + "|".join(R_CONTEXT_WORDS) + ")" + WORD_END,
+    "(?<![a-zA-Z]R)(?=" + WS + "?[,/).])",
+    "(?<=[,/(]R)(?![a-zA-Z])",
+]) + ")"
 
 JUNIOR_PATTERN = whole_words(JUNIOR_TERMS)
 REMOTE_PATTERN = whole_words(REMOTE_TERMS)
@@ -101,15 +103,29 @@ def is_remote(text: Column) -> Column:
     return F.coalesce(text.rlike(REMOTE_PATTERN), F.lit(False))
 
 
-def _term_pattern() -> str:
-    """One pattern matching any dictionary term (all tags but r) as a whole word."""
-    alts = [a for terms in SKILL_TERMS.values() if terms for a in terms]
-    return whole_words(alts)
+def _scan_pattern() -> str:
+    """One pattern for a single scan of a text.
+
+    It matches any dictionary term or remote term as a whole word (ignoring case),
+    or a capital R by the case-sensitive R rule. No two of these can overlap in a
+    text: the parts of multi-word terms are not terms, and an R match is never next
+    to a letter that a term could share. A leftmost, non-overlapping scan therefore
+    finds at least one occurrence of every tag and flag that the separate patterns
+    would find.
+    """
+    words = [a for terms in SKILL_TERMS.values() if terms for a in terms] + list(REMOTE_TERMS)
+    # Every term starts with a plain letter; checking it first skips most word starts cheaply.
+    first = "[" + "".join(sorted({w[0] for w in words})) + "]"
+    terms = WORD_START + "(?=" + first + ")(?:" + "|".join(words) + ")" + WORD_END
+    return "(?iu)(?:" + terms + "|(?-i:" + R_LANGUAGE_PATTERN + "))"
 
 
 # Separator between extracted terms; not a letter, digit or underscore, so each term stays a whole word.
 _TERM_SEPARATOR = "\u0001"
 
+# An extracted element that is an R-rule match: a capital R alone or followed by white space.
+_R_ELEMENT = "(?:^|\u0001)R(?:$|\u0001|" + WS + ")"
+
 
 def skill_array_per_tag(text: Column, patterns: dict[str, str] | None = None) -> Column:
     """The tags whose pattern matches ``text``: one full scan of the text per tag."""
@@ -118,37 +134,37 @@ def skill_array_per_tag(text: Column, patterns: dict[str, str] | None = None) ->
     return F.array_compact(F.array(*hits))
 
 
-def dictionary_terms(text: Column) -> Column:
-    """Every dictionary term (all tags but r) occurring in ``text`` as a whole word, joined by a separator."""
-    return F.array_join(F.regexp_extract_all(text, F.lit(_term_pattern()), 0), _TERM_SEPARATOR)
-
+def scanned_terms(text: Column) -> Column:
+    """Every term, remote term and R-rule match in ``text``, joined by a separator (one scan)."""
+    return F.array_join(F.regexp_extract_all(text, F.lit(_scan_pattern()), 0), _TERM_SEPARATOR)
 
-def skills_from_terms(text: Column, terms: Column) -> Column:
-    """The tags mentioned in ``text``, each once, in dictionary order, given ``dictionary_terms(text)``.
 
-    One scan extracts every dictionary term occurring as a whole word; the per-tag
-    patterns then run on those few extracted terms instead of the whole text. This
-    is exact because two different tags' terms can never overlap in the text (the
-    parts of multi-word terms are not terms of another tag), so a leftmost,
-    non-overlapping scan finds at least one occurrence of every present tag. The
-    case-sensitive ``r`` rule scans the text itself.
+def skills_from_terms(terms: Column) -> Column:
+    """The tags, each once, in dictionary order, from ``scanned_terms`` of a text.
 
-    ``terms`` should be a column projected before this one, so that the scan runs
-    once per row rather than once per tag.
+    The per-tag patterns run on the few extracted matches instead of the whole text.
     """
     hits = []
     for name, p in skill_patterns().items():
-        subject = text if name == "r" else terms
-        hits.append(F.when(subject.rlike(p), F.lit(name)))
+        hits.append(F.when(terms.rlike(_R_ELEMENT if name == "r" else p), F.lit(name)))
     return F.array_compact(F.array(*hits))
 
 
+def remote_from_terms(terms: Column) -> Column:
+    """The remote flag from ``scanned_terms`` of a text; never null."""
+    return F.coalesce(terms.rlike(REMOTE_PATTERN), F.lit(False))
+
+
 def with_flags_and_tags(df, title: str, text: Column, skills: str = "skills"):
-    """Add ``is_junior``, ``is_remote`` and the tag array to ``df`` (two projections, one scan per pattern)."""
-    staged = df.withColumn("_text", text).withColumn("_terms", dictionary_terms(F.col("_text")))
+    """Add ``is_junior`` (title), ``is_remote`` and the tag array to ``df``.
+
+    The text is scanned once, in its own projection, so the scan is not repeated for
+    every tag; the junior flag scans the (short) title.
+    """
+    staged = df.withColumn("_terms", scanned_terms(text))
     return staged.select(
         *[c for c in df.columns],
         is_junior(F.col(title)).alias("is_junior"),
-        is_remote(F.col("_text")).alias("is_remote"),
-        skills_from_terms(F.col("_text"), F.col("_terms")).alias(skills),
+        remote_from_terms(F.col("_terms")).alias("is_remote"),
+        skills_from_terms(F.col("_terms")).alias(skills),
     )

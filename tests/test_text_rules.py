@@ -103,3 +103,33 @@ def test_r_rule(spark):
     df = spark.createDataFrame(list(cases.items()), "t string, expected boolean")
     for r in df.select("t", "expected", D.has_r(F.col("t")).alias("got")).collect():
         assert r["got"] == r["expected"], r["t"]
+
+
+def test_one_scan_equals_separate_patterns_on_real_text(spark):
+    from labourlens import queries as Q
+    from labourlens.plans.transform import search_text
+    from tests.conftest import data_dir
+
+    for folder in ("sf0.01", "odd"):
+        jobs = Q.tagged_jobs(spark, data_dir(folder))
+        text = search_text(F.col("title"), F.col("description"))
+        brute = jobs.select(
+            "skills", "is_remote",
+            D.skill_array_per_tag(text).alias("tags_brute"),
+            D.is_remote(text).alias("remote_brute"),
+        )
+        bad = brute.filter((F.col("skills") != F.col("tags_brute")) | (F.col("is_remote") != F.col("remote_brute")))
+        assert bad.count() == 0, folder
+
+
+def test_one_scan_handles_adjacent_and_mixed_matches(spark):
+    cases = [
+        "Remote, R, SQL", "(R) hybrid/Power BI", "R programming and home office", "REMOTE-R",
+        "smart working,R.", "T-SQL/R/Python", "Hybrid(R&D)", "r, R , R)", "télétravailR,",
+    ]
+    df = spark.createDataFrame([(c,) for c in cases], "t string")
+    out = D.with_flags_and_tags(df, "t", F.col("t"), "skills").select(
+        "t", "skills", "is_remote", D.skill_array_per_tag(F.col("t")).alias("b"), D.is_remote(F.col("t")).alias("rb")
+    )
+    for r in out.collect():
+        assert r["skills"] == r["b"] and r["is_remote"] == r["rb"], r["t"]
