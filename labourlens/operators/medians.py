@@ -5,10 +5,12 @@ with Spark's exact ``percentile`` aggregate. It aggregates partially in every ma
 task into a value -> count map, so a group's memory is bounded by its number of
 distinct values, not its rows; salaries repeat heavily, which keeps it small.
 
-``weighted_median`` takes pre-aggregated (value, count) histograms. It is the
-building block of the complement median in the skill premium: the median of all
-postings *without* a skill is computed from the histogram of all salaries minus the
-histogram of the skill's salaries, so no skills x postings product is formed.
+``histogram_medians`` takes pre-aggregated (value, count) histograms and locates
+the middle ranks with a running count in a window, which spills instead of holding
+a group's values in memory. It is also the building block of the complement
+median in the skill premium: the median of all postings *without* a skill comes
+from the histogram of all salaries minus the histogram of the skill's salaries, so
+no skills x postings product is formed.
 """
 
 from __future__ import annotations
@@ -27,11 +29,6 @@ def median(value: Column) -> Column:
     return F.percentile(value.cast("double"), F.lit(0.5))
 
 
-def weighted_median(value: Column, weight: Column) -> Column:
-    """Exact interpolated median of ``value`` repeated ``weight`` times (weights are counts > 0)."""
-    return F.percentile(value.cast("double"), F.lit(0.5), weight.cast("bigint"))
-
-
 def approx_median(value: Column, accuracy: int = APPROX_ACCURACY) -> Column:
     """Approximate median: an actual value whose rank is within n/accuracy of the middle."""
     return F.percentile_approx(value.cast("double"), F.lit(0.5), F.lit(accuracy)).cast("double")

@@ -10,11 +10,10 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from labourlens.config import MIN_SALARY_COVERAGE_PCT
 from labourlens.plans import premium, quality, reports
-from labourlens.plans.transform import build_tagged_jobs, jobs_table, skills_table
+from labourlens.plans.transform import attach_skills, build_tagged_jobs, jobs_table, skills_table
 from labourlens.sources import exports as X
 from labourlens.sources.landing import split_corrupt_pages
 
@@ -51,8 +50,6 @@ def run_transform(files: DataFrame, rates: DataFrame, target: str,
     jobs, job_skills = X.read_tables(spark, base)
     X.write_csv(jobs, f"{base}/csv/jobs")
     X.write_csv(job_skills, f"{base}/csv/job_skills")
-    from labourlens.plans.transform import attach_skills
-
     sanity_row = quality.sanity_report(attach_skills(jobs, job_skills)).first().asDict()
     log.info("Sanity report: %s", sanity_row)
     gate = quality.coverage_gate(jobs, min_coverage_pct).first()

@@ -8,7 +8,6 @@ setting gets a fresh temporary folder, as tests do.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -49,11 +48,3 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/labourlens/{purpose}-{uuid.uuid4().hex[:12]}"
 
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path`` when it is local, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else None

@@ -63,9 +63,8 @@ def scan_landing_dir(spark: SparkSession, path: str) -> DataFrame:
     Each file is one row (whole text); ``landed_at`` is the file's modification time.
     """
     raw = (
-        spark.read.option("wholetext", "true")
-        .option("pathGlobFilter", "*.json")
-        .text(path)
+        spark.read.option("pathGlobFilter", "*.json")
+        .text(path, wholetext=True)
         .select(
             F.col("_metadata.file_name").alias("file_name"),
             F.col("value").alias("content"),

@@ -15,10 +15,10 @@ PAGE_FILES_SCHEMA = "file_name string, content string, landed_at timestamp"
 
 def json_folder_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a landing folder of ``*.json`` files, one row per file (whole text)."""
-    reader = spark.readStream.format("text").option("wholetext", "true").option("pathGlobFilter", "*.json")
+    reader = spark.readStream.option("pathGlobFilter", "*.json")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    raw = reader.load(path)
+    raw = reader.text(path, wholetext=True)
     return raw.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("content"),

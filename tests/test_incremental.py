@@ -106,3 +106,30 @@ def test_plan_fetch_resume_small(spark):
     ])
     got = [(r["country"], r["page"], r["file_name"]) for r in Fe.plan_fetch_resume(grid, files).collect()]
     assert got == [("gb", 1, "gb_bi_developer_p1.json"), ("gb", 3, "gb_bi_developer_p3.json")]
+
+
+def test_json_folder_stream_feeds_jobs(spark, scratch_dir):
+    import os
+
+    from labourlens.streaming.sources import json_folder_stream
+
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    batches = [
+        {"gb_data_analyst_p1.json": page([posting("1", title="Junior analyst"), posting("2")])},
+        {"de_data_analyst_p1.json": page([posting("1", title="Analyst, SQL")]), "de_data_analyst_p2.json": "{cut"},
+    ]
+    rates = rates_df(spark)
+    root, checkpoint = f"{scratch_dir}/tables", f"{scratch_dir}/checkpoint"
+    for batch in batches:
+        for name, content in batch.items():
+            with open(os.path.join(landing, name), "w", encoding="utf-8") as fh:
+                fh.write(content)
+        for q in upserts.start_jobs_stream(json_folder_stream(spark, landing), rates, root, checkpoint):
+            q.awaitTermination()
+    want = T.build_tagged_jobs(L.scan_landing_dir(spark, landing), rates)
+    assert _rows(upserts.current_jobs(spark, root)) == _rows(T.jobs_table(want))
+    got = {r["id"]: r for r in upserts.current_jobs(spark, root).collect()}
+    assert got["1"]["country"] == "de" and got["1"]["title"] == "Analyst, SQL"
+    assert _rows(upserts.current_job_skills(spark, root)) == _rows(T.skills_table(want))
+    assert [r["file_name"] for r in spark.read.parquet(f"{root}/rejected").collect()] == ["de_data_analyst_p2.json"]

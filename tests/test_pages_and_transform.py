@@ -131,3 +131,25 @@ def test_dedup_is_independent_of_partitioning(spark):
     b = sorted(map(tuple, T.jobs_table(T.build_tagged_jobs(files.repartition(7), rates_df(spark))).collect()), key=repr)
     c = sorted(map(tuple, T.jobs_table(T.build_tagged_jobs(files.union(files).coalesce(1), rates_df(spark))).collect()), key=repr)
     assert a == b == c
+
+
+def test_scan_landing_dir_reads_json_files(spark, scratch_dir):
+    import os
+
+    from labourlens.plans.transform import rates_from_mapping
+
+    pages = {
+        "it_data_analyst_p1.json": page([posting("1", salary_min=100), posting("2")], count=2),
+        "gb_data_analyst_p1.json": page([posting("3", salary_min=100)]),
+        "it_data_analyst_p2.json": '{"results": [',
+        "notes.txt": "not a page",
+    }
+    for name, content in pages.items():
+        with open(os.path.join(scratch_dir, name), "w", encoding="utf-8") as fh:
+            fh.write(content)
+    files = L.scan_landing_dir(spark, scratch_dir)
+    assert sorted(r["file_name"] for r in files.collect()) == sorted(n for n in pages if n.endswith(".json"))
+    assert [r["file_name"] for r in L.split_corrupt_pages(files).collect()] == ["it_data_analyst_p2.json"]
+    jobs = {r["id"]: r for r in T.build_tagged_jobs(files, rates_from_mapping(spark, {"gb": 1.17})).collect()}
+    assert set(jobs) == {"1", "2", "3"}
+    assert abs(jobs["3"]["salary_eur"] - 117.0) < 1e-9 and jobs["1"]["salary_eur"] == 100.0
