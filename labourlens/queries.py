@@ -35,17 +35,20 @@ def currency_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 _MATERIALISED: dict[tuple, DataFrame] = {}
 
 
-def _input_signature(spark: SparkSession, data_dir: str) -> tuple:
-    """Size, file count and modification time of the input tables, read from the file system."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    sig = []
-    for name in ("page_files", "currency_rates"):
-        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
-        fs = path.getFileSystem(conf)
-        summary = fs.getContentSummary(path)
-        sig.append((name, summary.getLength(), summary.getFileCount(), fs.getFileStatus(path).getModificationTime()))
-    return tuple(sig)
+def _input_signature(spark: SparkSession, data_dir: str) -> tuple | None:
+    """Size, file count and modification time of the input tables; None when the file system is not reachable."""
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        sig = []
+        for name in ("page_files", "currency_rates"):
+            path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+            fs = path.getFileSystem(conf)
+            summary = fs.getContentSummary(path)
+            sig.append((name, summary.getLength(), summary.getFileCount(), fs.getFileStatus(path).getModificationTime()))
+        return tuple(sig)
+    except Exception:
+        return None
 
 
 def build_tagged_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +66,11 @@ def tagged_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     and the lineage is cut, so a lost executor re-reads a file instead of
     recomputing the transform.
     """
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), _input_signature(spark, data_dir))
+    signature = _input_signature(spark, data_dir)
+    if signature is None:
+        # Without a way to tell whether the inputs changed, nothing is reused.
+        return build_tagged_jobs(spark, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), signature)
     cached = _MATERIALISED.get(key)
     if cached is not None:
         return cached

@@ -29,11 +29,17 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder; set to a fresh temporary folder only for a local session without one."""
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Remote sessions expose only the configuration.
+        if configured:
+            return configured
+        raise RuntimeError("Set spark.checkpoint.dir to a shared folder: this job writes intermediate tables there.")
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured

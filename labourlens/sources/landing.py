@@ -46,8 +46,13 @@ def spread(df: DataFrame) -> DataFrame:
     can arrive as one or two splits and parse on one or two cores. Large inputs have
     far more splits than cores and are left as they are (no extra shuffle).
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the input splits (such as remote clients) keep the plan as it is.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
