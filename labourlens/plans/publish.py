@@ -15,7 +15,8 @@ from labourlens.config import MIN_SALARY_COVERAGE_PCT
 from labourlens.plans import premium, quality, reports
 from labourlens.plans.transform import attach_skills, build_tagged_jobs, jobs_table, skills_table
 from labourlens.sources import exports as X
-from labourlens.sources.landing import split_corrupt_pages
+from labourlens.plans.postings import null_id_postings
+from labourlens.sources.landing import postings, split_corrupt_pages
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +36,7 @@ def run_transform(files: DataFrame, rates: DataFrame, target: str,
 
     1. Rejected files (well-named, not valid JSON) are written to ``target/rejected``
        so they can be fetched again; names that are not page files are skipped.
+       Postings without an id are written to ``target/quarantine`` for audit.
     2. The tagged jobs are materialised once as Parquet under ``target/jobs`` (partitioned
        by country) and ``target/job_skills``; overwrite mode makes a rerun give the same state.
     3. CSV copies go to ``target/csv/jobs`` and ``target/csv/job_skills``.
@@ -45,6 +47,7 @@ def run_transform(files: DataFrame, rates: DataFrame, target: str,
     base = target.rstrip("/")
     rejected = split_corrupt_pages(files)
     rejected.write.mode("overwrite").parquet(f"{base}/rejected")
+    write_quarantine(null_id_postings(postings(files)), f"{base}/quarantine")
     tagged = build_tagged_jobs(files, rates)
     X.replace_tables(jobs_table(tagged), skills_table(tagged), base)
     jobs, job_skills = X.read_tables(spark, base)
@@ -57,6 +60,27 @@ def run_transform(files: DataFrame, rates: DataFrame, target: str,
     return TransformResult(jobs, job_skills, spark.read.parquet(f"{base}/rejected"), sanity_row, below)
 
 
+def write_quarantine(quarantined: DataFrame, path: str) -> None:
+    """Write the postings dropped for lacking an id (file, position, country, phrase, title)."""
+    quarantined.write.mode("overwrite").parquet(path)
+
+
+def write_resume_plan(grid: DataFrame, files: DataFrame, target: str) -> DataFrame:
+    """Write the per-list page audit and the pending request list under ``target``; return the list.
+
+    ``target/page_audit`` holds the audit of landed pages per (country, phrase) and
+    ``target/pending`` the grid pages still to request with their file names.
+    """
+    from labourlens.plans.fetch import page_audit, plan_fetch_resume
+    from labourlens.sources.landing import page_stats
+
+    base = target.rstrip("/")
+    page_audit(page_stats(files)).write.mode("overwrite").parquet(f"{base}/page_audit")
+    plan_fetch_resume(grid, files).write.mode("overwrite").parquet(f"{base}/pending")
+    pending = files.sparkSession.read.parquet(f"{base}/pending")
+    return pending.orderBy("country", "search_query", "page")
+
+
 def publish_exports(tagged: DataFrame, target: str) -> DataFrame:
     """Write the three BI feeds as CSV under ``target`` and return the long skills export read back.
 

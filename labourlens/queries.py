@@ -184,7 +184,10 @@ def tag_r_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.export_jobs(T.jobs_table(tagged_jobs(spark, data_dir)))
+    """Write the flat jobs export as CSV to a new folder under the checkpoint folder; return it read back."""
+    target = work_dir(spark, "jobs-export")
+    X.write_csv(X.export_jobs(T.jobs_table(tagged_jobs(spark, data_dir))), target)
+    return X.read_csv(spark, target, X.JOBS_EXPORT_SCHEMA)
 
 
 def page_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,7 +223,10 @@ def salary_to_eur(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_id_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.null_id_postings(raw_postings_once(spark, data_dir))
+    """Write the quarantined postings to a new folder under the checkpoint folder; return them read back."""
+    target = work_dir(spark, "quarantine")
+    Pub.write_quarantine(R.null_id_postings(raw_postings_once(spark, data_dir)), target)
+    return spark.read.parquet(target)
 
 
 def dedup_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,8 +247,9 @@ def page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_fetch_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the page audit and the pending request list to a new folder; return the list."""
     grid = L.read_table(spark, data_dir, "search_grid")
-    return F_.plan_fetch_resume(grid, page_files(spark, data_dir))
+    return Pub.write_resume_plan(grid, page_files(spark, data_dir), work_dir(spark, "resume"))
 
 
 def postings_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

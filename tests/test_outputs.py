@@ -63,6 +63,8 @@ def test_run_transform_writes_and_reruns(spark, scratch_dir):
     second = Pub.run_transform(files, Q.currency_rates(spark, d), scratch_dir)
     assert _rows(second.jobs) == jobs1
     assert os.path.isdir(f"{scratch_dir}/jobs") and os.path.isdir(f"{scratch_dir}/csv/job_skills")
+    quarantined = spark.read.parquet(f"{scratch_dir}/quarantine")
+    assert _rows(quarantined) == _rows(Q.null_id_postings(spark, d))
 
 
 def _plan(df) -> str:
