@@ -477,3 +477,16 @@ SELECT count(*) FILTER (WHERE country IS NOT NULL AND country <> '') AS total_po
        median(salary_eur) FILTER (WHERE country = 'fr') AS median_salary_eur_fr,
        (SELECT skill FROM job_skills GROUP BY skill ORDER BY count(*) DESC, skill LIMIT 1) AS top_skill
 FROM jobs""")
+
+SALARY_BANDS_SQL = with_jobs(f"""
+SELECT country, band_start, n_jobs, {_pct("n_jobs", "sum(n_jobs) OVER (PARTITION BY country)")} AS pct_of_country_salaried
+FROM (SELECT country, CAST(floor(salary_eur / 10000) * 10000 AS BIGINT) AS band_start, count(*) AS n_jobs
+      FROM jobs WHERE salary_eur IS NOT NULL GROUP BY ALL)
+ORDER BY country, band_start""")
+
+EMPLOYER_VARIANTS_SQL = with_jobs(f"""
+SELECT employer_key, count(*) AS n_spellings, sum(n) AS n_postings, arg_min(company, (-n, company)) AS top_spelling
+FROM (SELECT lower(trim(company, {_STRIP})) AS employer_key, company, count(*) AS n
+      FROM jobs WHERE company IS NOT NULL GROUP BY ALL)
+GROUP BY employer_key HAVING count(*) > 1
+ORDER BY n_postings DESC, employer_key""")

@@ -311,3 +311,11 @@ def build_onepager(spark: SparkSession, data_dir: str) -> DataFrame:
     target = work_dir(spark, "exports")
     Pub.publish_exports(tagged_jobs(spark, data_dir), target)
     return Pub.build_onepager(spark, target).headline
+
+
+def salary_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Fi.salary_bands(tagged_jobs(spark, data_dir))
+
+
+def employer_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Fi.employer_variants(tagged_jobs(spark, data_dir))

@@ -54,6 +54,8 @@ CASES = [
     ("key_violations", R.KEY_VIOLATIONS_SQL, False),
     ("sanity_report", R.SANITY_REPORT_SQL, False),
     ("build_onepager", R.BUILD_ONEPAGER_SQL, False),
+    ("salary_bands", R.SALARY_BANDS_SQL, True),
+    ("employer_variants", R.EMPLOYER_VARIANTS_SQL, True),
 ]
 
 
