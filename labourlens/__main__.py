@@ -25,7 +25,8 @@ def _query_names() -> list[str]:
     out = []
     for name, fn in inspect.getmembers(Q, inspect.isfunction):
         params = list(inspect.signature(fn).parameters)
-        if fn.__module__ == Q.__name__ and params == ["spark", "data_dir"] and not name.startswith("_"):
+        if (fn.__module__ == Q.__name__ and params == ["spark", "data_dir"]
+                and name not in Q.INPUT_HELPERS and not name.startswith("_")):
             out.append(name)
     return sorted(out)
 

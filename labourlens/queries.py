@@ -31,6 +31,9 @@ def currency_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.read_table(spark, data_dir, "currency_rates")
 
 
+# Functions here that return inputs or intermediate tables rather than a report.
+INPUT_HELPERS = ("page_files", "currency_rates", "build_tagged_jobs", "tagged_jobs", "raw_postings_once", "page_stats")
+
 # Materialised tagged jobs per (application, input folder, input signature).
 _MATERIALISED: dict[tuple, DataFrame] = {}
 

@@ -133,3 +133,15 @@ def test_json_folder_stream_feeds_jobs(spark, scratch_dir):
     assert got["1"]["country"] == "de" and got["1"]["title"] == "Analyst, SQL"
     assert _rows(upserts.current_job_skills(spark, root)) == _rows(T.skills_table(want))
     assert [r["file_name"] for r in spark.read.parquet(f"{root}/rejected").collect()] == ["de_data_analyst_p2.json"]
+
+
+def test_compact_keeps_the_current_view(spark, scratch_dir):
+    d = data_dir("odd")
+    files = Q.page_files(spark, d)
+    rates = Q.currency_rates(spark, d)
+    root = f"{scratch_dir}/tables"
+    _run_in_slices(spark, files, scratch_dir, lambda s, c: upserts.start_jobs_stream(s, rates, root, c), n=2)
+    upserts.compact(spark, root, f"{scratch_dir}/base")
+    base = spark.read.parquet(f"{scratch_dir}/base")
+    assert base.count() == base.select("id").distinct().count()
+    assert _rows(base.select(*T.JOBS_COLUMNS)) == _rows(upserts.current_jobs(spark, root))
