@@ -35,7 +35,7 @@ def approx_median(value: Column, accuracy: int = APPROX_ACCURACY) -> Column:
 
 
 def histogram_medians(hist: DataFrame, keys: Sequence[str], value: str = "v", count: str = "n",
-                      out: str = "median") -> DataFrame:
+                      out: str = "median", total_out: str | None = None) -> DataFrame:
     """Exact interpolated medians from a histogram of (keys..., value, count > 0) rows.
 
     The histogram is already partially aggregated (one row per distinct value), so
@@ -44,7 +44,8 @@ def histogram_medians(hist: DataFrame, keys: Sequence[str], value: str = "v", co
     buffers each group's rows in spillable storage, unlike the in-memory value map
     of ``percentile``. With n values, the median is
     ``v[lo] + (v[hi] - v[lo]) * ((n - 1) / 2 - lo)`` for ``lo = floor((n - 1) / 2)`` and
-    ``hi = ceil((n - 1) / 2)``, the same interpolation as ``percentile``.
+    ``hi = ceil((n - 1) / 2)``, the same interpolation as ``percentile``. With
+    ``total_out`` the group's value count is returned too.
     """
     keys = list(keys)
     ordered = Window.partitionBy(*keys).orderBy(value)
@@ -63,7 +64,8 @@ def histogram_medians(hist: DataFrame, keys: Sequence[str], value: str = "v", co
     )
     fraction = (F.col("_n") - 1) / F.lit(2.0) - F.floor((F.col("_n") - 1) / 2)
     median_col = F.col("_lo") + (F.col("_hi") - F.col("_lo")) * fraction
-    return picked.select(*keys, median_col.cast("double").alias(out))
+    extra = [F.col("_n").cast("bigint").alias(total_out)] if total_out else []
+    return picked.select(*keys, median_col.cast("double").alias(out), *extra)
 
 
 def value_histogram(df: DataFrame, keys: Sequence[str], value: Column, count: str = "n") -> DataFrame:

@@ -7,10 +7,11 @@ untagged ones included.
 The "without" median is the costly part: written directly it is an anti join of
 skills x jobs. Here it comes from salary histograms instead:
 
-1. ``all``: salaried jobs counted per (group, salary value);
-2. ``with``: salaried jobs counted per (group, skill, salary value);
-3. ``without`` = ``all`` - ``with`` per value, for each frequent skill;
-4. medians are located by rank in each histogram (``histogram_medians``).
+1. one aggregation counts salaried jobs per (group, salary value) under an
+   all-salaries key and per (group, skill, salary value) under each tag;
+2. ``without`` = ``all`` - ``with`` per value, for each frequent skill;
+3. both cohorts' medians are located by rank in one window pass over the
+   histograms (``histogram_medians``).
 
 The work grows with skills x *distinct salary values*, not skills x jobs, and
 every step is a partially aggregated ``groupBy`` or an equi-join. The frequent
@@ -84,36 +85,41 @@ def _frequent_with_complement(tagged: DataFrame, by: Sequence[str], min_postings
     return counts.filter(F.col("n_postings") < total).select(*by, "skill", "n_postings")
 
 
+# Histogram key of the all-salaries row; not a tag name.
+_ALL = "\u0000all"
+
+
 def _premium(tagged: DataFrame, by: Sequence[str], min_postings: int) -> DataFrame:
     by = list(by)
-    jobs = tagged.select(*by, F.col("salary_eur").alias("v"), F.col(SKILLS_COLUMN))
     frequent = _frequent_with_complement(tagged, by, min_postings)
+    frequent_keys = F.broadcast(frequent.select(*by, "skill"))
 
-    salaried = jobs.filter(F.col("v").isNotNull())
-    hist_all = salaried.groupBy(*by, "v").agg(F.count(F.lit(1)).alias("n_all"))
-    hist_with = (
-        salaried.select(*by, "v", F.explode(SKILLS_COLUMN).alias("skill"))
-        .join(F.broadcast(frequent.select(*by, "skill")), by + ["skill"], "left_semi")
-        .groupBy(*by, "skill", "v").agg(F.count(F.lit(1)).alias("n_with"))
-    )
-    fanned = (
-        hist_all.select(*by, "v", "n_all", F.explode(_all_tags()).alias("skill"))
-        .join(F.broadcast(frequent.select(*by, "skill")), by + ["skill"], "left_semi")
+    # One pass: each salaried job counts once under the all-salaries key and once per tag.
+    salaried = tagged.filter(F.col("salary_eur").isNotNull()).select(
+        *by, F.col("salary_eur").alias("v"),
+        F.explode(F.concat(F.array(F.lit(_ALL)), F.col(SKILLS_COLUMN))).alias("skill"),
     )
-    hist_without = (
-        fanned.join(hist_with, by + ["skill", "v"], "left")
-        .select(*by, "skill", "v", (F.col("n_all") - F.coalesce(F.col("n_with"), F.lit(0))).alias("n_without"))
-        .filter(F.col("n_without") > 0)
+    hist = salaried.groupBy(*by, "skill", "v").agg(F.count(F.lit(1)).alias("n"))
+    hist_all = hist.filter(F.col("skill") == _ALL).select(*by, "v", F.col("n").alias("n_all"))
+    hist_with = hist.filter(F.col("skill") != _ALL).join(frequent_keys, by + ["skill"], "left_semi")
+
+    fanned = hist_all.select(*by, "v", "n_all", F.explode(_all_tags()).alias("skill")).join(
+        frequent_keys, by + ["skill"], "left_semi"
     )
-    with_stats = histogram_medians(hist_with, by + ["skill"], "v", "n_with", "_m_with").join(
-        hist_with.groupBy(*by, "skill").agg(F.sum("n_with").cast("bigint").alias("n_with_salary")),
-        by + ["skill"],
+    without = (
+        fanned.join(hist_with.withColumnRenamed("n", "n_with"), by + ["skill", "v"], "left")
+        .select(*by, "skill", F.lit("without").alias("side"), "v",
+                (F.col("n_all") - F.coalesce(F.col("n_with"), F.lit(0))).alias("n"))
+        .filter(F.col("n") > 0)
     )
-    without_stats = histogram_medians(hist_without, by + ["skill"], "v", "n_without", "_m_without")
-    out = (
-        frequent.join(with_stats, by + ["skill"], "left")
-        .join(without_stats, by + ["skill"], "left")
+    both = hist_with.select(*by, "skill", F.lit("with").alias("side"), "v", "n").unionByName(without)
+    meds = histogram_medians(both, by + ["skill", "side"], "v", "n", "m", "salaried")
+    stats = meds.groupBy(*by, "skill").agg(
+        F.max(F.when(F.col("side") == "with", F.col("m"))).alias("_m_with"),
+        F.max(F.when(F.col("side") == "without", F.col("m"))).alias("_m_without"),
+        F.max(F.when(F.col("side") == "with", F.col("salaried"))).alias("n_with_salary"),
     )
+    out = frequent.join(stats, by + ["skill"], "left")
     return out.select(
         *by,
         "skill",
