@@ -34,7 +34,7 @@ def page_audit_stream(files: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> D
 
 
 def start_page_audit(files: DataFrame, output: str, checkpoint: str, page_size: int = DEFAULT_PAGE_SIZE,
-                     available_now: bool = True):
+                     available_now: bool = True, state_partitions: int | None = None):
     """Start the audit stream; after every micro-batch ``output`` holds the current audit."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -47,4 +47,6 @@ def start_page_audit(files: DataFrame, output: str, checkpoint: str, page_size:
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    from labourlens.streaming.upserts import start_with_state_partitions
+
+    return start_with_state_partitions(writer, files.sparkSession, state_partitions)

@@ -68,6 +68,24 @@ def jobs_from_copies(copies: DataFrame, rates: DataFrame) -> DataFrame:
     return tagged.select(*JOBS_COLUMNS, SKILLS_COLUMN, "file_name", "pos")
 
 
+def start_with_state_partitions(writer, spark: SparkSession, state_partitions: int | None):
+    """Start ``writer``; a new stateful query gets ``state_partitions`` state partitions.
+
+    The number is fixed in the checkpoint at a query's first start (later starts keep
+    it); a streaming query copies the session's settings when it starts, so the
+    setting is restored right after.
+    """
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def _log_path(root: str) -> str:
     return root.rstrip("/") + "/upserts"
 
@@ -95,7 +113,7 @@ def compact(spark: SparkSession, root: str, target: str) -> None:
 
 
 def start_jobs_stream(files: DataFrame, rates: DataFrame, root: str, checkpoint: str,
-                      available_now: bool = True):
+                      available_now: bool = True, state_partitions: int | None = None):
     """Start the streams that maintain jobs, tags and the rejected-file list under ``root``.
 
     Returns the two started queries (upserts, rejected files).
@@ -121,7 +139,8 @@ def start_jobs_stream(files: DataFrame, rates: DataFrame, root: str, checkpoint:
     if available_now:
         upserts = upserts.trigger(availableNow=True)
         rejected = rejected.trigger(availableNow=True)
-    return upserts.start(), rejected.start()
+    spark = files.sparkSession
+    return start_with_state_partitions(upserts, spark, state_partitions), rejected.start()
 
 
 # Narrow copy fields for the overview: enough to count a posting under its kept copy.
@@ -140,36 +159,45 @@ def overview_copies(files: DataFrame) -> DataFrame:
     )
 
 
-def _contribution(row, sign: int) -> tuple:
-    return (row[2], sign, sign * int(bool(row[3])), sign * int(bool(row[4])), sign * int(bool(row[5])))
-
-
-def kept_copy_changes(key, batches, state):
-    """Per posting id: keep the smallest (file_name, pos) copy in state; emit count deltas when it changes.
+def _kept_copy_changes_fn():
+    """The per-id state function of the overview stream.
 
-    A change emits the old kept copy's contribution with sign -1 (when there was one)
-    and the new one's with sign +1, so per-country totals stay exact when a late
-    copy moves a posting to another country. Copies that do not sort first emit nothing.
+    It is built as a closure with no references to this package, so it is shipped
+    to Python workers by value and runs where the package is not installed.
+    For each id it keeps the smallest (file_name, pos) copy in state and, when that
+    copy changes, emits the old copy's contribution with sign -1 (when there was
+    one) and the new one's with sign +1, so per-country totals stay exact when a
+    late copy moves a posting to another country. Copies that do not sort first
+    emit nothing.
     """
-    import pandas as pd
-
-    best = tuple(state.get) if state.exists else None
-    old = best
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        first = pdf.sort_values(["file_name", "pos"], kind="mergesort").iloc[0]
-        cand = tuple(first[c] for c in _OVERVIEW_FIELDS)
-        cand = (str(cand[0]), int(cand[1]), cand[2], bool(cand[3]), bool(cand[4]), bool(cand[5]))
-        if best is None or (cand[0], cand[1]) < (best[0], best[1]):
-            best = cand
-    if best is None or best == old:
-        return
-    state.update(best)
-    rows = [_contribution(best, 1)]
-    if old is not None:
-        rows.append(_contribution(old, -1))
-    yield pd.DataFrame(rows, columns=["country", "d_jobs", "d_junior", "d_remote", "d_salaried"])
+    fields = tuple(_OVERVIEW_FIELDS)
+    columns = ["country", "d_jobs", "d_junior", "d_remote", "d_salaried"]
+
+    def contribution(row, sign):
+        return (row[2], sign, sign * int(bool(row[3])), sign * int(bool(row[4])), sign * int(bool(row[5])))
+
+    def changes(key, batches, state):
+        import pandas as pd
+
+        best = tuple(state.get) if state.exists else None
+        old = best
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            first = pdf.sort_values(["file_name", "pos"], kind="mergesort").iloc[0]
+            cand = tuple(first[c] for c in fields)
+            cand = (str(cand[0]), int(cand[1]), cand[2], bool(cand[3]), bool(cand[4]), bool(cand[5]))
+            if best is None or (cand[0], cand[1]) < (best[0], best[1]):
+                best = cand
+        if best is None or best == old:
+            return
+        state.update(best)
+        rows = [contribution(best, 1)]
+        if old is not None:
+            rows.append(contribution(old, -1))
+        yield pd.DataFrame(rows, columns=columns)
+
+    return changes
 
 
 def overview_deltas(files: DataFrame) -> DataFrame:
@@ -177,7 +205,7 @@ def overview_deltas(files: DataFrame) -> DataFrame:
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     return overview_copies(files).groupBy("id").applyInPandasWithState(
-        kept_copy_changes, _DELTAS, _COPY_STATE, "append", GroupStateTimeout.NoTimeout
+        _kept_copy_changes_fn(), _DELTAS, _COPY_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
 
@@ -195,7 +223,8 @@ def overview_from_totals(totals: DataFrame) -> DataFrame:
     ).orderBy(F.col("total_jobs").desc(), "country")
 
 
-def start_overview_stream(files: DataFrame, root: str, checkpoint: str, available_now: bool = True):
+def start_overview_stream(files: DataFrame, root: str, checkpoint: str, available_now: bool = True,
+                          state_partitions: int | None = None):
     """Start the stream that keeps the per-country overview current under ``root``.
 
     After micro-batch ``b`` the running per-country counts are written to
@@ -227,4 +256,4 @@ def start_overview_stream(files: DataFrame, root: str, checkpoint: str, availabl
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_with_state_partitions(writer, files.sparkSession, state_partitions)
