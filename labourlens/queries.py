@@ -1,8 +1,14 @@
 """One function per named query: ``(spark, data_dir) -> DataFrame``.
 
 ``data_dir`` is a folder of Parquet tables (``page_files``, ``currency_rates``,
-``search_grid``). Each function reads what it needs and returns a lazy DataFrame;
+``search_grid``). Each function reads what it needs and returns a DataFrame;
 nothing is collected to the driver.
+
+The analyses share the tagged jobs table, materialised once per input under the
+checkpoint folder (``tagged_jobs``). Queries whose job includes writing an output
+(the jobs export, the quarantine, the resume plan, the BI feeds, the written
+tables checked for key violations) write it to a new folder there and return what
+they wrote, read back.
 """
 
 from __future__ import annotations
