@@ -220,17 +220,24 @@ def _predicted_flag(v: Column) -> Column:
     return F.coalesce(from_text, from_number)
 
 
-def _city(element: Column) -> Column:
-    """Most specific place of a posting: last area element, else display name, both stripped."""
-    loc = J.field(element, "$.location")
-    is_object = J.json_type(loc).startswith("OBJECT")
-    area = J.as_array(J.field(loc, "$.area"))
+def _city(location: Column) -> Column:
+    """Most specific place of a posting: last area entry, else display name, both stripped."""
+    is_object = J.json_type(location).startswith("OBJECT")
+    area = J.as_array(J.field(location, "$.area"))
     last = F.try_element_at(area, F.lit(-1))
     from_area = blank_to_null(J.as_string(last))
-    from_name = blank_to_null(J.as_string(J.field(loc, "$.display_name")))
+    from_name = blank_to_null(J.as_string(J.field(location, "$.display_name")))
     return F.when(is_object, F.coalesce(from_area, from_name))
 
 
+# The fields read from each result element, each kept as a VARIANT so its JSON type can be checked.
+_ELEMENT_FIELDS = (
+    "id", "title", "description", "created", "company", "location", "salary_min", "salary_max",
+    "salary_is_predicted", "contract_time", "redirect_url",
+)
+_ELEMENT_STRUCT = "struct<" + ",".join(f"{f}:variant" for f in _ELEMENT_FIELDS) + ">"
+
+
 def explode_postings(pages: DataFrame) -> DataFrame:
     """One row per element of each accepted page's ``results`` array, with derived raw fields.
 
@@ -238,30 +245,41 @@ def explode_postings(pages: DataFrame) -> DataFrame:
     ``city`` (resolved from the location object) and ``predicted`` (the three-valued
     flag), which need the element's JSON types and are cheapest to derive here.
     Repeated rows of one file are kept.
+
+    Each element is cast once to a struct of VARIANT fields (keys match exactly; an
+    element that is not an object gives nulls), and every field is type-checked from
+    that struct rather than looked up in the element again.
     """
     exploded = pages.select(
         "file_name", "country", "search_query", "page",
         F.posexplode(page_results(F.col("doc"))).alias("pos", "e"),
     )
-    e = F.col("e")
-    return exploded.select(
+    split = exploded.select(
+        "file_name", "country", "search_query", "page", "pos",
+        F.try_variant_get(F.col("e"), "$", _ELEMENT_STRUCT).alias("f"),
+    )
+
+    def f(name: str) -> Column:
+        return F.col("f." + name)
+
+    return split.select(
         "file_name",
         "country",
         "search_query",
         "page",
         F.col("pos").cast("bigint").alias("pos"),
-        J.as_string(J.field(e, "$.id")).alias("id"),
-        J.as_string(J.field(e, "$.title")).alias("title"),
-        J.as_string(J.field(e, "$.description")).alias("description"),
-        J.as_string(J.field(e, "$.created")).alias("created"),
-        J.as_string(J.field(e, "$.company.display_name")).alias("company_name"),
-        J.as_double(J.field(e, "$.salary_min")).alias("salary_min"),
-        J.as_double(J.field(e, "$.salary_max")).alias("salary_max"),
-        J.as_text(J.field(e, "$.salary_is_predicted")).alias("salary_is_predicted"),
-        J.as_string(J.field(e, "$.contract_time")).alias("contract_time"),
-        J.as_string(J.field(e, "$.redirect_url")).alias("redirect_url"),
-        _city(e).alias("city"),
-        _predicted_flag(J.field(e, "$.salary_is_predicted")).alias("predicted"),
+        J.as_string(f("id")).alias("id"),
+        J.as_string(f("title")).alias("title"),
+        J.as_string(f("description")).alias("description"),
+        J.as_string(f("created")).alias("created"),
+        J.as_string(J.field(f("company"), "$.display_name")).alias("company_name"),
+        J.as_double(f("salary_min")).alias("salary_min"),
+        J.as_double(f("salary_max")).alias("salary_max"),
+        J.as_text(f("salary_is_predicted")).alias("salary_is_predicted"),
+        J.as_string(f("contract_time")).alias("contract_time"),
+        J.as_string(f("redirect_url")).alias("redirect_url"),
+        _city(f("location")).alias("city"),
+        _predicted_flag(f("salary_is_predicted")).alias("predicted"),
     )
 
 
