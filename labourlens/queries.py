@@ -30,10 +30,12 @@ from labourlens.sources import landing as L
 
 
 def page_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed-files table of ``data_dir`` (file name, whole text, landing time)."""
     return L.read_page_files(spark, data_dir)
 
 
 def currency_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fixed conversion rates to euros, one row per country."""
     return L.read_table(spark, data_dir, "currency_rates")
 
 
@@ -96,78 +98,97 @@ def forget_materialised() -> None:
 
 
 def country_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: postings and the shares that are junior, remote and carry a salary."""
     return A.country_overview(tagged_jobs(spark, data_dir))
 
 
 def country_overview_by_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country overview for every (country, search phrase) pair."""
     return A.country_overview_by_phrase(tagged_jobs(spark, data_dir))
 
 
 def skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and skill: postings with the tag and their share of all the country's postings."""
     return A.skill_demand(tagged_jobs(spark, data_dir))
 
 
 def skill_demand_by_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per search phrase and skill: postings with the tag and their share of the phrase's postings."""
     return A.skill_demand_by_phrase(tagged_jobs(spark, data_dir))
 
 
 def salary_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: exact median euro salary of all, junior and employer-stated postings."""
     return A.salary_medians(tagged_jobs(spark, data_dir))
 
 
 def salary_medians_by_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact salary medians per search phrase, pooled over countries."""
     return A.salary_medians_by_phrase(tagged_jobs(spark, data_dir))
 
 
 def city_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities of Italy with their postings and remote share."""
     return A.city_breakdown(tagged_jobs(spark, data_dir))
 
 
 def city_breakdown_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities of every country with their postings and remote share."""
     return A.city_breakdown_per_country(tagged_jobs(spark, data_dir))
 
 
 def segment_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skills demanded in Italy, as counts and share of its postings."""
     return A.segment_skill_demand(tagged_jobs(spark, data_dir))
 
 
 def top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty employers with the most postings in Italy."""
     return A.top_companies(tagged_jobs(spark, data_dir))
 
 
 def top_companies_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty employers with the most postings in every country, ranked."""
     return A.top_companies_per_country(tagged_jobs(spark, data_dir))
 
 
 def segment_remote_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of Italy's postings that offer remote or hybrid work."""
     return A.segment_remote_share(tagged_jobs(spark, data_dir))
 
 
 def contract_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: how postings with a stated contract time split between its values."""
     return A.contract_mix(tagged_jobs(spark, data_dir))
 
 
 def frequent_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skills on at least fifty distinct postings: the support filter of the premium."""
     return P.frequent_skills(tagged_jobs(spark, data_dir))
 
 
 def jobs_without_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each frequent skill, every posting that lacks it: the premium's comparison cohort."""
     return P.jobs_without_skill(tagged_jobs(spark, data_dir))
 
 
 def skill_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each frequent skill: median euro salary with it against all postings without it."""
     return P.skill_premium(tagged_jobs(spark, data_dir))
 
 
 def skill_premium_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The skill premium computed within each country."""
     return P.skill_premium_by_country(tagged_jobs(spark, data_dir))
 
 
 def approx_skill_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pooled skill premium with approximate medians (bounded rank error)."""
     return P.approx_skill_premium(tagged_jobs(spark, data_dir))
 
 
 def explode_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per result element of the accepted, parseable page files."""
     return L.explode_results(page_files(spark, data_dir))
 
 
@@ -177,18 +198,22 @@ def raw_postings_once(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One narrow row per distinct accepted page file: name parts, result count, hit estimate."""
     return L.page_stats(page_files(spark, data_dir))
 
 
 def transform_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deduplicated jobs table built from the landed pages."""
     return T.jobs_table(tagged_jobs(spark, data_dir))
 
 
 def tag_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The (job_id, skill) tag rows of the jobs table."""
     return T.skills_table(tagged_jobs(spark, data_dir))
 
 
 def tag_r_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job: whether its text mentions the R language by the context rule."""
     return T.has_r_table(tagged_jobs(spark, data_dir))
 
 
@@ -200,34 +225,42 @@ def export_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct landed file name, classified as a page file or not, with its parts."""
     return L.page_metadata(page_files(spark, data_dir))
 
 
 def split_corrupt_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well-named landed files whose content is not exactly one JSON value."""
     return L.split_corrupt_pages(page_files(spark, data_dir))
 
 
 def resolve_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per posting: the city from its location (last area entry, else display name)."""
     return R.resolve_city(raw_postings_once(spark, data_dir))
 
 
 def parse_created(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per posting: the creation date written in its timestamp text."""
     return R.created_dates(raw_postings_once(spark, data_dir))
 
 
 def predicted_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per posting: the salary-is-estimated flag as a three-valued boolean."""
     return R.predicted_flags(raw_postings_once(spark, data_dir))
 
 
 def flag_junior(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per posting: whether its title marks an entry-level role."""
     return R.junior_flags(raw_postings_once(spark, data_dir))
 
 
 def flag_remote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per posting: whether title or description offer remote or hybrid work."""
     return R.remote_flags(raw_postings_once(spark, data_dir))
 
 
 def salary_to_eur(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per posting: salary bounds, midpoint and midpoint in euros."""
     return R.euro_salaries(raw_postings_once(spark, data_dir), currency_rates(spark, data_dir))
 
 
@@ -239,19 +272,23 @@ def null_id_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per posting id: the copy kept by dedup and how widely the posting was repeated."""
     return R.dedup_postings(raw_postings_once(spark, data_dir))
 
 
 def approx_distinct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: copies with an id, and an approximate count of distinct ids."""
     files = page_files(spark, data_dir)
     return R.approx_distinct_postings(L.raw_postings(files), L.page_stats(files))
 
 
 def approx_salary_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: approximate salary medians (bounded rank error) with exact counts."""
     return A.approx_medians(tagged_jobs(spark, data_dir), "country")
 
 
 def page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (country, phrase): landed files, records, hit estimate and first short page."""
     return F_.page_audit(page_stats(spark, data_dir))
 
 
@@ -262,26 +299,32 @@ def plan_fetch_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def postings_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-pager's chart series: postings per upper-case country."""
     return Rep.postings_by_country(tagged_jobs(spark, data_dir))
 
 
 def country_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-pager's country pivot: postings and unrounded median euro salary."""
     return Rep.country_pivot(tagged_jobs(spark, data_dir))
 
 
 def skill_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-pager's skill pivot: the fifteen most mentioned skills."""
     return Rep.skill_pivot(T.skills_table(tagged_jobs(spark, data_dir)))
 
 
 def sanity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row health summary of the jobs table and its tags."""
     return Qa.sanity_report(tagged_jobs(spark, data_dir))
 
 
 def coverage_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salary coverage and whether it falls below the review threshold."""
     return Qa.coverage_gate(tagged_jobs(spark, data_dir))
 
 
 def dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw postings before and after dropping null ids and repeated copies."""
     return Qa.dedup_report(page_stats(spark, data_dir), tagged_jobs(spark, data_dir))
 
 
@@ -295,18 +338,22 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's share of all postings."""
     return Fi.country_share(tagged_jobs(spark, data_dir))
 
 
 def junior_discount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: how much lower the junior median salary is than the overall median."""
     return Fi.junior_discount(tagged_jobs(spark, data_dir))
 
 
 def skill_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of postings with at least one skill tag."""
     return Fi.skill_coverage(tagged_jobs(spark, data_dir))
 
 
 def predicted_salary_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: the share of postings whose salary is the source's estimate."""
     return Fi.predicted_salary_share(tagged_jobs(spark, data_dir))
 
 
@@ -323,8 +370,10 @@ def build_onepager(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def salary_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: salaried postings per 10,000-euro band and their share."""
     return Fi.salary_bands(tagged_jobs(spark, data_dir))
 
 
 def employer_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employer names that differ only by case or outer spaces, with their spellings."""
     return Fi.employer_variants(tagged_jobs(spark, data_dir))
