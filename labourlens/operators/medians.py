@@ -6,8 +6,9 @@ task into a value -> count map, so a group's memory is bounded by its number of
 distinct values, not its rows; salaries repeat heavily, which keeps it small.
 
 ``histogram_medians`` takes pre-aggregated (value, count) histograms and locates
-the middle ranks with a running count in a window, which spills instead of holding
-a group's values in memory. It is also the building block of the complement
+the middle ranks with running counts in windows (which spill), first over coarse
+value bins and then only within the bins that hold the middle, so a dominant
+group is never ranked whole in one task. It is also the building block of the complement
 median in the skill premium: the median of all postings *without* a skill comes
 from the histogram of all salaries minus the histogram of the skill's salaries, so
 no skills x postings product is formed.
@@ -34,26 +35,57 @@ def approx_median(value: Column, accuracy: int = APPROX_ACCURACY) -> Column:
     return F.percentile_approx(value.cast("double"), F.lit(0.5), F.lit(accuracy)).cast("double")
 
 
+# Coarse value bins per doubling of |value|; bins only order and split the work, never the result.
+_BINS_PER_DOUBLING = 16
+
+
+def _value_bin(v: Column) -> Column:
+    """A coarse bin number that never decreases as ``v`` grows (log scale, sign kept)."""
+    magnitude = F.floor(F.log2(F.lit(1.0) + F.abs(v)) * _BINS_PER_DOUBLING)
+    finite = F.signum(v) * magnitude
+    return F.when(F.abs(v) == F.lit(float("inf")), F.signum(v) * F.lit(1_000_000)).otherwise(finite).cast("bigint")
+
+
 def histogram_medians(hist: DataFrame, keys: Sequence[str], value: str = "v", count: str = "n",
                       out: str = "median", total_out: str | None = None) -> DataFrame:
     """Exact interpolated medians from a histogram of (keys..., value, count > 0) rows.
 
-    The histogram is already partially aggregated (one row per distinct value), so
-    a group with billions of rows contributes only its distinct values. Ranks come
-    from a running count over the values in ascending order; the window operator
-    buffers each group's rows in spillable storage, unlike the in-memory value map
-    of ``percentile``. With n values, the median is
-    ``v[lo] + (v[hi] - v[lo]) * ((n - 1) / 2 - lo)`` for ``lo = floor((n - 1) / 2)`` and
-    ``hi = ceil((n - 1) / 2)``, the same interpolation as ``percentile``. With
-    ``total_out`` the group's value count is returned too.
+    With n values, the median is ``v[lo] + (v[hi] - v[lo]) * ((n - 1) / 2 - lo)`` for
+    ``lo = floor((n - 1) / 2)`` and ``hi = ceil((n - 1) / 2)``, the same interpolation
+    as ``percentile``. With ``total_out`` the group's value count is returned too.
+
+    The histogram is already partially aggregated, so a group with billions of rows
+    contributes only its distinct values. The middle ranks are found in two levels so
+    that no single task has to rank a dominant group's values:
+
+    1. counts per (group, coarse value bin) are small; a running count over the bins
+       finds the one or two bins that hold the middle ranks, and where they start;
+    2. only values in those bins are ranked, by a running count partitioned by group
+       and bin, offset by the bin's start.
     """
     keys = list(keys)
-    ordered = Window.partitionBy(*keys).orderBy(value)
-    through = F.sum(count).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    total = F.sum(count).over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    ranked = hist.select(*keys, value, count, through.alias("_through"), total.alias("_n"))
+    binned = hist.select(*keys, value, count, _value_bin(F.col(value)).alias("_bin"))
+    per_bin = binned.groupBy(*keys, "_bin").agg(F.sum(count).alias("_bin_n"))
+    bins_ordered = Window.partitionBy(*keys).orderBy("_bin")
+    bins = per_bin.select(
+        *keys, "_bin", "_bin_n",
+        F.sum("_bin_n").over(bins_ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_bin_through"),
+        F.sum("_bin_n").over(bins_ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_n"),
+    )
     lo_rank = F.floor((F.col("_n") - 1) / 2)
     hi_rank = F.ceil((F.col("_n") - 1) / 2)
+    bin_start = F.col("_bin_through") - F.col("_bin_n")
+
+    def holds(rank):
+        return (bin_start <= rank) & (rank < F.col("_bin_through"))
+
+    targets = bins.filter(holds(lo_rank) | holds(hi_rank)).select(
+        *keys, "_bin", bin_start.alias("_offset"), "_n"
+    )
+    candidates = binned.join(targets, keys + ["_bin"], "inner")
+    in_bin = Window.partitionBy(*keys, "_bin").orderBy(value)
+    through = F.col("_offset") + F.sum(count).over(in_bin.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = candidates.select(*keys, value, count, through.alias("_through"), "_n")
     below = F.col("_through") - F.col(count)
 
     def at(rank):

@@ -29,3 +29,26 @@ def test_histogram_medians_match_percentile_and_brute_force(spark):
         assert got[g] == m
         assert abs(m - statistics.median(values)) <= 1e-9 * max(1.0, abs(m))
     assert got["g"] == 2.5
+
+
+def test_histogram_medians_across_bins_and_signs(spark):
+    rng = random.Random(11)
+    rows = []
+    groups = {
+        "two_values_far_apart": [1.0, 1e6],
+        "signs": [-5.0, -0.5, 0.0, 0.0, 0.25, 3.0],
+        "even_split_bins": [float(x) for x in range(1, 65)],
+        "many": [rng.uniform(-1e5, 1e6) for _ in range(3000)],
+        "repeats": [42.0] * 7 + [43.0] * 6,
+        "single": [-7.5],
+    }
+    for g, values in groups.items():
+        rows += [(g, v) for v in values]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r["g"]: (r["median"], r["n"]) for r in histogram_medians(
+        value_histogram(df, ["g"], F.col("x")), ["g"], total_out="n").collect()}
+    builtin = {r["g"]: r["m"] for r in df.groupBy("g").agg(median(F.col("x")).alias("m")).collect()}
+    for g, values in groups.items():
+        assert got[g][1] == len(values)
+        assert got[g][0] == builtin[g], g
+        assert abs(got[g][0] - statistics.median(values)) <= 1e-9 * max(1.0, abs(got[g][0])), g
