@@ -90,3 +90,10 @@ def test_scan_prunes_columns(spark):
     d = data_dir("sf0.01")
     plan = _plan(Q.country_overview(spark, d))
     assert "description" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_single_country_queries_prune_to_one_partition(spark):
+    d = data_dir("sf0.01")
+    for name in ("city_breakdown", "top_companies", "segment_remote_share", "segment_skill_demand"):
+        plan = _plan(getattr(Q, name)(spark, d))
+        assert "PartitionFilters: [isnotnull(country" in plan and "= it)]" in plan, name
