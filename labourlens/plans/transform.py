@@ -120,10 +120,18 @@ def skills_table(tagged: DataFrame) -> DataFrame:
 def attach_skills(jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
     """Rebuild the tagged form from separate ``jobs`` and ``job_skills`` tables.
 
-    Tag rows whose job is missing are dropped; repeated tag rows count once. A job's
-    array is bounded by the dictionary size.
+    Tag rows whose job is missing are dropped; repeated tag rows count once. Tags are
+    put back in dictionary order. A job's array is bounded by the dictionary size.
     """
-    per_job = job_skills.groupBy("job_id").agg(F.array_sort(F.collect_set("skill")).alias(SKILLS_COLUMN))
+    order = F.array(*[F.lit(n) for n in D.SKILL_NAMES])
+
+    def dictionary_order(a, b):
+        pa, pb = F.array_position(order, a), F.array_position(order, b)
+        return F.when(pa < pb, -1).when(pa > pb, 1).when(a < b, -1).when(a > b, 1).otherwise(0)
+
+    per_job = job_skills.groupBy("job_id").agg(
+        F.array_sort(F.collect_set("skill"), dictionary_order).alias(SKILLS_COLUMN)
+    )
     joined = jobs.join(per_job, jobs["id"] == per_job["job_id"], "left").drop("job_id")
     return joined.withColumn(SKILLS_COLUMN, F.coalesce(F.col(SKILLS_COLUMN), F.array().cast("array<string>")))
 

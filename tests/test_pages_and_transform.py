@@ -153,3 +153,15 @@ def test_scan_landing_dir_reads_json_files(spark, scratch_dir):
     jobs = {r["id"]: r for r in T.build_tagged_jobs(files, rates_from_mapping(spark, {"gb": 1.17})).collect()}
     assert set(jobs) == {"1", "2", "3"}
     assert abs(jobs["3"]["salary_eur"] - 117.0) < 1e-9 and jobs["1"]["salary_eur"] == 100.0
+
+
+def test_attach_skills_round_trip(spark):
+    from labourlens import queries as Q
+    from tests.conftest import data_dir
+
+    tagged = Q.build_tagged_jobs(spark, data_dir("odd"))
+    rebuilt = T.attach_skills(T.jobs_table(tagged), T.skills_table(tagged).union(T.skills_table(tagged)))
+    cols = list(T.JOBS_COLUMNS) + [T.SKILLS_COLUMN]
+    a = sorted(map(tuple, rebuilt.select(*cols).collect()), key=repr)
+    b = sorted(map(tuple, tagged.select(*cols).collect()), key=repr)
+    assert a == b
