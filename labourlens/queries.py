@@ -278,8 +278,7 @@ def dedup_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country: copies with an id, and an approximate count of distinct ids."""
-    files = page_files(spark, data_dir)
-    return R.approx_distinct_postings(L.raw_postings(files), L.page_stats(files))
+    return R.approx_distinct_postings(L.raw_postings(page_files(spark, data_dir)))
 
 
 def approx_salary_medians(spark: SparkSession, data_dir: str) -> DataFrame:
