@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labourlens.llm.membership import without_ids
 from labourlens.llm.tables import stored
 from labourlens.llm.words import WordHashes, hash_words, shingle_hashes
 
@@ -149,7 +150,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, words: int = 5, percent
 def without_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that contain a benchmark item."""
     found = stored(find_passages(docs, benchmark).select(F.col("doc_id").alias("found_id")).distinct(), "contaminated")
-    return docs.join(found, F.col("doc_id") == F.col("found_id"), "left_anti")
+    return without_ids(docs, found)
 
 
 def _finder(items: Items, percent: int):

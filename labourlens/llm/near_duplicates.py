@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labourlens.llm.components import connected_components
+from labourlens.llm.membership import IdFilter, without_ids
 from labourlens.llm.tables import stored
 from labourlens.llm.words import WordHashes, mixed, shingle_set
 
@@ -74,7 +75,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, that with the smallest id."""
     extra = stored(near_duplicates(docs, words, percent).where("NOT kept").select(F.col("doc_id").alias("extra_id")).distinct(), "extra-copies")
-    return docs.join(extra, F.col("doc_id") == F.col("extra_id"), "left_anti")
+    return without_ids(docs, extra)
 
 
 def _confirmed(docs: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
@@ -84,8 +85,8 @@ def _confirmed(docs: DataFrame, groups: DataFrame, words: int, percent: int) ->
         F.col("node"), F.col("component").alias("grp"), F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks")
     )
     placed = placed.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    texts = docs.select("doc_id", "text").join(placed, F.col("doc_id") == F.col("node")).select("doc_id", "text", "grp", "blocks", "block")
-    sets = stored(texts.mapInPandas(_set_maker(words), "doc_id long, grp long, blocks int, block int, items binary"), "shingle-sets")
+    made = docs.select("doc_id", "text").mapInPandas(_set_maker(words, IdFilter(groups.select("node"))), "doc_id long, items binary")
+    sets = made.join(placed, F.col("doc_id") == F.col("node"))
     # A block meets every other block of its group once; a group of one block is one task's work.
     other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.expr("filter(sequence(0, blocks - 1), x -> x != block)"))).alias("other")
     tiles = sets.select("doc_id", "items", "grp", "block", other).select(
@@ -130,12 +131,13 @@ def _signer(words: int):
     return sign
 
 
-def _set_maker(words: int):
+def _set_maker(words: int, wanted: IdFilter):
     def make(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
         for batch in batches:
-            items = [shingle_set(text, words, known).tobytes() for text in batch["text"]]
-            yield batch.drop(columns="text").assign(items=items)
+            batch = batch[batch["doc_id"].notna()]
+            batch = batch[wanted.may_have(batch["doc_id"].to_numpy(np.int64))]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "items": [shingle_set(text, words, known).tobytes() for text in batch["text"]]})
 
     return make
 
