@@ -22,7 +22,7 @@ def canonical_lines(text: Column) -> Column:
     plain = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
     plain = reduce(lambda found, same: F.regexp_replace(found, *same), EQUIVALENT, plain)
     plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
-    return F.transform(F.split(plain, "\n"), F.trim)
+    return F.transform(F.split(plain, "\n"), lambda line: F.trim(line))
 
 
 def whole_text(lines: Column) -> Column:
