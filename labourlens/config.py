@@ -34,4 +34,4 @@ ONEPAGER_COUNTRIES = ("gb", "fr")
 DEFAULT_RATES = {"gb": 1.17}
 
 # File name of a landed page: country, search-phrase slug, page number.
-PAGE_FILE_NAME = r"^([a-z]+)_(.+)_p([0-9]+)\.json$"
+PAGE_FILE_NAME = r"^([a-z]+)_(.+)_p([0-9]+)\.json\z"

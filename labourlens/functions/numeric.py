@@ -54,5 +54,5 @@ def whole(x: Column | str) -> Column:
     """
     x = _col(x)
     text = F.format_string("%.14e", x)
-    dec = text.try_cast("decimal(38,6)")
+    dec = text.try_cast("decimal(38,15)")
     return F.when(x.isNotNull(), F.round(dec, 0).try_cast("bigint"))

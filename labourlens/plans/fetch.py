@@ -34,7 +34,7 @@ def grid_pages(grid: DataFrame) -> DataFrame:
     """Every page 1..max_pages of every grid pair, with its file name; repeated grid rows count once."""
     pages = grid.dropDuplicates(["country", "search_query"]).select(
         "country", "search_query", "results_per_page",
-        F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("max_pages").cast("bigint"))).alias("page"),
+        F.explode(F.when(F.col("max_pages") >= 1, F.sequence(F.lit(1).cast("bigint"), F.col("max_pages").cast("bigint")))).alias("page"),
     )
     return pages.withColumn("file_name", page_file_name(F.col("country"), F.col("search_query"), F.col("page")))
 
@@ -54,7 +54,7 @@ def plan_fetch_resume(grid: DataFrame, files: DataFrame) -> DataFrame:
     in_grid = files.join(pages.select("file_name"), "file_name", "left_semi")
     landed = parse_pages(in_grid).select(
         "file_name",
-        F.when(F.col("valid_json"), F.coalesce(F.size(page_results(F.col("doc"))), F.lit(0))).alias("n_results"),
+        F.when(F.col("valid_json"), F.coalesce(F.array_size(page_results(F.col("doc"))), F.lit(0))).alias("n_results"),
     ).groupBy("file_name").agg(F.lit(True).alias("_landed"), F.max("n_results").alias("n_results"))
     seen = pages.join(landed, "file_name", "left")
     short = F.col("n_results").isNotNull() & (F.col("n_results") < F.col("results_per_page"))

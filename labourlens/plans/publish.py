@@ -31,7 +31,7 @@ class TransformResult:
 
 
 def run_transform(files: DataFrame, rates: DataFrame, target: str,
-                  min_coverage_pct: float = MIN_SALARY_COVERAGE_PCT) -> TransformResult:
+                  min_coverage_pct: float = MIN_SALARY_COVERAGE_PCT, tagged: DataFrame | None = None) -> TransformResult:
     """Pages to tables, with every step of a production run.
 
     1. Rejected files (well-named, not valid JSON) are written to ``target/rejected``
@@ -42,13 +42,18 @@ def run_transform(files: DataFrame, rates: DataFrame, target: str,
     3. CSV copies go to ``target/csv/jobs`` and ``target/csv/job_skills``.
     4. The sanity report and the coverage gate run on the written tables; a coverage
        below the threshold logs a warning, and the tables stay written.
+
+    ``tagged`` may be given if the tagged jobs of these files are already stored;
+    otherwise they are written once to ``target/tagged``, and the tables derive from that.
     """
     spark = files.sparkSession
     base = target.rstrip("/")
     rejected = split_corrupt_pages(files)
     rejected.write.mode("overwrite").parquet(f"{base}/rejected")
     write_quarantine(null_id_postings(postings(files)), f"{base}/quarantine")
-    tagged = build_tagged_jobs(files, rates)
+    if tagged is None:
+        build_tagged_jobs(files, rates).write.mode("overwrite").parquet(f"{base}/tagged")
+        tagged = spark.read.parquet(f"{base}/tagged")
     X.replace_tables(jobs_table(tagged), skills_table(tagged), base)
     jobs, job_skills = X.read_tables(spark, base)
     X.write_csv(jobs, f"{base}/csv/jobs")

@@ -14,6 +14,7 @@ they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from labourlens.plans import analyses as A
 from labourlens.plans import fetch as F_
@@ -173,8 +174,11 @@ def jobs_without_skill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skill_premium(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each frequent skill: median euro salary with it against all postings without it."""
-    return P.skill_premium(tagged_jobs(spark, data_dir))
+    """For each frequent skill: median euro salary with it against all postings without it, written as CSV and read back."""
+    target = work_dir(spark, "skill-premium")
+    premium = P.skill_premium(tagged_jobs(spark, data_dir))
+    X.write_csv(premium, target)
+    return X.read_csv(spark, target, premium.schema).orderBy(F.col("diff_eur").desc_nulls_last(), "skill")
 
 
 def skill_premium_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,8 +207,10 @@ def page_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transform_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deduplicated jobs table built from the landed pages."""
-    return T.jobs_table(tagged_jobs(spark, data_dir))
+    """Run the whole transform into a new folder under the checkpoint folder; return the jobs table written there."""
+    rates = L.read_table(spark, data_dir, "currency_rates")
+    run = Pub.run_transform(page_files(spark, data_dir), rates, work_dir(spark, "transform"), tagged=tagged_jobs(spark, data_dir))
+    return run.jobs
 
 
 def tag_skills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,8 +324,10 @@ def sanity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coverage_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Salary coverage and whether it falls below the review threshold."""
-    return Qa.coverage_gate(tagged_jobs(spark, data_dir))
+    """Salary coverage and whether it falls below the review threshold, which also logs a warning."""
+    gate = Qa.coverage_gate(tagged_jobs(spark, data_dir))
+    Qa.warn_if_below(gate.first())
+    return gate
 
 
 def dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,10 +370,13 @@ def publish_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_onepager(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the feeds, read them back and compute the one-pager's headline row."""
+    """Publish the feeds, read them back, write the one-pager's pivots beside them and return its headline row."""
     target = work_dir(spark, "exports")
     Pub.publish_exports(tagged_jobs(spark, data_dir), target)
-    return Pub.build_onepager(spark, target).headline
+    page = Pub.build_onepager(spark, target)
+    for name in ("country_pivot", "postings_by_country", "skill_pivot"):
+        X.write_csv(getattr(page, name), f"{target}/onepager/{name}")
+    return page.headline
 
 
 def salary_bands(spark: SparkSession, data_dir: str) -> DataFrame:

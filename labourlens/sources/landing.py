@@ -31,6 +31,9 @@ from labourlens.sources import json_fields as J
 # Marker appended after the content; only a complete single JSON value leaves it as the second element.
 END_MARKER = "#labourlens-end-of-content#"
 
+#: Pages up to this size fit a VARIANT whatever they hold.
+SURE_PAGE_BYTES = 32 * 1024 * 1024
+
 PAGE_FILES_COLUMNS = ("file_name", "content", "landed_at")
 
 
@@ -39,27 +42,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over all cores when its input splits are fewer than the cores.
-
-    A Parquet row group is not splittable, so a small table of large page texts
-    can arrive as one or two splits and parse on one or two cores. Large inputs have
-    far more splits than cores and are left as they are (no extra shuffle).
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the input splits (such as remote clients) keep the plan as it is.
-        return df
-    if splits < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_page_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed files table: ``file_name``, ``content``, ``landed_at``."""
-    return spread(read_table(spark, data_dir, "page_files").select(*PAGE_FILES_COLUMNS))
+    return read_table(spark, data_dir, "page_files").select(*PAGE_FILES_COLUMNS)
 
 
 def scan_landing_dir(spark: SparkSession, path: str) -> DataFrame:
@@ -100,8 +85,14 @@ def page_metadata(files: DataFrame) -> DataFrame:
 
 
 def wrapped_parse(content: Column) -> Column:
-    """``content`` wrapped as ``[content, "<marker>"]`` and parsed to a VARIANT (null when not JSON)."""
-    return F.try_parse_json(F.concat(F.lit("["), content, F.lit('\n,"' + END_MARKER + '"]')))
+    """``content`` wrapped as ``[content, "<marker>"]`` and parsed to a VARIANT (null when not JSON).
+
+    A page too large for one VARIANT looks the same as invalid JSON to the parser, so a
+    large page that does not parse stops the job instead of losing its postings.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit("["), content, F.lit('\n,"' + END_MARKER + '"]')))
+    message = F.lit(f"A page of over {SURE_PAGE_BYTES} bytes cannot be parsed: it is cut off or too large. Split it or take it out.")
+    return F.coalesce(parsed, F.when(F.octet_length(content) > SURE_PAGE_BYTES, F.raise_error(message).cast("variant")))
 
 
 def document_of(wrapped: Column) -> tuple[Column, Column]:
@@ -169,9 +160,9 @@ def page_stats(files: DataFrame) -> DataFrame:
         "country",
         "search_query",
         "page",
-        F.coalesce(F.size(page_results(F.col("doc"))), F.lit(0)).cast("bigint").alias("n_results"),
+        F.coalesce(F.array_size(page_results(F.col("doc"))), F.lit(0)).cast("bigint").alias("n_results"),
         F.coalesce(
-            F.size(F.filter(page_results(F.col("doc")), lambda e: J.as_string(J.field(e, "$.id")).isNull())),
+            F.array_size(F.filter(page_results(F.col("doc")), lambda e: J.as_string(J.field(e, "$.id")).isNull())),
             F.lit(0),
         ).cast("bigint").alias("n_null_ids"),
         J.as_bigint(J.field(F.col("doc"), "$.count")).alias("count_estimate"),
