@@ -140,7 +140,7 @@ class Classifier:
 class _TokenFeatures(dict):
     """Token to the number of its feature list; 0 for none, -1 for a single character."""
 
-    LIMIT = 1_000_000
+    LIMIT = 250_000
 
     def __init__(self, number: dict[str, int], model: CharacterModel):
         self.wanted, self.model = number, model

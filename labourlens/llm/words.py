@@ -23,7 +23,7 @@ def word_hash(word: bytes) -> int:
 class WordHashes(dict):
     """Word (bytes) to 64-bit hash, remembered up to a fixed number of words."""
 
-    LIMIT = 1_000_000
+    LIMIT = 250_000
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.LIMIT:
