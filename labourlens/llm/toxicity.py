@@ -9,6 +9,7 @@ likeliest. Words and word beginnings of the restored text then feed a linear cla
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from math import log
@@ -28,6 +29,7 @@ SAMPLE = 8_000
 #: Least association with the toxic label (likelihood ratio) for a feature, and the longest word beginning used.
 ASSOCIATION, PREFIX = 25.0, 8
 _OTHER, _EDGE, _SIZE = 26, 27, 28
+_THRICE = re.compile(r"(.)\1\1", re.DOTALL)
 
 
 class CharacterModel:
@@ -50,7 +52,7 @@ def symbol(char: str) -> int:
 def restore(token: str, model: CharacterModel) -> str:
     """The likeliest plain spelling of a lower-cased token; "" if it has no letter."""
     bare = token.strip("\"'`.,;:?()[]{}<>*#%&~^=/\\-_")
-    if bare.isalpha() and not any(a == b == c for a, b, c in zip(bare, bare[1:], bare[2:], strict=False)):
+    if bare.isalpha() and not _THRICE.search(bare):
         return bare
     if not any(c.isalpha() for c in bare):
         return ""
@@ -144,6 +146,8 @@ class _TokenFeatures(dict):
 
     def __init__(self, number: dict[str, int], model: CharacterModel):
         self.wanted, self.model = number, model
+        # All features of a word start with its first three letters, so most words need no further look.
+        self.begins = {name.removeprefix("^")[:3] for name in number}
         self.lists: list[tuple[int, ...]] = [()]
         self.known: dict[tuple[int, ...], int] = {(): 0}
 
@@ -155,7 +159,10 @@ class _TokenFeatures(dict):
         return value
 
     def found(self, token: str) -> int:
-        got = tuple(self.wanted[x] for x in features(restore(token, self.model)) if x in self.wanted)
+        word = restore(token, self.model)
+        if word[:3] not in self.begins:
+            return 0
+        got = tuple(self.wanted[x] for x in features(word) if x in self.wanted)
         if got not in self.known:
             self.known[got] = len(self.lists)
             self.lists.append(got)
@@ -225,6 +232,7 @@ def fit(docs: DataFrame, labels: DataFrame, model: CharacterModel) -> Classifier
 
 def _logistic(inputs: np.ndarray, wanted: np.ndarray, steps: int = 400) -> np.ndarray:
     """Weights of a logistic regression, by Adam over all rows."""
+    inputs = inputs.astype(float)
     weights = np.zeros(inputs.shape[1])
     mean = square = np.zeros_like(weights)
     for step in range(1, steps + 1):
