@@ -7,8 +7,9 @@ untagged ones included.
 The "without" median is the costly part: written directly it is an anti join of
 skills x jobs. Here it comes from salary histograms instead:
 
-1. one aggregation counts salaried jobs per (group, salary value) under an
-   all-salaries key and per (group, skill, salary value) under each tag;
+1. one pass over the jobs counts them per (group, salary value) under an all-jobs
+   key and per (group, skill, salary value) under each tag, jobs without a salary
+   included; this small histogram is written once and all later steps read it;
 2. ``without`` = ``all`` - ``with`` per value, for each frequent skill;
 3. both cohorts' medians are located by rank in one window pass over the
    histograms (``histogram_medians``).
@@ -27,7 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labourlens.config import MIN_POSTINGS_FOR_PREMIUM
@@ -35,6 +36,7 @@ from labourlens.functions.dictionary import SKILL_NAMES
 from labourlens.functions.numeric import whole
 from labourlens.operators.medians import approx_median, histogram_medians
 from labourlens.plans.transform import SKILLS_COLUMN
+from labourlens.session import work_dir
 
 def _all_tags():
     """The dictionary's tag names as an array literal."""
@@ -68,38 +70,42 @@ def jobs_without_skill(tagged: DataFrame, min_postings: int = MIN_POSTINGS_FOR_P
     return lacking.join(F.broadcast(frequent), "skill", "left_semi")
 
 
-def _frequent_with_complement(tagged: DataFrame, by: Sequence[str], min_postings: int) -> DataFrame:
+# Histogram key of all jobs; not a tag name.
+_ALL = "\u0000all"
+
+
+def _histogram(tagged: DataFrame, by: Sequence[str], value: Column) -> DataFrame:
+    """Jobs per (group..., skill, ``value`` as ``v``), each job once under ``_ALL`` and once per tag; written and read back."""
+    keys = F.explode(F.concat(F.array(F.lit(_ALL)), F.col(SKILLS_COLUMN))).alias("skill")
+    hist = tagged.select(*by, value.alias("v"), keys).groupBy(*by, "skill", "v").agg(F.count(F.lit(1)).alias("n"))
+    target = work_dir(tagged.sparkSession, "salary-histogram")
+    hist.write.parquet(target)
+    return tagged.sparkSession.read.schema(hist.schema).parquet(target)
+
+
+def _frequent_with_complement(hist: DataFrame, by: Sequence[str], min_postings: int) -> DataFrame:
     """Frequent skills per group that leave at least one job of the group without them.
 
-    A skill on every job of its group has no complement and gets no row. Group totals
-    are one row per group (a scalar subquery when pooled).
+    A skill on every job of its group has no complement and gets no row.
     """
     by = list(by)
-    counts = skill_counts(tagged, by).filter(F.col("n_postings") >= min_postings)
+    counts = hist.filter(F.col("skill") != _ALL).groupBy(*by, "skill").agg(F.sum("n").alias("n_postings"))
+    counts = counts.filter(F.col("n_postings") >= min_postings)
+    everyone = hist.filter(F.col("skill") == _ALL)
     if by:
-        totals = tagged.groupBy(*by).agg(F.count(F.lit(1)).alias("_jobs"))
-        counts = counts.join(totals, by, "inner")
+        counts = counts.join(everyone.groupBy(*by).agg(F.sum("n").alias("_jobs")), by, "inner")
         total = F.col("_jobs")
     else:
-        total = tagged.agg(F.count(F.lit(1))).scalar()
+        total = everyone.agg(F.sum("n")).scalar()
     return counts.filter(F.col("n_postings") < total).select(*by, "skill", "n_postings")
 
 
-# Histogram key of the all-salaries row; not a tag name.
-_ALL = "\u0000all"
-
-
 def _premium(tagged: DataFrame, by: Sequence[str], min_postings: int) -> DataFrame:
     by = list(by)
-    frequent = _frequent_with_complement(tagged, by, min_postings)
-    frequent_keys = F.broadcast(frequent.select(*by, "skill"))
-
-    # One pass: each salaried job counts once under the all-salaries key and once per tag.
-    salaried = tagged.filter(F.col("salary_eur").isNotNull()).select(
-        *by, F.col("salary_eur").alias("v"),
-        F.explode(F.concat(F.array(F.lit(_ALL)), F.col(SKILLS_COLUMN))).alias("skill"),
-    )
-    hist = salaried.groupBy(*by, "skill", "v").agg(F.count(F.lit(1)).alias("n"))
+    counted = _histogram(tagged, by, F.col("salary_eur"))
+    frequent = _frequent_with_complement(counted, by, min_postings)
+    frequent_keys = frequent.select(*by, "skill")
+    hist = counted.filter(F.col("v").isNotNull())
     hist_all = hist.filter(F.col("skill") == _ALL).select(*by, "v", F.col("n").alias("n_all"))
     hist_with = hist.filter(F.col("skill") != _ALL).join(frequent_keys, by + ["skill"], "left_semi")
 
@@ -160,7 +166,7 @@ def approx_skill_premium(tagged: DataFrame, min_postings: int = MIN_POSTINGS_FOR
     carries the tag, the complement's otherwise (at most the dictionary size per job).
     Sketches merge map-side, so nothing but sketches is shuffled.
     """
-    frequent = _frequent_with_complement(tagged, [], min_postings)
+    frequent = _frequent_with_complement(_histogram(tagged, [], F.lit(None).cast("double")), [], min_postings)
     salaried = tagged.filter(F.col("salary_eur").isNotNull()).select(
         F.col("salary_eur").alias("v"), F.col(SKILLS_COLUMN)
     )

@@ -193,12 +193,12 @@ def approx_skill_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per result element of the accepted, parseable page files."""
-    return L.explode_results(page_files(spark, data_dir))
+    return raw_postings_once(spark, data_dir).select(*L.POSTING_COLUMNS)
 
 
 def raw_postings_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting of the accepted pages, each landed file counted once, with derived raw fields."""
-    return L.postings(page_files(spark, data_dir))
+    return L.raw_postings(L.read_page_files_once(spark, data_dir))
 
 
 def page_stats(spark: SparkSession, data_dir: str) -> DataFrame:

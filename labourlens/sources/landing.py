@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from labourlens.config import PAGE_FILE_NAME
 from labourlens.functions.text import WHITESPACE_CHARS, blank_to_null
+from labourlens.session import work_dir
 from labourlens.sources import json_fields as J
 
 # Marker appended after the content; only a complete single JSON value leaves it as the second element.
@@ -47,6 +48,22 @@ def read_page_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "page_files").select(*PAGE_FILES_COLUMNS)
 
 
+def read_page_files_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed files table with one row per file name.
+
+    Surplus rows are found by a scan of the names alone and written as a small table of
+    row places. The planner broadcasts it if its size allows, so page texts are not shuffled.
+    """
+    place = [F.col("_metadata.file_path").alias("path"), F.col("_metadata.row_index").alias("row")]
+    names = read_table(spark, data_dir, "page_files").select("file_name", F.struct(*place).alias("place"))
+    repeated = names.groupBy("file_name").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    target = work_dir(spark, "repeated-files")
+    names.join(repeated, "file_name").where("place != first").select("place.*").write.parquet(target)
+    surplus = spark.read.schema("path string, row bigint").parquet(target)
+    placed = read_table(spark, data_dir, "page_files").select(*PAGE_FILES_COLUMNS, *place)
+    return placed.join(surplus, ["path", "row"], "left_anti").select(*PAGE_FILES_COLUMNS)
+
+
 def scan_landing_dir(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of landed ``*.json`` files into the landed files table.
 
@@ -64,6 +81,18 @@ def scan_landing_dir(spark: SparkSession, path: str) -> DataFrame:
     return raw
 
 
+def ingest_json(spark: SparkSession, json_dir: str, data_dir: str, rates: dict[str, float]) -> None:
+    """Append the ``*.json`` files of a folder to the landed files table, and set the euro rates if any are given.
+
+    A file taken in twice counts once, as queries count each file name once. Without
+    ``rates``, an existing rate table stays; a missing one is made empty.
+    """
+    base = data_dir.rstrip("/")
+    scan_landing_dir(spark, json_dir).write.mode("append").parquet(f"{base}/page_files.parquet")
+    table = spark.createDataFrame(list(rates.items()), "country string, rate_to_eur double")
+    table.write.mode("overwrite" if rates else "ignore").parquet(f"{base}/currency_rates.parquet")
+
+
 def name_parts(file_name: Column) -> dict[str, Column]:
     """Columns ``name_ok, country, search_query, page`` parsed from a file name."""
     ok = file_name.rlike(PAGE_FILE_NAME)
