@@ -67,3 +67,19 @@ def plan_fetch_resume(grid: DataFrame, files: DataFrame) -> DataFrame:
     return pending.select("country", "search_query", F.col("page").cast("bigint"), "file_name").orderBy(
         "country", "search_query", "page"
     )
+
+
+def phrase_yield(audit: DataFrame, postings: DataFrame) -> DataFrame:
+    """Per (country, phrase): the posting ids it found, those that no other pair found, and these per landed file.
+
+    ``audit`` comes from ``page_audit``; ``postings`` has ``id``, ``country`` and
+    ``search_query``, copies included. An id's set of pairs is at most the request grid,
+    and is combined inside each map task, so an id on every page stays small.
+    """
+    found = postings.where("id IS NOT NULL").groupBy("id").agg(F.collect_set(F.struct("country", "search_query")).alias("pairs"))
+    ids = found.select(F.explode("pairs").alias("pair"), (F.size("pairs") == 1).alias("alone")).groupBy("pair").agg(
+        F.count("*").alias("distinct_ids"), F.count_if("alone").alias("exclusive_ids")
+    )
+    both = audit.select("country", "search_query", "files_landed").join(ids.select("pair.*", "distinct_ids", "exclusive_ids"), ["country", "search_query"], "left")
+    both = both.fillna(0, ["distinct_ids", "exclusive_ids"]).withColumn("exclusive_per_file", F.col("exclusive_ids") / F.col("files_landed"))
+    return both.orderBy(F.desc("exclusive_per_file"), "country", "search_query")

@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from labourlens.plans import analyses as A
 from labourlens.plans import fetch as F_
 from labourlens.plans import findings as Fi
+from labourlens.plans import history as H
 from labourlens.plans import postings as R
 from labourlens.plans import premium as P
 from labourlens.plans import publish as Pub
 from labourlens.plans import quality as Qa
 from labourlens.plans import reports as Rep
+from labourlens.plans import skills as S
 from labourlens.plans import transform as T
 from labourlens.session import work_dir
 from labourlens.sources import exports as X
@@ -387,3 +389,28 @@ def salary_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def employer_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employer names that differ only by case or outer spaces, with their spellings."""
     return Fi.employer_variants(tagged_jobs(spark, data_dir))
+
+
+def posting_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: how many days old postings are when their kept copy lands."""
+    return H.posting_age(page_files(spark, data_dir))
+
+
+def posting_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every posting's versions across landings, with the time each held."""
+    return H.posting_history(page_files(spark, data_dir))
+
+
+def phrase_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (country, phrase): postings that no other search finds, per landed file."""
+    return F_.phrase_yield(page_audit(spark, data_dir), L.raw_postings(page_files(spark, data_dir)))
+
+
+def skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each skill, the other skills that the same postings ask for."""
+    return S.skill_pairs(tagged_jobs(spark, data_dir))
+
+
+def adjusted_skill_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each frequent skill adds to pay with country, junior level and other skills held equal."""
+    return S.adjusted_skill_premium(tagged_jobs(spark, data_dir))

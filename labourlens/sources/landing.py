@@ -21,6 +21,8 @@ Design notes:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,12 +141,13 @@ def _allow_duplicate_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_pages(files: DataFrame) -> DataFrame:
+def parse_pages(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Classify names and parse content of every landed file row.
 
     Returns ``file_name, country, search_query, page, name_ok, valid_json,
-    content_length, doc`` (``doc`` is the parsed VARIANT, null when invalid). Repeated
-    file rows are kept; callers that count decide how to drop them.
+    content_length, doc`` (``doc`` is the parsed VARIANT, null when invalid) and the
+    columns of ``files`` named in ``carry``. Repeated file rows are kept; callers that
+    count decide how to drop them.
 
     The parse is produced by a one-row generator (``inline`` of a one-element array):
     the optimizer would otherwise inline the parse expression into every column and
@@ -159,18 +162,19 @@ def parse_pages(files: DataFrame) -> DataFrame:
         parts["search_query"].alias("search_query"),
         parts["page"].alias("page"),
         F.char_length("content").cast("bigint").alias("content_length"),
+        *carry,
         F.inline(F.array(F.struct(wrapped_parse(F.col("content")).alias("_wrapped")))),
     )
     valid, doc = document_of(F.col("_wrapped"))
     return named.select(
         "file_name", "name_ok", "country", "search_query", "page", "content_length",
-        valid.alias("valid_json"), doc.alias("doc"),
+        *carry, valid.alias("valid_json"), doc.alias("doc"),
     )
 
 
-def accepted_pages(files: DataFrame) -> DataFrame:
+def accepted_pages(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Parsed pages whose name is a page file name and whose content is valid JSON."""
-    return parse_pages(files).filter(F.col("name_ok") & F.col("valid_json"))
+    return parse_pages(files, carry).filter(F.col("name_ok") & F.col("valid_json"))
 
 
 def page_results(doc: Column) -> Column:
@@ -258,7 +262,7 @@ _ELEMENT_FIELDS = (
 _ELEMENT_STRUCT = "struct<" + ",".join(f"{f}:variant" for f in _ELEMENT_FIELDS) + ">"
 
 
-def explode_postings(pages: DataFrame) -> DataFrame:
+def explode_postings(pages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per element of each accepted page's ``results`` array, with derived raw fields.
 
     ``pages`` comes from ``accepted_pages``. Besides the raw text fields this adds
@@ -271,11 +275,11 @@ def explode_postings(pages: DataFrame) -> DataFrame:
     that struct rather than looked up in the element again.
     """
     exploded = pages.select(
-        "file_name", "country", "search_query", "page",
+        "file_name", "country", "search_query", "page", *carry,
         F.posexplode(page_results(F.col("doc"))).alias("pos", "e"),
     )
     split = exploded.select(
-        "file_name", "country", "search_query", "page", "pos",
+        "file_name", "country", "search_query", "page", *carry, "pos",
         F.try_variant_get(F.col("e"), "$", _ELEMENT_STRUCT).alias("f"),
     )
 
@@ -300,12 +304,13 @@ def explode_postings(pages: DataFrame) -> DataFrame:
         J.as_string(f("redirect_url")).alias("redirect_url"),
         _city(f("location")).alias("city"),
         _predicted_flag(f("salary_is_predicted")).alias("predicted"),
+        *carry,
     )
 
 
-def raw_postings(files: DataFrame) -> DataFrame:
-    """Every posting of every accepted page file, repeated file rows included."""
-    return explode_postings(accepted_pages(files))
+def raw_postings(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Every posting of every accepted page file, repeated file rows included, with the file columns in ``carry``."""
+    return explode_postings(accepted_pages(files, carry), carry)
 
 
 def postings(files: DataFrame) -> DataFrame:
