@@ -16,7 +16,7 @@ from labourlens.plans import premium, quality, reports
 from labourlens.plans.transform import attach_skills, build_tagged_jobs, jobs_table, skills_table
 from labourlens.sources import exports as X
 from labourlens.plans.postings import null_id_postings
-from labourlens.sources.landing import postings, split_corrupt_pages
+from labourlens.sources.landing import page_metadata, postings, raw_postings, scan_landing_dir, split_corrupt_pages
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +35,8 @@ def run_transform(files: DataFrame, rates: DataFrame, target: str,
     """Pages to tables, with every step of a production run.
 
     1. Rejected files (well-named, not valid JSON) are written to ``target/rejected``
-       so they can be fetched again; names that are not page files are skipped.
+       so they can be fetched again; names that are not page files go to ``target/skipped``.
+       Without any posting the run stops with an error and leaves the tables alone.
        Postings without an id are written to ``target/quarantine`` for audit.
     2. The tagged jobs are materialised once as Parquet under ``target/jobs`` (partitioned
        by country) and ``target/job_skills``; overwrite mode makes a rerun give the same state.
@@ -48,8 +49,11 @@ def run_transform(files: DataFrame, rates: DataFrame, target: str,
     """
     spark = files.sparkSession
     base = target.rstrip("/")
+    page_metadata(files).where("NOT name_ok").select("file_name").write.mode("overwrite").parquet(f"{base}/skipped")
     rejected = split_corrupt_pages(files)
     rejected.write.mode("overwrite").parquet(f"{base}/rejected")
+    if raw_postings(files).isEmpty():
+        raise ValueError("There is nothing to load: no page file holds a posting. The tables stay as they were.")
     write_quarantine(null_id_postings(postings(files)), f"{base}/quarantine")
     if tagged is None:
         build_tagged_jobs(files, rates).write.mode("overwrite").parquet(f"{base}/tagged")
@@ -65,6 +69,11 @@ def run_transform(files: DataFrame, rates: DataFrame, target: str,
     return TransformResult(jobs, job_skills, spark.read.parquet(f"{base}/rejected"), sanity_row, below)
 
 
+def transform_folder(rates: DataFrame, json_dir: str, target: str) -> TransformResult:
+    """``run_transform`` on the ``*.json`` files that lie directly in a folder, each read whole."""
+    return run_transform(scan_landing_dir(rates.sparkSession, json_dir), rates, target)
+
+
 def write_quarantine(quarantined: DataFrame, path: str) -> None:
     """Write the postings dropped for lacking an id (file, position, country, phrase, title)."""
     quarantined.write.mode("overwrite").parquet(path)

@@ -19,7 +19,9 @@ append-only stream with its own checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labourlens.functions import dictionary as D
@@ -143,72 +145,70 @@ def start_jobs_stream(files: DataFrame, rates: DataFrame, root: str, checkpoint:
     return start_with_state_partitions(upserts, spark, state_partitions), rejected.start()
 
 
-# Narrow copy fields for the overview: enough to count a posting under its kept copy.
-_OVERVIEW_FIELDS = ("file_name", "pos", "country", "is_junior", "is_remote", "has_salary")
-_COPY_STATE = "file_name string, pos long, country string, is_junior boolean, is_remote boolean, has_salary boolean"
-_DELTAS = "country string, d_jobs long, d_junior long, d_remote long, d_salaried long"
+def copy_changes(copies: DataFrame) -> DataFrame:
+    """Streams the changes of each id's kept copy: the new one with ``sign`` +1, the one it replaces with -1.
 
+    ``copies`` has ``id``, ``file_name``, ``pos`` and a few narrow columns; the copy with
+    the smallest ``(file_name, pos)`` is kept in state. Sums over ``sign`` therefore count
+    every posting once, under its current copy. Copies that do not sort first give nothing.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
 
-def overview_copies(files: DataFrame) -> DataFrame:
-    """Every posting copy with an id, reduced to what the overview needs (batch or streaming input)."""
-    return raw_postings(files).filter(F.col("id").isNotNull()).select(
-        "id", "file_name", "pos", "country",
-        D.is_junior(F.coalesce(F.col("title"), F.lit(""))).alias("is_junior"),
-        D.is_remote(search_text(F.col("title"), F.col("description"))).alias("is_remote"),
-        salary_mid(F.col("salary_min"), F.col("salary_max")).isNotNull().alias("has_salary"),
+    kept = copies.drop("id").schema
+    state = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in kept)
+    return copies.groupBy("id").applyInPandasWithState(
+        _copy_changes_fn(tuple(kept.names)), f"{state}, sign long", state, "append", GroupStateTimeout.NoTimeout
     )
 
 
-def _kept_copy_changes_fn():
-    """The per-id state function of the overview stream.
+def _copy_changes_fn(fields: tuple[str, ...]):
+    """The per-id state function of ``copy_changes``.
 
     It is built as a closure with no references to this package, so it is shipped
     to Python workers by value and runs where the package is not installed.
-    For each id it keeps the smallest (file_name, pos) copy in state and, when that
-    copy changes, emits the old copy's contribution with sign -1 (when there was
-    one) and the new one's with sign +1, so per-country totals stay exact when a
-    late copy moves a posting to another country. Copies that do not sort first
-    emit nothing.
     """
-    fields = tuple(_OVERVIEW_FIELDS)
-    columns = ["country", "d_jobs", "d_junior", "d_remote", "d_salaried"]
 
-    def contribution(row, sign):
-        return (row[2], sign, sign * int(bool(row[3])), sign * int(bool(row[4])), sign * int(bool(row[5])))
+    def plain(value):
+        return value.item() if hasattr(value, "item") else value
 
     def changes(key, batches, state):
         import pandas as pd
 
-        best = tuple(state.get) if state.exists else None
-        old = best
+        old = best = tuple(state.get) if state.exists else None
+        at = fields.index("file_name"), fields.index("pos")
         for pdf in batches:
             if pdf.empty:
                 continue
             first = pdf.sort_values(["file_name", "pos"], kind="mergesort").iloc[0]
-            cand = tuple(first[c] for c in fields)
-            cand = (str(cand[0]), int(cand[1]), cand[2], bool(cand[3]), bool(cand[4]), bool(cand[5]))
-            if best is None or (cand[0], cand[1]) < (best[0], best[1]):
-                best = cand
-        if best is None or best == old:
+            copy = tuple(plain(first[name]) for name in fields)
+            if best is None or tuple(copy[i] for i in at) < tuple(best[i] for i in at):
+                best = copy
+        if best == old:
             return
         state.update(best)
-        rows = [contribution(best, 1)]
-        if old is not None:
-            rows.append(contribution(old, -1))
-        yield pd.DataFrame(rows, columns=columns)
+        rows = [(*best, 1)] if old is None else [(*best, 1), (*old, -1)]
+        yield pd.DataFrame(rows, columns=[*fields, "sign"])
 
     return changes
 
 
-def overview_deltas(files: DataFrame) -> DataFrame:
-    """Streaming per-country count deltas from kept-copy changes (state: one narrow row per id)."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    return overview_copies(files).groupBy("id").applyInPandasWithState(
-        _kept_copy_changes_fn(), _DELTAS, _COPY_STATE, "append", GroupStateTimeout.NoTimeout
+def overview_copies(files: DataFrame) -> DataFrame:
+    """Every posting copy with an id, reduced to what the overview needs (batch or streaming input)."""
+    return raw_postings(files).filter(F.col("id").isNotNull()).select(
+        "id", "file_name", "pos", "country",
+        D.is_junior(F.coalesce(F.col("title"), F.lit(""))).alias("is_junior"),
+        D.is_remote(search_text(F.col("title"), F.col("description"))).alias("is_remote"),
+        salary_mid(F.col("salary_min"), F.col("salary_max")).isNotNull().alias("has_salary"),
     )
 
 
+def tag_copies(files: DataFrame) -> DataFrame:
+    """Every posting copy with an id, reduced to its country and its tags, one a line (batch or streaming input)."""
+    copies = raw_postings(files).filter(F.col("id").isNotNull()).select("id", "file_name", "pos", "country", "title", "description")
+    tagged = D.with_flags_and_tags(copies, "title", search_text(F.col("title"), F.col("description")), SKILLS_COLUMN)
+    return tagged.select("id", "file_name", "pos", "country", F.array_join(SKILLS_COLUMN, "\n").alias("tags"))
+
+
 def overview_from_totals(totals: DataFrame) -> DataFrame:
     """The country overview from per-country running counts."""
     t = totals.filter(F.col("jobs") > 0)
@@ -223,37 +223,65 @@ def overview_from_totals(totals: DataFrame) -> DataFrame:
     ).orderBy(F.col("total_jobs").desc(), "country")
 
 
-def start_overview_stream(files: DataFrame, root: str, checkpoint: str, available_now: bool = True,
-                          state_partitions: int | None = None):
-    """Start the stream that keeps the per-country overview current under ``root``.
+def demand_from_totals(totals: DataFrame) -> DataFrame:
+    """Skill demand from running counts per (country, skill), where the skill "" counts all postings of the country."""
+    from labourlens.functions.numeric import pct
+
+    everyone = totals.where("skill = ''").select("country", F.col("jobs").alias("country_job_count"))
+    return totals.where("skill != '' AND jobs > 0").join(everyone, "country").select(
+        "country", "skill", F.col("jobs").alias("skill_job_count"), "country_job_count",
+        pct("jobs", "country_job_count").alias("pct_of_country_postings"),
+    ).orderBy("country", F.desc("pct_of_country_postings"), "skill")
+
+
+def _start_totals(changes: DataFrame, keys: list[str], counts: dict[str, Column], report: Callable[[DataFrame], DataFrame],
+                  out: str, root: str, checkpoint: str, available_now: bool, state_partitions: int | None):
+    """Start a stream that adds up ``counts`` per ``keys`` and writes ``report`` of the sums to ``root/out``.
 
-    After micro-batch ``b`` the running per-country counts are written to
-    ``root/totals/batch=b`` (the counts of batch ``b - 1`` plus this batch's deltas)
-    and the overview to ``root/overview``. The work per batch grows with the batch,
-    not with the table; a re-run batch rewrites the same version from the same input.
+    After micro-batch ``b`` the running sums are written to ``root/totals/batch=b``
+    (those of batch ``b - 1`` plus this batch's changes). The work per batch grows with
+    the batch, not with the table; a re-run batch rewrites the same version from the
+    same input.
     """
     base = root.rstrip("/")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        delta = batch.groupBy("country").agg(
-            F.sum("d_jobs").alias("jobs"), F.sum("d_junior").alias("junior"),
-            F.sum("d_remote").alias("remote"), F.sum("d_salaried").alias("salaried"),
-        )
+        delta = batch.groupBy(*keys).agg(*[F.sum(count).alias(name) for name, count in counts.items()])
         if batch_id > 0:
             delta = spark.read.parquet(f"{base}/totals/batch={batch_id - 1}").unionByName(delta)
-        totals = delta.groupBy("country").agg(
-            *[F.sum(c).cast("bigint").alias(c) for c in ("jobs", "junior", "remote", "salaried")]
-        )
+        totals = delta.groupBy(*keys).agg(*[F.sum(name).cast("bigint").alias(name) for name in counts])
         totals.write.mode("overwrite").parquet(f"{base}/totals/batch={batch_id}")
         current = spark.read.parquet(f"{base}/totals/batch={batch_id}")
-        overview_from_totals(current).write.mode("overwrite").parquet(f"{base}/overview")
+        report(current).write.mode("overwrite").parquet(f"{base}/{out}")
 
-    writer = (
-        overview_deltas(files).writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(apply)
-    )
+    writer = changes.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(apply)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return start_with_state_partitions(writer, files.sparkSession, state_partitions)
+    return start_with_state_partitions(writer, changes.sparkSession, state_partitions)
+
+
+def start_overview_stream(files: DataFrame, root: str, checkpoint: str, available_now: bool = True,
+                          state_partitions: int | None = None):
+    """Start the stream that keeps the per-country overview current in ``root/overview``."""
+    sign = F.col("sign")
+    counts = {
+        "jobs": sign, "junior": sign * F.col("is_junior").cast("int"),
+        "remote": sign * F.col("is_remote").cast("int"), "salaried": sign * F.col("has_salary").cast("int"),
+    }
+    return _start_totals(copy_changes(overview_copies(files)), ["country"], counts, overview_from_totals, "overview",
+                         root, checkpoint, available_now, state_partitions)
+
+
+def start_demand_stream(files: DataFrame, root: str, checkpoint: str, available_now: bool = True,
+                        state_partitions: int | None = None):
+    """Start the stream that keeps skill demand per country current in ``root/demand``.
+
+    When a posting's kept copy is replaced, the old copy's tags are taken back.
+    """
+    changes = copy_changes(tag_copies(files))
+    # Every posting counts once under "" and once under each of its tags.
+    tags = F.array_distinct(F.concat(F.array(F.lit("")), F.split("tags", "\n")))
+    counted = changes.select("country", "sign", F.explode(tags).alias("skill"))
+    return _start_totals(counted, ["country", "skill"], {"jobs": F.col("sign")}, demand_from_totals, "demand",
+                         root, checkpoint, available_now, state_partitions)

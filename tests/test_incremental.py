@@ -76,6 +76,37 @@ def test_stream_overview_and_audit_equal_batch(spark, scratch_dir):
     assert _rows(spark.read.parquet(out)) == _rows(Fe.page_audit(L.page_stats(files)))
 
 
+def test_stream_demand_takes_back_tags(spark, scratch_dir):
+    # Made-up postings: copies with smaller file names land later, with other tags, with none, and in another country.
+    landings = [
+        ("gb_x_p5.json", page([posting("1", title="SQL and Python"), posting("2", title="SQL"), posting("3")])),
+        ("gb_x_p4.json", page([posting("1", title="SQL and Tableau")])),
+        ("gb_x_p3.json", page([posting("2", title="Analyst")])),
+        ("gb_x_p5.json", page([posting("1", title="SQL and Python"), posting("2", title="SQL"), posting("3")])),
+        ("de_x_p1.json", page([posting("1", title="Python")])),
+    ]
+    want = [
+        {("gb", "sql"): (2, 3), ("gb", "python"): (1, 3)}, {("gb", "sql"): (2, 3), ("gb", "tableau"): (1, 3)},
+        {("gb", "sql"): (1, 3), ("gb", "tableau"): (1, 3)}, {("gb", "sql"): (1, 3), ("gb", "tableau"): (1, 3)},
+        {("de", "python"): (1, 1)},
+    ]
+    landing, root = f"{scratch_dir}/landing", f"{scratch_dir}/state"
+    for i, file in enumerate(landings):
+        files_df(spark, [file]).write.parquet(f"{landing}/slice-{i}")
+        upserts.start_demand_stream(parquet_batches_stream(spark, f"{landing}/*"), root, f"{scratch_dir}/checkpoint").awaitTermination()
+        got = {(r.country, r.skill): (r.skill_job_count, r.country_job_count) for r in spark.read.parquet(f"{root}/demand").collect()}
+        assert got == want[i]
+
+
+def test_stream_demand_equals_batch(spark, scratch_dir):
+    d = data_dir("odd")
+    files = Q.page_files(spark, d)
+    root = f"{scratch_dir}/state"
+    _run_in_slices(spark, files, scratch_dir, lambda s, c: upserts.start_demand_stream(s, root, c))
+    want = A.skill_demand(T.build_tagged_jobs(files, Q.currency_rates(spark, d)))
+    assert _rows(spark.read.parquet(f"{root}/demand")) == _rows(want)
+
+
 def test_merge_equals_rebuild_and_is_idempotent(spark, scratch_dir):
     d = data_dir("odd")
     files = Q.page_files(spark, d)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from labourlens import queries as Q
@@ -97,3 +98,21 @@ def test_single_country_queries_prune_to_one_partition(spark):
     for name in ("city_breakdown", "top_companies", "segment_remote_share", "segment_skill_demand"):
         plan = _plan(getattr(Q, name)(spark, d))
         assert "PartitionFilters: [isnotnull(country" in plan and "= it)]" in plan, name
+
+
+def test_transform_without_postings_leaves_tables_alone(spark, scratch_dir):
+    raw, out = f"{scratch_dir}/raw", f"{scratch_dir}/out"
+    os.makedirs(raw)
+
+    def land(name, content):
+        with open(f"{raw}/{name}", "w", encoding="utf-8", newline="") as file:
+            file.write(content)
+
+    land("gb_a_p1.json", page([posting("1", description="two\r\nlines")]))
+    land("notes.json", "{}")
+    assert [r.description for r in Pub.transform_folder(rates_df(spark), raw, out).jobs.collect()] == ["two\r\nlines"]
+    assert [r.file_name for r in spark.read.parquet(f"{out}/skipped").collect()] == ["notes.json"]
+    land("gb_a_p1.json", page([]))
+    with pytest.raises(ValueError, match="nothing to load"):
+        Pub.transform_folder(rates_df(spark), raw, out)
+    assert spark.read.parquet(f"{out}/jobs").count() == 1
