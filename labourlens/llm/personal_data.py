@@ -1,6 +1,8 @@
 """Personal data in texts: fixed patterns, and a trained character tagger for what they miss.
 
-The patterns' own finds label the tagger's training windows. Decoding runs over
+The tagger learns from the patterns' own finds and from made-up numbers in the forms that
+the patterns miss. It sees kinds of characters only, so it learns what a card number looks
+like, and the check sum decides. Decoding runs over
 overlapping windows; each window decides about its middle half, so the tags of a whole
 text come from windows that saw both sides of every character. Every kind looked for has
 a digit or an @, so windows without one need no decoding.
@@ -16,12 +18,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labourlens.llm.number_forms import card_candidates, with_examples
 from labourlens.llm.tagger import Tagger, char_classes
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]
 #: Characters of a window, and training windows at most.
 WINDOW, TRAINING = 64, 3_000
+#: Training steps of the tagger.
+STEPS = 800
 _HALF, _QUARTER = WINDOW // 2, WINDOW // 4
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -29,7 +34,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _TELLING = re.compile(r"[0-9@]")
-_LOOSE_PHONE = re.compile(r"[+(0-9][\x20().0-9-]*[0-9]")
+_NUMBERS = re.compile(r"[+(]{0,2}[0-9]+(?:[\x20()./-]{1,3}[0-9]+)*")
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -105,19 +110,43 @@ def tagged_spans(text: str, starts: np.ndarray, tags: np.ndarray) -> Iterator[Sp
         yield run
 
 
-def confirmed(text: str, span: Span) -> Span | None:
-    """The part of a tagged run that is data of its kind, if there is one."""
+def phones(text: str) -> Iterator[tuple[int, int]]:
+    """Phone numbers in a text that holds only such; numbers side by side are told apart by equal numbers of parts."""
+    for match in _NUMBERS.finditer(text):
+        parts = [(match.start() + m.start(), match.start() + m.end()) for m in re.finditer(r"[^\x20]+", match[0])]
+        for count in range(1, min(len(parts), 1 + len(digits(match[0])) // 9) + 1):
+            size, rest = divmod(len(parts), count)
+            found = [(parts[i][0], parts[i + size - 1][1]) for i in range(0, len(parts), size)] if not rest else []
+            if found and all(is_phone(text[a:b]) for a, b in found):
+                yield from found
+                break
+
+
+def confirmed(text: str, span: Span) -> list[Span]:
+    """The parts of a tagged run that are data of its kind."""
     start, kind, end = span
+    if kind > 1:
+        # A number is taken whole, also where the run ends within it.
+        while start and "0" <= text[start - 1] <= "9" and end - start < WINDOW:
+            start -= 1
+        while end < len(text) and "0" <= text[end] <= "9" and end - start < WINDOW:
+            end += 1
     part = text[start:end]
     if kind == 0:
-        return next(((start + a, 0, start + b) for a, b in emails(part)), None)
-    pattern, right = ((_IP, is_ip), (_CARD, is_card), (_LOOSE_PHONE, is_phone))[kind - 1]
-    match = pattern.search(part)
-    if not match or not right(match[0]) or (kind == 3 and not set("+()") & set(match[0])):
-        return None
-    # Digits that go on outside the run make it part of something else.
-    a, b = start + match.start(), start + match.end()
-    return None if text[max(0, a - 1) : a].isalnum() or text[b : b + 1].isalnum() else (a, kind, b)
+        found = list(emails(part))
+    elif kind == 1:
+        found = [m.span() for m in _IP.finditer(part) if is_ip(m[0])]
+    elif kind == 2:
+        found = [(a, b) for a, b in card_candidates(part) if is_card(part[a:b])]
+    else:
+        found = list(phones(part))
+    spans: list[Span] = []
+    for a, b in ((start + a, start + b) for a, b in found):
+        # Letters or digits that go on outside make it part of something else.
+        apart = kind == 0 or not (text[max(0, a - 1) : a].isalnum() or text[b : b + 1].isalnum())
+        if apart and all(b <= c or d <= a for c, _, d in spans):
+            spans.append((a, kind, b))
+    return spans
 
 
 def all_spans(text: str | None, tagger: Tagger) -> tuple[list[Span], list[Span]]:
@@ -132,13 +161,27 @@ def all_spans(text: str | None, tagger: Tagger) -> tuple[list[Span], list[Span]]
         taken[a:b] = True
     tags = np.concatenate([tagger.decode(window_rows(text, starts[i : i + 1024])) for i in range(0, len(starts), 1024)])
     for run in tagged_spans(text, starts, tags):
-        span = None if taken[run[0] : run[2]].any() else confirmed(text, run)
-        if span:
-            spans.append(span)
-            taken[span[0] : span[2]] = True
+        for span in [] if taken[run[0] : run[2]].all() else confirmed(text, run):
+            if not taken[span[0] : span[2]].any():
+                spans.append(span)
+                taken[span[0] : span[2]] = True
     return base, sorted(spans)
 
 
+def training_tags(text: str) -> np.ndarray:
+    """The tag of every character as far as it is known, with ``WINDOW`` characters before the text; -1 where it is not."""
+    tags = np.zeros(len(text) + 3 * WINDOW, np.int8)
+    for match in _NUMBERS.finditer(text):
+        if is_phone(match[0]) and not match[0].isdigit():
+            tags[match.start() + WINDOW : match.end() + WINDOW] = -1
+    for match in _CARD.finditer(text):
+        for a, b in card_candidates(match[0]) if len(match[0]) < WINDOW else ():
+            tags[match.start() + a + WINDOW : match.start() + b + WINDOW] = KINDS.index("card") + 1
+    for a, kind, b in pattern_spans(text):
+        tags[a + WINDOW : b + WINDOW] = kind + 1
+    return tags
+
+
 def train_tagger(docs: DataFrame) -> Tagger:
     """A tagger trained on at most ``TRAINING`` windows around digits and @, chosen by hash from all texts."""
 
@@ -148,14 +191,13 @@ def train_tagger(docs: DataFrame) -> Tagger:
             for text in batch["text"].dropna():
                 if not _TELLING.search(text):
                     continue
-                tags = np.zeros(len(text) + 3 * WINDOW, np.int8)
-                for a, kind, b in pattern_spans(text):
-                    tags[a + WINDOW : b + WINDOW] = kind + 1
+                tags = training_tags(text)
                 starts = windows(text)
                 for x, start in zip(window_rows(text, starts), starts.tolist(), strict=True):
                     at = min(max(start, -WINDOW), len(text)) + WINDOW
                     y = tags[at : at + WINDOW]
-                    rows.append((x.astype(np.int8).tobytes(), y.tobytes(), bool(y.any())))
+                    if y.min() >= 0:
+                        rows.append((x.astype(np.int8).tobytes(), y.tobytes(), bool(y.any())))
             yield pd.DataFrame(rows, columns=["x", "y", "holds"]).astype({"holds": bool})
 
     cuts = docs.select("text").mapInPandas(cut, "x binary, y binary, holds boolean")
@@ -165,7 +207,7 @@ def train_tagger(docs: DataFrame) -> Tagger:
     tagger = Tagger(len(KINDS) + 1)
     if len(chosen):
         x, y = (np.frombuffer(b"".join(chosen[name]), np.int8).reshape(-1, WINDOW).astype(int) for name in ("x", "y"))
-        tagger.fit(x, y)
+        tagger.fit(*with_examples(x, y), steps=STEPS)
     else:
         tagger.weights["bias"][0] = 20.0
     return tagger.compact()

@@ -9,7 +9,7 @@ from labourlens.llm.language_model import score_against_target
 from labourlens.llm.licences import find_licences, known_licences
 from labourlens.llm.mixing import mix_sources, mixed
 from labourlens.llm.near_duplicates import near_duplicates, spanning_links, without_near_duplicates
-from labourlens.llm.personal_data import find_personal_data, mask_personal_data, pattern_spans
+from labourlens.llm.personal_data import find_personal_data, mask_personal_data, pattern_spans, train_tagger
 from labourlens.llm.toxicity import character_model, restore, score_toxicity, without_toxic
 
 SCHEMA = "doc_id long, text string, source string, component_id long, taken string"
@@ -128,6 +128,25 @@ def test_personal_data(spark, docs):
     assert "<email>" in masked[30] and "<ip>" in masked[30] and "@" not in masked[30] and masked[5] is None
 
 
+def test_tagger_adds_what_patterns_miss(spark):
+    # Made-up numbers, none of them in the texts that the tagger learns from.
+    learned = [(i, f"{prose(i, 30)} user{i}@mail.example.com {prose(i, 5)} {4000 + i} end") for i in range(60)]
+    wanted = [
+        ["4111111111111111", "5500005555555559"], ["4111 1111 1111 1111", "5500 0055 5555 5559"], ["(212) 555-0187"], ["212-555-0187"], ["212.555.0187"],
+        ["0212 555 0187"], ["0212/5550187"], ["(212) 555-0187", "(212) 555-0199"], ["+1 (212) 555-0187", "10.20.30.40"],
+    ]
+    plain = ["2024-03-17", "17.03.2024", "2024-03-17 12:30:45", "1,234,567", "4111111111111112", "1990-1995", "12345678"]
+    texts = [(seed, numbers) for seed in range(10) for numbers in wanted]
+    rows = [(1000 + i, f"{prose(seed, 12)} {' '.join(numbers)} {prose(seed + 50, 12)}") for i, (seed, numbers) in enumerate(texts)]
+    rows += [(5000 + i, f"{prose(i, 12)} {number} {prose(i + 50, 12)}") for i, number in enumerate(plain * 10)]
+    schema = "doc_id long, text string"
+    tagger = train_tagger(spark.createDataFrame(learned, schema))
+    found = {r.doc_id: [x.split(":")[1:] for x in r.spans.split(",") if x] for r in find_personal_data(spark.createDataFrame(rows, schema), tagger).collect()}
+    right = [[text[int(a) : int(b)] for a, b in found[i]] == numbers for (i, text), (_, numbers) in zip(rows, texts, strict=False)]
+    assert sum(right) >= 0.9 * len(right)
+    assert sum(bool(found[i]) for i, _ in rows[len(texts) :]) <= 0.05 * 10 * len(plain)
+
+
 def test_language_model(spark, docs):
     target = spark.createDataFrame([(prose(1, 80),)] * 3, "text string")
     rows = {r.doc_id: r for r in score_against_target(docs, target).collect()}
