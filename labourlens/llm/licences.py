@@ -9,17 +9,32 @@ from pyspark.sql import functions as F
 
 from labourlens.llm.licence_texts import EQUIVALENT, KNOWN
 
-#: A line that only states who holds the copyright.
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\n©(]*(?:copyright\b|©|\(c\)).*$"
+#: How the text after a copyright clause may begin.
+_OPENING = (
+    r"\b(?:permission is hereby|permission to use|redistribution and use|everyone is permitted|licen[sc]ed under|released under"
+    r"|this (?:work|program|software|source code form) is|all rights reserved)"
+)
+#: A copyright mark; the words after it would make it part of a licence's own sentences.
+_MARK = (
+    r"(?:copyright[ \t]*(?:©|\(c\))|©|copyright:?[ \t]+(?!(?:notice|holder|owner|law|licen|statement|disclaimer|interest|infringe|and|or|on|in|is|to)\b|licen)"
+    r"|\(c\)[ \t]*(?!you must|the licen|under patent|representations))"
+)
+#: Clauses that state who holds the copyright: at the start of a line up to the sentence's or line's end
+#: or an opening, and elsewhere only between a year and an opening.
+COPYRIGHT_CLAUSES = (
+    rf"(?m)^[^\p{{L}}\n©(]*{_MARK}[^\n]*?(?:(?<!\b(?:inc|ltd|co|corp|jr|sr|dr|st|\p{{L}}))\.(?=[ \t]+[^\s])|(?={_OPENING})|$)",
+    rf"(?:copyright[ \t]*)?(?:©|\(c\)|copyright)[ \t]*(?:19|20)[0-9]{{2}}[^\n]{{0,200}}?(?={_OPENING})",
+    r"\ball rights reserved\b",
+)
 
 
 def canonical_lines(text: Column) -> Column:
     """The text's lines in canonical form, as an array.
 
     Lower case, equivalent spellings made one, punctuation and runs of white space
-    read as one space; copyright lines and blank lines become empty.
+    read as one space; copyright clauses are left out, and blank lines become empty.
     """
-    plain = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
+    plain = reduce(lambda found, clause: F.regexp_replace(found, clause, ""), COPYRIGHT_CLAUSES, F.lower(text))
     plain = reduce(lambda found, same: F.regexp_replace(found, *same), EQUIVALENT, plain)
     plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
     return F.transform(F.split(plain, "\n"), lambda line: F.trim(line))

@@ -6,6 +6,7 @@ import pytest
 
 from labourlens.llm.decontamination import find_passages, without_passages
 from labourlens.llm.language_model import score_against_target
+from labourlens.llm.licence_texts import MIT
 from labourlens.llm.licences import find_licences, known_licences
 from labourlens.llm.mixing import mix_sources, mixed
 from labourlens.llm.near_duplicates import near_duplicates, spanning_links, without_near_duplicates
@@ -92,6 +93,19 @@ def test_licences(spark):
     assert {(r.doc_id, r.licence, r.entire) for r in found} == {(1, "MIT", True), (2, "MIT", False)}
 
 
+def test_licence_after_a_copyright_clause(spark):
+    mit = " ".join(MIT.split())
+    rows = [
+        (1, "text\n(c) 2020 Example. Licensed under CC BY 4.0.\nmore", "CC-BY-4.0", False), (2, "Copyright (c) 2020 Somebody " + mit, "MIT", True),
+        (3, "MIT License Copyright (c) 2020 J. Doe, Example Inc. " + mit, "MIT", True), (4, "© 2020 Example Inc. All rights reserved.\n" + MIT, "MIT", True),
+        (5, "Copyright 2019-2020 J. R. Doe\n" + MIT, "MIT", True), (6, "Copyright (c) 2020 Somebody. All rights reserved.", None, None),
+    ]
+    table = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    found = {(r.doc_id, r.licence, r.entire) for r in find_licences(table, known_licences(spark)).collect()}
+    assert {(i, name) for i, name, _ in found} == {(i, name) for i, _, name, _ in rows if name}
+    assert {i for i, _, entire in found if entire} == {i for i, _, _, entire in rows if entire}
+
+
 def test_toxicity_learns_words_and_undoes_disguise(spark):
     # Made-up texts: one word marks the labelled ones.
     rows = [(i, prose(i, 40) + (" grumbix" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(150)]
