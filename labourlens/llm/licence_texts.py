@@ -1,4 +1,12 @@
-"""Licence texts and notices as published, by licence identifier."""
+"""Licence texts and notices as published, by licence identifier.
+
+Long texts lie in the folder ``full_licences``, one file per identifier.
+"""
+
+from importlib.resources import files
+
+#: What follows is advice on using the licence, which copies often leave out.
+END = "END OF TERMS AND CONDITIONS"
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal
@@ -53,7 +61,23 @@ KNOWN = [
     ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
 ]
 
-#: Spellings that count as the same word: pattern on lower-case text, and the spelling used.
+#: Titles that copies of these texts begin with.
+TITLES = {"BSD-2-Clause": "BSD 2-Clause License", "BSD-3-Clause": "BSD 3-Clause License"}
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """Entire texts of the long licences: as published, up to the end of their terms, and with a title."""
+    found = []
+    for file in sorted(files("labourlens.llm").joinpath("full_licences").iterdir(), key=lambda x: x.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        terms = text.partition(END)[0]
+        found += [(name, text), (name, terms), (name, terms + END)] if END in text else [(name, text)]
+        if name in TITLES:
+            found.append((name, f"{TITLES[name]}\n\n{text}"))
+    return found
+
+
+#: Spellings that count as the same: pattern on lower-case text, and the spelling used.
 EQUIVALENT = [
     (r"\blicenc(?=e|ing)", "licens"),
     (r"\bversion (?=\d)", "v"),
@@ -61,4 +85,9 @@ EQUIVALENT = [
     (r"\bsub-licen", "sublicen"),
     (r"\bnon-(?=commercial|infringement)", "non"),
     ("&", " and "),
+    # Holders named within the BSD texts, and the numbers or bullets of their conditions.
+    (r"neither the names? of[^.]{1,120}?nor\s+the\s+names", "neither the name of nor the names"),
+    (r"provided by[^.]{1,120}?(?=\W+as\s+is\b)", "provided by"),
+    (r"in\s+no\s+event\s+shall[^.]{1,120}?\sbe\s+liable", "in no event shall be liable"),
+    (r"\b[1-4][.)]\s+(?=redistributions|neither)", ""),
 ]

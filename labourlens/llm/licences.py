@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourlens.llm.licence_texts import EQUIVALENT, KNOWN
+from labourlens.llm.licence_texts import EQUIVALENT, KNOWN, full_texts
 
 #: How the text after a copyright clause may begin.
 _OPENING = (
@@ -46,8 +46,9 @@ def whole_text(lines: Column) -> Column:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """The known licences as (``licence``, ``text``)."""
-    return spark.createDataFrame(KNOWN, "licence string, text string")
+    """The known licences as (``licence``, ``text``), each text also with all its lines run together."""
+    texts = [*KNOWN, *full_texts()]
+    return spark.createDataFrame(texts + [(name, " ".join(text.split())) for name, text in texts], "licence string, text string")
 
 
 def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """Operators on document texts, on small tables with odd rows."""
 
 import random
+import textwrap
 
 import pytest
 
 from labourlens.llm.decontamination import find_passages, without_passages
 from labourlens.llm.language_model import score_against_target
-from labourlens.llm.licence_texts import MIT
+from labourlens.llm.licence_texts import MIT, full_texts
 from labourlens.llm.licences import find_licences, known_licences
 from labourlens.llm.mixing import mix_sources, mixed
 from labourlens.llm.near_duplicates import near_duplicates, spanning_links, without_near_duplicates
@@ -93,6 +94,19 @@ def test_licences(spark):
     assert {(r.doc_id, r.licence, r.entire) for r in found} == {(1, "MIT", True), (2, "MIT", False)}
 
 
+def test_entire_licence_texts(spark):
+    texts = dict(full_texts())
+    wrapped = {name: "\n".join(textwrap.wrap(text, 60, break_long_words=False, break_on_hyphens=False)) for name, text in texts.items()}
+    bsd = texts["BSD-3-Clause"].replace("The Regents of the University of California", "2020, Somebody").replace("the University", "the copyright holder")
+    bsd = bsd.replace("THE REGENTS AND", "THE COPYRIGHT HOLDERS AND").replace("THE REGENTS OR", "THE COPYRIGHT HOLDER OR").replace("``AS IS''", '"AS IS"')
+    rows = [(name, text) for name, text in texts.items()] + [(name, " ".join(text.split())) for name, text in texts.items()]
+    rows += [("BSD-3-Clause", bsd), ("Apache-2.0", wrapped["Apache-2.0"]), ("Apache-2.0", texts["Apache-2.0"].partition("APPENDIX")[0])]
+    table = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = {(r.doc_id, r.licence) for r in find_licences(table, known_licences(spark)).where("entire").collect()}
+    assert found == {(i, name) for i, (name, _) in enumerate(rows)}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "CC0-1.0"} <= set(texts)
+
+
 def test_licence_after_a_copyright_clause(spark):
     mit = " ".join(MIT.split())
     rows = [
