@@ -2,7 +2,8 @@
 
 Both are bigram models over one vocabulary, counted and smoothed alike, so that the
 difference of their losses per word shows what is typical of the target texts rather
-than what is easy to predict.
+than what is easy to predict. All words and word pairs are counted in tables, which grow
+with the texts, and joined to the documents' own pairs.
 """
 
 from __future__ import annotations
@@ -11,113 +12,95 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labourlens.llm.words import WordHashes, word_hash, words_of
+from labourlens.llm.words import WordHashes, hash_words, mixed, word_hash, words_of
 
-#: Least share of the corpus's words for a word of the vocabulary, and of a model's words
-#: for a word pair. Shares sum to 1, so they bound the vocabulary and the models.
-WORD_SHARE, PAIR_SHARE = 1e-5, 1e-6
+#: Occurrences from which a word pair counts in a model. Rarer ones tell of a single text.
+LEAST = 2
 #: Weight of the single-word model against seen pairs, in occurrences.
 SMOOTHING = 20.0
+#: Stands before the first word of a text.
+EDGE = np.uint64(word_hash(b""))
+#: Texts handled at a time.
+_TEXTS = 1_000
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+MODELS = ("target", "background")
 
 
-class WordIds(dict):
-    """Word (bytes) to its number in the vocabulary; the vocabulary's size for all others."""
+def _pairs(texts: pd.Series, known: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For all words of the texts together: the word before, the word, and the pair's key; and each text's word count."""
+    parts = [hash_words(words, known) for words in map(words_of, texts)]
+    sizes = np.array([len(x) for x in parts], np.int64)
+    word = np.concatenate([np.zeros(0, np.uint64), *parts])
+    before = np.concatenate([[EDGE], word[:-1]]).astype(np.uint64)[: len(word)]
+    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = EDGE
+    return before, word, mixed(before * _SPREAD + word), sizes
+
 
-    def __init__(self, vocabulary: np.ndarray):
-        self.numbers = {int(value): i for i, value in enumerate(vocabulary)}
+def pair_counts(docs: DataFrame) -> DataFrame:
+    """Occurrences ``n`` of word pairs (``before``, ``word``), summed within batches only."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = WordHashes()
+        for batch in batches:
+            before, word, pair, _ = _pairs(batch["text"], known)
+            _, at, n = np.unique(pair, return_index=True, return_counts=True)
+            yield pd.DataFrame({"before": before[at].view(np.int64), "word": word[at].view(np.int64), "n": n})
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= WordHashes.LIMIT:
-            self.clear()
-        value = self[word] = self.numbers.get(word_hash(word), len(self.numbers))
-        return value
+    return docs.select("text").mapInPandas(count, "before long, word long, n long")
 
 
-def _numbered(texts: pd.Series, ids: WordIds) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For all words of the texts together: the word's key, its pair's key, and each text's word count.
+def pair_losses(docs: DataFrame, target: DataFrame) -> DataFrame:
+    """Every word pair's negative log-probability under both models: ``pair``, ``target_loss``, ``background_loss``."""
+    both = pair_counts(target).select("*", F.col("n").alias("target"), F.lit(0).cast("long").alias("background"))
+    both = both.union(pair_counts(docs).select("*", F.lit(0).cast("long"), "n"))
+    # No key is null; said here, all uses below have the same plan, and the pairs are counted once.
+    pairs = both.where("before IS NOT NULL AND word IS NOT NULL").groupBy("before", "word").agg(*(F.sum(m).alias(m) for m in MODELS))
 
-    Keys below the vocabulary's size + 1 are words; a pair is keyed by both, the first of a text by itself and an edge.
-    """
-    parts = [np.fromiter(map(ids.__getitem__, words), np.int64, len(words)) for words in map(words_of, texts)]
-    sizes = np.array([len(x) for x in parts], np.int64)
-    if not sizes.sum():
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), sizes
-    word = np.concatenate(parts)
-    edge = len(ids.numbers) + 1
-    before = np.concatenate([[edge], word[:-1]])
-    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = edge
-    return word, (before + 1) * (edge + 1) + word, sizes
+    def kept(model: str) -> Column:
+        return F.when(F.col(model) >= LEAST, F.col(model)).otherwise(0)
 
+    words = pairs.groupBy(F.col("word").alias("of")).agg(*(F.sum(m).alias(f"{m}_word") for m in MODELS))
+    follow = pairs.groupBy(F.col("before").alias("after")).agg(*(F.sum(kept(m)).alias(f"{m}_follow") for m in MODELS))
+    totals = words.agg(F.count("*").alias("size"), *(F.sum(f"{m}_word").alias(f"{m}_all") for m in MODELS))
+    joined = pairs.join(words, F.col("word") == F.col("of")).join(follow, F.col("before") == F.col("after")).crossJoin(F.broadcast(totals))
 
-def vocabulary_of(docs: DataFrame) -> np.ndarray:
-    """Hashes of the words that make up at least ``WORD_SHARE`` of all words, sorted."""
+    def loss(m: str) -> Column:
+        alone = (F.col(f"{m}_word") + 1) / (F.col(f"{m}_all") + F.col("size"))
+        return -F.log((kept(m) + SMOOTHING * alone) / (F.col(f"{m}_follow") + SMOOTHING))
+
+    return joined.select(F.xxhash64("before", "word").alias("pair"), *(loss(m).alias(f"{m}_loss") for m in MODELS))
+
+
+def document_pairs(docs: DataFrame) -> DataFrame:
+    """How often each document has each word pair: ``row``, ``doc_id``, ``pair``, ``n``.
+
+    Each document also has one row with its id and no occurrences, so that none is lost
+    for want of words; its key is the document's own, so that these rows spread.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
         for batch in batches:
-            hashes = np.concatenate([np.zeros(0, np.uint64), *(np.fromiter(map(known.__getitem__, w), np.uint64, len(w)) for w in map(words_of, batch["text"]))])
-            word, n = np.unique(hashes, return_counts=True)
-            yield pd.DataFrame({"word": word.view(np.int64), "n": n})
-
-    counts = docs.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    counts = counts.persist()
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    frequent = counts.where(F.col("n") >= WORD_SHARE * total).select("word").toPandas()["word"].to_numpy(np.int64)
-    counts.unpersist()
-    return np.sort(frequent.view(np.uint64))
-
-
-class Model:
-    """Counts of words and word pairs of one set of texts."""
-
-    def __init__(self, docs: DataFrame, vocabulary: np.ndarray):
-        self.size = len(vocabulary) + 1
-
-        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            ids = WordIds(vocabulary)
-            for batch in batches:
-                word, pair, _ = _numbered(batch["text"], ids)
-                key, n = np.unique(np.concatenate([word, pair]), return_counts=True)
-                yield pd.DataFrame({"key": key, "n": n})
-
-        counts = docs.select("text").mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).persist()
-        words = counts.where(F.col("key") < self.size).toPandas()
-        self.words = np.zeros(self.size)
-        self.words[words["key"].to_numpy(int)] = words["n"]
-        pairs = counts.where((F.col("key") >= self.size + 1) & (F.col("n") >= PAIR_SHARE * float(self.words.sum()))).toPandas()
-        counts.unpersist()
-        pairs = pairs.sort_values("key")
-        self.pairs, self.times = pairs["key"].to_numpy(np.int64), pairs["n"].to_numpy(float)
-
-
-class Comparison:
-    """Losses under two models, with one lookup for each word."""
-
-    def __init__(self, target: Model, background: Model):
-        self.pairs = np.union1d(target.pairs, background.pairs)
-        self.alone, self.follow, self.times = [], [], []
-        for model in (target, background):
-            times = np.zeros(len(self.pairs) + 1)
-            times[np.searchsorted(self.pairs, model.pairs)] = model.times
-            first = self.pairs // (model.size + 1) - 1
-            self.times.append(times.astype(np.float32))
-            self.follow.append(np.bincount(first, times[:-1], model.size + 1).astype(np.float32))
-            self.alone.append(((model.words + 1) / (model.words.sum() + model.size)).astype(np.float32))
-        self.size = target.size
-
-    def losses(self, word: np.ndarray, pair: np.ndarray) -> list[np.ndarray]:
-        """Each word's negative log-probability after the word before it: target, background."""
-        at = np.searchsorted(self.pairs, pair)
-        if len(self.pairs):
-            at[self.pairs[np.minimum(at, len(self.pairs) - 1)] != pair] = len(self.pairs)
-        before = pair // (self.size + 1) - 1
-        return [
-            -np.log((times[at] + SMOOTHING * alone[word]) / (follow[before] + SMOOTHING))
-            for times, alone, follow in zip(self.times, self.alone, self.follow, strict=True)
-        ]
+            for start in range(0, len(batch), _TEXTS):
+                part = batch.iloc[start : start + _TEXTS]
+                before, word, pair, sizes = _pairs(part["text"], known)
+                text = np.repeat(np.arange(len(part)), sizes)
+                order = np.lexsort((pair, text))
+                before, word, pair, text = before[order], word[order], pair[order], text[order]
+                first = np.flatnonzero(np.concatenate([[True], (pair[1:] != pair[:-1]) | (text[1:] != text[:-1])])[: len(pair)])
+                rows = part["row"].to_numpy(np.int64)
+                ids = part["doc_id"].astype("Int64")
+                yield pd.DataFrame({"row": rows, "doc_id": ids.array, "before": rows, "word": rows, "n": 0})
+                yield pd.DataFrame({
+                    "row": rows[text[first]], "doc_id": pd.array([pd.NA], "Int64").take(np.zeros(len(first), int)),
+                    "before": before[first].view(np.int64), "word": word[first].view(np.int64), "n": np.diff(np.append(first, len(pair))),
+                })
+
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    return rows.mapInPandas(count, "row long, doc_id long, before long, word long, n long").select("row", "doc_id", F.xxhash64("before", "word").alias("pair"), "n")
 
 
 def score_against_target(docs: DataFrame, target: DataFrame) -> DataFrame:
@@ -130,20 +113,7 @@ def score_against_target(docs: DataFrame, target: DataFrame) -> DataFrame:
     null. Without target texts, the target model takes all words as equally likely.
     One row is returned per input row.
     """
-    vocabulary = vocabulary_of(docs)
-    models = Comparison(Model(target, vocabulary), Model(docs, vocabulary))
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids = WordIds(vocabulary)
-        for batch in batches:
-            word, pair, sizes = _numbered(batch["text"], ids)
-            ends = np.cumsum(sizes)
-            sums = [np.concatenate([[0.0], np.cumsum(loss, dtype=float)]) for loss in models.losses(word, pair)]
-            with np.errstate(invalid="ignore"):
-                target_loss, background_loss = ((s[ends] - s[ends - sizes]) / sizes for s in sums)
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "n_words": sizes, "target_loss": target_loss,
-                "background_loss": background_loss, "difference": target_loss - background_loss,
-            })
-
-    return docs.select("doc_id", "text").mapInPandas(score, "doc_id long, n_words long, target_loss double, background_loss double, difference double")
+    found = document_pairs(docs).join(pair_losses(docs, target), "pair", "left")
+    sums = found.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.sum("n").alias("n_words"), *(F.sum(F.col("n") * F.col(f"{m}_loss")).alias(m) for m in MODELS))
+    means = sums.select("doc_id", "n_words", *(F.when(F.col("n_words") > 0, F.col(m) / F.col("n_words")).alias(f"{m}_loss") for m in MODELS))
+    return means.withColumn("difference", F.col("target_loss") - F.col("background_loss"))

@@ -1,5 +1,6 @@
 """Operators on document texts, on small tables with odd rows."""
 
+import math
 import random
 import textwrap
 
@@ -182,3 +183,19 @@ def test_language_model(spark, docs):
     assert rows[5].n_words == 0 and rows[8].n_words == 60_000
     assert score_against_target(docs, target.limit(0)).count() == 12
     assert score_against_target(docs.limit(0), target).count() == 0
+
+
+def test_language_model_keeps_rare_pairs(spark):
+    # One text is repeated until the pairs of the others are below a millionth of all words.
+    schema = "doc_id long, text string"
+    rare = [(i, "wanted phrase here") for i in range(2)]
+    table = spark.createDataFrame([*rare, (2, None)], schema).union(spark.range(10, 50).selectExpr("id", "repeat('much the same ', 30000)"))
+    losses = {r.doc_id: r for r in score_against_target(table, spark.createDataFrame(rare, schema)).collect()}
+    # After "wanted" comes "phrase" in both models: two occurrences of two, smoothed by 20 of the single words.
+    size, total = 6, 40 * 90_000 + 6
+    edge = {"target": (2, 2, 6), "background": (2, 42, total)}
+    for model, (n, texts, words) in edge.items():
+        alone = (n + 1) / (words + size)
+        wanted = -math.log((n + 20 * alone) / (texts + 20)) - 2 * math.log((n + 20 * alone) / (n + 20))
+        assert losses[0][f"{model}_loss"] == pytest.approx(wanted / 3)
+    assert len(losses) == 43 and losses[2].n_words == 0 and losses[2].difference is None
