@@ -2,7 +2,8 @@
 
 A written token is read as a noisy copy of a word: digits and signs may stand for
 letters ("1d10t"), letters may be repeated ("idioooot") or spelled out with spaces or
-signs between them ("i d i o t"). The possible readings form a lattice of characters;
+signs between them ("i d i o t"). The possible readings form a lattice of characters, in
+which the breaks between neighbouring short tokens may be kept or dropped;
 Viterbi decoding picks the reading that a character model of the whole corpus finds
 likeliest. Words and word beginnings of the restored text then feed a linear classifier.
 """
@@ -24,12 +25,16 @@ LETTERS = "abcdefghijklmnopqrstuvwxyz"
 STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 #: Log-probability of leaving out a sign between or after letters, and of a repeated letter.
 DROP, REPEAT = -3.0, -1.0
+#: The same for dropping a break next to a longer token, and between single characters, where breaks tell little.
+JOIN, JOIN_SINGLE = -3.0, -1.0
+#: Longest token whose breaks to neighbours of that length may be dropped.
+SHORT = 2
 #: Labelled rows that the classifier is fitted on, at most.
 SAMPLE = 8_000
 #: Least association with the toxic label (likelihood ratio) for a feature, and the longest word beginning used.
 ASSOCIATION, PREFIX = 25.0, 8
 _OTHER, _EDGE, _SIZE = 26, 27, 28
-_THRICE = re.compile(r"(.)\1\1", re.DOTALL)
+_TWICE = re.compile(r"(.)\1", re.DOTALL)
 
 
 class CharacterModel:
@@ -50,9 +55,12 @@ def symbol(char: str) -> int:
 
 
 def restore(token: str, model: CharacterModel) -> str:
-    """The likeliest plain spelling of a lower-cased token; "" if it has no letter."""
+    """The likeliest plain spelling of a lower-cased token; "" if it has no letter.
+
+    Several tokens with a space between them are read together, and may come back as fewer words.
+    """
     bare = token.strip("\"'`.,;:?()[]{}<>*#%&~^=/\\-_")
-    if bare.isalpha() and not _THRICE.search(bare):
+    if bare.isalpha() and not _TWICE.search(bare):
         return bare
     if not any(c.isalpha() for c in bare):
         return ""
@@ -64,9 +72,24 @@ def restore(token: str, model: CharacterModel) -> str:
             runs.append((char, 1))
     # For each pair of last symbols: the best score, and the reading as a chain of (rest, letters).
     best: dict[tuple[int, int], tuple[float, tuple | None]] = {(_EDGE, _EDGE): (0.0, None)}
+    after: dict[tuple[int, int], tuple[float, tuple | None]]
+    place = 0
     for char, times in runs:
+        place += times
+        if char == " ":
+            single = bare[max(0, place - 3) : place - 2].strip() == "" and bare[place + 1 : place + 2].strip() == ""
+            after = {}
+            for (one, two), (score, chain) in best.items():
+                for state, value, found in (
+                    ((two, _EDGE), score + model.after(one, two, _EDGE), (chain, " ")),
+                    ((one, two), score + (JOIN_SINGLE if single else JOIN), chain),
+                ):
+                    if value > after.get(state, (-1e300,))[0]:
+                        after[state] = (value, found)
+            best = after
+            continue
         reads = [char] if char.isalpha() else list(STANDS_FOR.get(char, ""))
-        after: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+        after = {}
         for (one, two), (score, chain) in best.items():
             options = [] if char.isalpha() else [(one, two, score + DROP, chain)]
             for letter in reads:
@@ -88,20 +111,21 @@ def restore(token: str, model: CharacterModel) -> str:
 
 
 def restored_words(text: str | None, model: CharacterModel) -> list[str]:
-    """The words of a text in plain spelling; letters written apart are joined first."""
-    return [word for token in joined_tokens((text or "").lower().split()) if (word := restore(token, model))]
+    """The words of a text in plain spelling."""
+    return [word for token in grouped_tokens((text or "").lower().split()) for word in restore(token, model).split()]
 
 
-def joined_tokens(tokens: list[str]) -> list[str]:
-    """Tokens, with runs of four or more single characters put together."""
+def grouped_tokens(tokens: list[str]) -> list[str]:
+    """Tokens, with neighbouring short ones put together, a space between them."""
     out: list[str] = []
     run: list[str] = []
     for token in [*tokens, ""]:
-        if len(token) == 1:
+        if 0 < len(token) <= SHORT:
             run.append(token)
             continue
-        out += ["".join(run)] if len(run) > 3 else run
-        run = []
+        if run:
+            out.append(" ".join(run))
+            run = []
         if token:
             out.append(token)
     return out
@@ -140,7 +164,7 @@ class Classifier:
 
 
 class _TokenFeatures(dict):
-    """Token to the number of its feature list; 0 for none, -1 for a single character."""
+    """Token, or short tokens with spaces between them, to the number of its feature list; 0 for none."""
 
     LIMIT = 250_000
 
@@ -154,29 +178,30 @@ class _TokenFeatures(dict):
     def __missing__(self, token: str) -> int:
         if len(self) >= self.LIMIT:
             self.clear()
-        value = -1 if len(token) == 1 else self.found(token)
-        self[token] = value
+        value = self[token] = self.found(token)
         return value
 
     def found(self, token: str) -> int:
-        word = restore(token, self.model)
-        if word[:3] not in self.begins:
+        if " " in token and not self.may_tell(token):
             return 0
-        got = tuple(self.wanted[x] for x in features(word) if x in self.wanted)
+        words = [word for word in restore(token, self.model).split() if word[:3] in self.begins]
+        got = tuple(self.wanted[x] for word in words for x in features(word) if x in self.wanted)
         if got not in self.known:
             self.known[got] = len(self.lists)
             self.lists.append(got)
         return self.known[got]
 
+    def may_tell(self, group: str) -> bool:
+        """Whether any reading of short tokens can have a feature; signs and doubled letters have several readings."""
+        letters = group.replace(" ", "")
+        if not letters.isalpha() or _TWICE.search(letters):
+            return True
+        return any(letters[i : i + n] in self.begins for n in (1, 2, 3) for i in range(len(letters) - n + 1))
+
     def rates(self, text: str | None) -> dict[int, float]:
         """The text's features with log(1 + occurrences in 100 words)."""
-        tokens = (text or "").lower().split()
+        tokens = grouped_tokens((text or "").lower().split())
         at = np.fromiter(map(self.__getitem__, tokens), np.int32, len(tokens))
-        if len(at) > 3:
-            single = at == -1
-            if (single[:-3] & single[1:-2] & single[2:-1] & single[3:]).any():
-                tokens = joined_tokens(tokens)
-                at = np.fromiter(map(self.__getitem__, tokens), np.int32, len(tokens))
         times: Counter[int] = Counter()
         for number in at[at > 0].tolist():
             times.update(self.lists[number])

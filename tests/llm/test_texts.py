@@ -13,7 +13,7 @@ from labourlens.llm.licences import find_licences, known_licences
 from labourlens.llm.mixing import mix_sources, mixed
 from labourlens.llm.near_duplicates import near_duplicates, spanning_links, without_near_duplicates
 from labourlens.llm.personal_data import find_personal_data, mask_personal_data, pattern_spans, train_tagger
-from labourlens.llm.toxicity import character_model, restore, score_toxicity, without_toxic
+from labourlens.llm.toxicity import character_model, restore, restored_words, score_toxicity, without_toxic
 
 SCHEMA = "doc_id long, text string, source string, component_id long, taken string"
 WORDS = [a + b for a in ("ba", "de", "fi", "go", "lu", "mi", "no", "pe", "ra", "su") for b in ("k", "l", "m", "nt", "r", "s", "t", "x", "st", "ck")]
@@ -135,6 +135,17 @@ def test_toxicity_learns_words_and_undoes_disguise(spark):
     assert [restore(x, model) for x in ("plain,", "123", "grummmbix", "***")] == ["plain", "", "grumbix", ""]
 
 
+def test_spaced_and_doubled_spellings(spark):
+    # Made-up texts for the test: plain sentences with the words that are disguised below.
+    table = spark.createDataFrame([(i, "you are not a moron and no idiot, this is trash on the way to an ass or so") for i in range(30)], "doc_id long, text string")
+    model = character_model(table)
+    spellings = {
+        "a m o r o n": ["a", "moron"], "y o u i d i o t": ["you", "idiot"], "id io t": ["idiot"], "a s s": ["ass"],
+        "mmoronn": ["moron"], "ttrash": ["trash"], "this is a way": ["this", "is", "a", "way"], "i d 1 o t": ["idiot"],
+    }
+    assert {text: restored_words(text, model) for text in spellings} == spellings
+
+
 def test_pattern_spans():
     text = "a.b@c.org 1.2.3.4 999.1.1.1 4111 1111 1111 1111 4111111111111112 +1 (017) 555-7713 x@y @z.de"
     assert [(kind, text[a:b]) for a, kind, b in pattern_spans(text)] == [(0, "a.b@c.org"), (1, "1.2.3.4"), (3, "+1 (017) 555-7713")]
