@@ -98,7 +98,7 @@ def main(argv: list[str] | None = None) -> int:
         print(result.sanity)
         return 1 if result.below_coverage else 0
     if args.command == "publish":
-        Pub.publish_exports(Q.build_tagged_jobs(spark, args.data_dir), args.target)
+        Pub.publish_exports(Q.tagged_jobs(spark, args.data_dir), args.target)
         return 0
     getattr(Q, args.name)(spark, args.data_dir).show(args.rows, truncate=False)
     return 0

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labourlens.config import MIN_SALARY_COVERAGE_PCT
 from labourlens.plans import premium, quality, reports
-from labourlens.plans.transform import attach_skills, build_tagged_jobs, jobs_table, skills_table
+from labourlens.plans.transform import attach_skills, jobs_table, skills_table, tag_postings
 from labourlens.sources import exports as X
 from labourlens.plans.postings import null_id_postings
-from labourlens.sources.landing import page_metadata, postings, raw_postings, scan_landing_dir, split_corrupt_pages
+from labourlens.sources.landing import page_metadata, read_pages, rejected_pages, scan_landing_dir
 
 log = logging.getLogger(__name__)
 
@@ -31,9 +31,12 @@ class TransformResult:
 
 
 def run_transform(files: DataFrame, rates: DataFrame, target: str,
-                  min_coverage_pct: float = MIN_SALARY_COVERAGE_PCT, tagged: DataFrame | None = None) -> TransformResult:
+                  min_coverage_pct: float = MIN_SALARY_COVERAGE_PCT, pages: DataFrame | None = None,
+                  tagged: DataFrame | None = None) -> TransformResult:
     """Pages to tables, with every step of a production run.
 
+    The pages are parsed once, into ``target/pages``; all steps read that table.
+
     1. Rejected files (well-named, not valid JSON) are written to ``target/rejected``
        so they can be fetched again; names that are not page files go to ``target/skipped``.
        Without any posting the run stops with an error and leaves the tables alone.
@@ -44,19 +47,23 @@ def run_transform(files: DataFrame, rates: DataFrame, target: str,
     4. The sanity report and the coverage gate run on the written tables; a coverage
        below the threshold logs a warning, and the tables stay written.
 
-    ``tagged`` may be given if the tagged jobs of these files are already stored;
-    otherwise they are written once to ``target/tagged``, and the tables derive from that.
+    ``pages`` (from ``read_pages``) and ``tagged`` (the tagged jobs) may be given if they
+    are already stored for these files; otherwise they are written once to
+    ``target/pages`` and ``target/tagged``.
     """
     spark = files.sparkSession
     base = target.rstrip("/")
     page_metadata(files).where("NOT name_ok").select("file_name").write.mode("overwrite").parquet(f"{base}/skipped")
-    rejected = split_corrupt_pages(files)
-    rejected.write.mode("overwrite").parquet(f"{base}/rejected")
-    if raw_postings(files).isEmpty():
+    if pages is None:
+        read_pages(files).write.mode("overwrite").parquet(f"{base}/pages")
+        pages = spark.read.parquet(f"{base}/pages")
+    rejected_pages(pages).write.mode("overwrite").parquet(f"{base}/rejected")
+    postings = pages.where("pos IS NOT NULL")
+    if postings.isEmpty():
         raise ValueError("There is nothing to load: no page file holds a posting. The tables stay as they were.")
-    write_quarantine(null_id_postings(postings(files)), f"{base}/quarantine")
+    write_quarantine(null_id_postings(postings).dropDuplicates(["file_name", "pos"]), f"{base}/quarantine")
     if tagged is None:
-        build_tagged_jobs(files, rates).write.mode("overwrite").parquet(f"{base}/tagged")
+        tag_postings(postings, rates).write.mode("overwrite").parquet(f"{base}/tagged")
         tagged = spark.read.parquet(f"{base}/tagged")
     X.replace_tables(jobs_table(tagged), skills_table(tagged), base)
     jobs, job_skills = X.read_tables(spark, base)

@@ -106,9 +106,9 @@ explode_results AS (
         CASE WHEN json_type(e, '$.company') = 'OBJECT' AND json_type(e, '$.company.display_name') = 'VARCHAR'
              THEN json_extract_string(e, '$.company.display_name') END AS company_name,
         CASE WHEN json_type(e, '$.salary_min') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-             THEN CAST(json_extract(e, '$.salary_min') AS DOUBLE) END AS salary_min,
+             THEN nullif(CAST(json_extract(e, '$.salary_min') AS DOUBLE), 'nan'::DOUBLE) END AS salary_min,
         CASE WHEN json_type(e, '$.salary_max') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-             THEN CAST(json_extract(e, '$.salary_max') AS DOUBLE) END AS salary_max,
+             THEN nullif(CAST(json_extract(e, '$.salary_max') AS DOUBLE), 'nan'::DOUBLE) END AS salary_max,
         CASE WHEN json_type(e, '$.salary_is_predicted') = 'VARCHAR' THEN json_extract_string(e, '$.salary_is_predicted')
              WHEN json_type(e, '$.salary_is_predicted') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
              THEN CAST(json_extract(e, '$.salary_is_predicted') AS VARCHAR) END AS salary_is_predicted,

@@ -83,7 +83,12 @@ def kept_postings(postings: DataFrame) -> DataFrame:
 
 def build_tagged_jobs(files: DataFrame, rates: DataFrame) -> DataFrame:
     """The ``jobs`` columns plus ``skills``, the posting's tags in dictionary order."""
-    kept = kept_postings(raw_postings(files))
+    return tag_postings(raw_postings(files), rates)
+
+
+def tag_postings(postings: DataFrame, rates: DataFrame) -> DataFrame:
+    """``build_tagged_jobs`` from postings that are already read from their pages."""
+    kept = kept_postings(postings)
     title = F.coalesce(F.col("title"), F.lit(""))
     description = F.coalesce(F.col("description"), F.lit(""))
     jobs = kept.select(

@@ -13,6 +13,8 @@ they wrote, read back.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +45,7 @@ def currency_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Functions here that return inputs or intermediate tables rather than a report.
-INPUT_HELPERS = ("page_files", "currency_rates", "build_tagged_jobs", "tagged_jobs", "raw_postings_once", "page_stats")
+INPUT_HELPERS = ("page_files", "currency_rates", "read_pages", "tagged_jobs", "raw_postings_once", "page_stats")
 
 # Materialised tagged jobs per (application, input folder, input signature).
 _MATERIALISED: dict[tuple, DataFrame] = {}
@@ -65,34 +67,35 @@ def _input_signature(spark: SparkSession, data_dir: str) -> tuple | None:
         return None
 
 
-def build_tagged_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The jobs table plus each job's tag array, as a lazy plan from the landed pages."""
-    return T.build_tagged_jobs(page_files(spark, data_dir), currency_rates(spark, data_dir))
+def _once(spark: SparkSession, data_dir: str, purpose: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
+    """What ``build`` returns, written once per session and input to a new folder under the checkpoint folder."""
+    signature = _input_signature(spark, data_dir)
+    if signature is None:
+        # Without a way to tell whether the inputs changed, nothing is reused.
+        return build()
+    key = (purpose, spark.sparkContext.applicationId, data_dir.rstrip("/"), signature)
+    if key not in _MATERIALISED:
+        target, table = work_dir(spark, purpose), build()
+        table.write.partitionBy(*partition_by).parquet(target)
+        _MATERIALISED[key] = spark.read.schema(table.schema).parquet(target).select(*table.columns)
+    return _MATERIALISED[key]
+
+
+def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postings of all well-named pages, each file counted once, parsed once per session and input."""
+    return _once(spark, data_dir, "pages", lambda: L.read_pages(L.read_page_files_once(spark, data_dir)))
 
 
 def tagged_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tagged jobs of ``data_dir``, materialised once per session and input.
 
     The first call runs the transform and writes its result as Parquet, partitioned
-    by country, to a new folder under the checkpoint folder; later calls with
-    unchanged inputs read that table. Analyses then start from a pruned columnar
-    scan (a country filter reads one partition folder) instead of re-parsing pages,
-    and the lineage is cut, so a lost executor re-reads a file instead of
-    recomputing the transform.
+    by country; later calls with unchanged inputs read that table. Analyses then start
+    from a pruned columnar scan (a country filter reads one partition folder) instead of
+    re-parsing pages, and the lineage is cut, so a lost executor re-reads a file instead
+    of recomputing the transform.
     """
-    signature = _input_signature(spark, data_dir)
-    if signature is None:
-        # Without a way to tell whether the inputs changed, nothing is reused.
-        return build_tagged_jobs(spark, data_dir)
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), signature)
-    cached = _MATERIALISED.get(key)
-    if cached is not None:
-        return cached
-    target = work_dir(spark, "jobs")
-    build_tagged_jobs(spark, data_dir).write.mode("overwrite").partitionBy("country").parquet(target)
-    table = spark.read.parquet(target).select(*T.JOBS_COLUMNS, T.SKILLS_COLUMN)
-    _MATERIALISED[key] = table
-    return table
+    return _once(spark, data_dir, "jobs", lambda: T.tag_postings(raw_postings_once(spark, data_dir), currency_rates(spark, data_dir)), ["country"])
 
 
 def forget_materialised() -> None:
@@ -200,7 +203,7 @@ def explode_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_postings_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting of the accepted pages, each landed file counted once, with derived raw fields."""
-    return L.raw_postings(L.read_page_files_once(spark, data_dir))
+    return read_pages(spark, data_dir).where("pos IS NOT NULL").drop("valid_json", "content_length")
 
 
 def page_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,8 +214,8 @@ def page_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole transform into a new folder under the checkpoint folder; return the jobs table written there."""
     rates = L.read_table(spark, data_dir, "currency_rates")
-    run = Pub.run_transform(page_files(spark, data_dir), rates, work_dir(spark, "transform"), tagged=tagged_jobs(spark, data_dir))
-    return run.jobs
+    pages, tagged = read_pages(spark, data_dir), tagged_jobs(spark, data_dir)
+    return Pub.run_transform(page_files(spark, data_dir), rates, work_dir(spark, "transform"), pages=pages, tagged=tagged).jobs
 
 
 def tag_skills(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,9 +43,9 @@ def as_bigint(v: Column) -> Column:
 
 
 def as_text(v: Column) -> Column:
-    """A JSON string as its text, a JSON number as its JSON text; other types give null."""
+    """A JSON string as its text, a JSON number as its JSON text (infinite ones without quotes); other types give null."""
     return F.when(json_type(v) == "STRING", F.try_variant_get(v, "$", "string")).when(
-        is_number(v), F.to_json(v)
+        is_number(v), F.btrim(F.to_json(v), F.lit('"'))
     )
 
 

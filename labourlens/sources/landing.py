@@ -8,12 +8,14 @@ content strictly, and unnest the ``results`` array into one row per posting.
 
 Design notes:
 
-- Content is parsed once with ``try_parse_json`` into a VARIANT; fields are read
-  with their JSON type checked, so a field of unexpected type nulls only itself.
-- Spark's JSON parsers ignore text after a complete value. To reject such pages,
-  the content is wrapped as ``[content, "<marker>"]``: the wrapped text parses to a
-  two-element array ending with the marker only when the content is exactly one
-  JSON value (surrounding white space allowed).
+- Content is read as a stream into the array of results, each element a VARIANT; fields
+  are then read with their JSON type checked, so a field of unexpected type nulls only
+  itself. Only an element has to fit one VARIANT, so a page may have any size.
+- The collector writes numbers that are not finite as ``NaN``, ``Infinity`` and
+  ``-Infinity``. Outside strings these count as numbers: ``NaN`` reads as null.
+- Spark's JSON readers ignore text after a complete value. To reject such pages,
+  the content is put before a marker in a list; only when the content is exactly one
+  JSON value (surrounding white space allowed) is the marker the list's second element.
 - Repeated rows of one file produce identical postings. Operators that count rows
   drop the repeats on narrow per-file summaries; the jobs transform needs no such
   step, because repeated copies collapse in the per-id dedup.
@@ -34,8 +36,11 @@ from labourlens.sources import json_fields as J
 # Marker appended after the content; only a complete single JSON value leaves it as the second element.
 END_MARKER = "#labourlens-end-of-content#"
 
-#: Pages up to this size fit a VARIANT whatever they hold.
-SURE_PAGE_BYTES = 32 * 1024 * 1024
+# Strict JSON, and what is read of a page.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PAGE = "struct<count:variant,results:array<variant>>"
+# A whole JSON string, other text, or the quote of a string that does not end.
+_STRING_OR_OTHER = r'"(?:[^"\\]++|\\.)*+"|[^"]++|"'
 
 PAGE_FILES_COLUMNS = ("file_name", "content", "landed_at")
 
@@ -115,25 +120,32 @@ def page_metadata(files: DataFrame) -> DataFrame:
     return names.select("file_name", *[parts[k].alias(k) for k in ("name_ok", "country", "search_query", "page")])
 
 
-def wrapped_parse(content: Column) -> Column:
-    """``content`` wrapped as ``[content, "<marker>"]`` and parsed to a VARIANT (null when not JSON).
+def standard_numbers(content: Column) -> Column:
+    """JSON text with ``NaN`` as null and infinite numbers as numbers beyond the range of a double.
 
-    A page too large for one VARIANT looks the same as invalid JSON to the parser, so a
-    large page that does not parse stops the job instead of losing its postings.
+    Text in strings stays. The blanks keep a literal apart from what touches it, so that
+    misspelt ones such as ``NaN5`` do not become valid.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), content, F.lit('\n,"' + END_MARKER + '"]')))
-    message = F.lit(f"A page of over {SURE_PAGE_BYTES} bytes cannot be parsed: it is cut off or too large. Split it or take it out.")
-    return F.coalesce(parsed, F.when(F.octet_length(content) > SURE_PAGE_BYTES, F.raise_error(message).cast("variant")))
 
+    def outside(text: Column) -> Column:
+        for literal, number in (("-Infinity", " -1e999 "), ("Infinity", " 1e999 "), ("NaN", " null ")):
+            text = F.replace(text, F.lit(literal), F.lit(number))
+        return text
 
-def document_of(wrapped: Column) -> tuple[Column, Column]:
-    """(valid, document) from a wrapped parse: whether the content was exactly one JSON value, and that value."""
-    valid = (
-        (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(END_MARKER))
-        & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
-    )
-    valid = F.coalesce(valid, F.lit(False))
-    return valid, F.when(valid, F.try_variant_get(wrapped, "$[0]", "variant"))
+    parts = F.regexp_extract_all(content, F.lit(_STRING_OR_OTHER), F.lit(0))
+    replaced = F.array_join(F.transform(parts, lambda x: F.when(x.startswith('"'), x).otherwise(outside(x))), "")
+    return F.when(content.contains("NaN") | content.contains("Infinity"), replaced).otherwise(content)
+
+
+def read_page(text: Column) -> Column:
+    """A page's ``count`` and ``results``; null when ``text`` is not exactly one valid JSON value.
+
+    Both are null in a valid value that lacks them, or holds results that are no array.
+    """
+    whole = F.get_json_object(F.concat(F.lit("["), text, F.lit(f'\n,"{END_MARKER}"]')), "$[1]") == END_MARKER
+    read = F.from_json(F.concat(F.lit('{"page":'), text, F.lit(f'\n,"end":"{END_MARKER}"}}')), f"page {_PAGE}, end string", _STRICT)
+    empty = F.struct(F.lit(None).cast("variant").alias("count"), F.lit(None).cast("array<variant>").alias("results"))
+    return F.when(whole & (read["end"] == END_MARKER), F.coalesce(read["page"], empty))
 
 
 def _allow_duplicate_keys(spark: SparkSession) -> None:
@@ -145,13 +157,13 @@ def parse_pages(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Classify names and parse content of every landed file row.
 
     Returns ``file_name, country, search_query, page, name_ok, valid_json,
-    content_length, doc`` (``doc`` is the parsed VARIANT, null when invalid) and the
+    content_length, doc`` (``doc`` comes from ``read_page``, null when invalid) and the
     columns of ``files`` named in ``carry``. Repeated file rows are kept; callers that
     count decide how to drop them.
 
-    The parse is produced by a one-row generator (``inline`` of a one-element array):
-    the optimizer would otherwise inline the parse expression into every column and
-    filter that refers to it, parsing each page several times.
+    Text and parse are each produced by a one-row generator (``inline`` of a one-element
+    array): the optimizer would otherwise inline the parse expression into every column
+    and filter that refers to it, parsing each page several times.
     """
     _allow_duplicate_keys(files.sparkSession)
     parts = name_parts(F.col("file_name"))
@@ -163,13 +175,11 @@ def parse_pages(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         parts["page"].alias("page"),
         F.char_length("content").cast("bigint").alias("content_length"),
         *carry,
-        F.inline(F.array(F.struct(wrapped_parse(F.col("content")).alias("_wrapped")))),
-    )
-    valid, doc = document_of(F.col("_wrapped"))
-    return named.select(
-        "file_name", "name_ok", "country", "search_query", "page", "content_length",
-        *carry, valid.alias("valid_json"), doc.alias("doc"),
+        F.inline(F.array(F.struct(standard_numbers(F.col("content")).alias("_text")))),
     )
+    kept = ["file_name", "name_ok", "country", "search_query", "page", "content_length", *carry]
+    parsed = named.select(*kept, F.inline(F.array(F.struct(read_page(F.col("_text")).alias("doc")))))
+    return parsed.select(*kept, F.col("doc").isNotNull().alias("valid_json"), "doc")
 
 
 def accepted_pages(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -179,7 +189,7 @@ def accepted_pages(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 def page_results(doc: Column) -> Column:
     """The top-level ``results`` array of a page, null when missing, null or not an array."""
-    return J.as_array(J.field(doc, "$.results"))
+    return doc["results"]
 
 
 def page_stats(files: DataFrame) -> DataFrame:
@@ -198,7 +208,7 @@ def page_stats(files: DataFrame) -> DataFrame:
             F.array_size(F.filter(page_results(F.col("doc")), lambda e: J.as_string(J.field(e, "$.id")).isNull())),
             F.lit(0),
         ).cast("bigint").alias("n_null_ids"),
-        J.as_bigint(J.field(F.col("doc"), "$.count")).alias("count_estimate"),
+        J.as_bigint(F.col("doc.count")).alias("count_estimate"),
     )
     # Copies of a file carry the same values; any() picks one without a sort.
     return stats.groupBy("file_name").agg(
@@ -262,21 +272,23 @@ _ELEMENT_FIELDS = (
 _ELEMENT_STRUCT = "struct<" + ",".join(f"{f}:variant" for f in _ELEMENT_FIELDS) + ">"
 
 
-def explode_postings(pages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def explode_postings(pages: DataFrame, carry: Sequence[str] = (), outer: bool = False) -> DataFrame:
     """One row per element of each accepted page's ``results`` array, with derived raw fields.
 
     ``pages`` comes from ``accepted_pages``. Besides the raw text fields this adds
     ``city`` (resolved from the location object) and ``predicted`` (the three-valued
     flag), which need the element's JSON types and are cheapest to derive here.
-    Repeated rows of one file are kept.
+    Repeated rows of one file are kept. With ``outer``, a page without results gives one
+    row, whose ``pos`` is null.
 
     Each element is cast once to a struct of VARIANT fields (keys match exactly; an
     element that is not an object gives nulls), and every field is type-checked from
     that struct rather than looked up in the element again.
     """
+    explode = F.posexplode_outer if outer else F.posexplode
     exploded = pages.select(
         "file_name", "country", "search_query", "page", *carry,
-        F.posexplode(page_results(F.col("doc"))).alias("pos", "e"),
+        explode(page_results(F.col("doc"))).alias("pos", "e"),
     )
     split = exploded.select(
         "file_name", "country", "search_query", "page", *carry, "pos",
@@ -308,6 +320,21 @@ def explode_postings(pages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def read_pages(files: DataFrame) -> DataFrame:
+    """All that a transform needs of the well-named pages: every posting, and which pages are rejected.
+
+    One row per posting as in ``raw_postings``, and one with a null ``pos`` per page
+    without any; ``valid_json`` and ``content_length`` describe the page. Written once,
+    it spares further parsing.
+    """
+    return explode_postings(parse_pages(files).where("name_ok"), ("valid_json", "content_length"), outer=True)
+
+
+def rejected_pages(pages: DataFrame) -> DataFrame:
+    """``split_corrupt_pages`` from the rows of ``read_pages``."""
+    return pages.where("NOT valid_json").select("file_name", "country", "search_query", "page", "content_length").dropDuplicates(["file_name"])
+
+
 def raw_postings(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Every posting of every accepted page file, repeated file rows included, with the file columns in ``carry``."""
     return explode_postings(accepted_pages(files, carry), carry)

@@ -22,7 +22,7 @@ def page_audit_stream(files: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> D
     stats = parse_pages(files).filter(F.col("name_ok") & F.col("valid_json")).select(
         "file_name", "country", "search_query", "page",
         F.coalesce(F.array_size(page_results(F.col("doc"))), F.lit(0)).cast("bigint").alias("n_results"),
-        J.as_bigint(J.field(F.col("doc"), "$.count")).alias("count_estimate"),
+        J.as_bigint(F.col("doc.count")).alias("count_estimate"),
     )
     once = stats.dropDuplicates(["file_name"])
     return once.groupBy("country", "search_query").agg(

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime
+import json
+import random
 
 from pyspark.sql import functions as F
 
@@ -51,6 +53,52 @@ def test_corrupt_pages(spark):
     assert ids == ["1", "1", "8"]
 
 
+def test_numbers_that_are_not_finite(spark):
+    files = files_df(spark, [
+        ("it_data_analyst_p1.json", '{"count": Infinity, "results": [{"id": "1", "salary_min": NaN, "salary_max": Infinity}, {"id": "2", "a": {"b": [-Infinity]}}]}'),
+        ("it_data_analyst_p2.json", '{"mean": NaN, "results": [{"id": "3", "title": "NaN \\" Infinity", "salary_min": -Infinity, "salary_is_predicted": Infinity}]}'),
+        ("it_data_analyst_p3.json", '{"results": [{"id": "4", "salary_min": nan}]}'),
+        ("it_data_analyst_p4.json", '{"results": [{"id": "5", "salary_min": NaN5}]}'),
+        ("it_data_analyst_p5.json", '{"results": [{"id": "6", "salary_min": +Infinity}]}'),
+        ("it_data_analyst_p6.json", '{"results": [{"id": "7", "salary_min": 1Infinity}]}'),
+        ("it_data_analyst_p7.json", '{"results": [NaN], "x": "NaN'),
+    ])
+    infinite = float("inf")
+    rows = {r.id: r for r in L.explode_results(files).collect()}
+    assert {i: (r.salary_min, r.salary_max) for i, r in rows.items()} == {"1": (None, infinite), "2": (None, None), "3": (-infinite, None)}
+    assert (rows["3"].title, rows["3"].salary_is_predicted) == ('NaN " Infinity', "Infinity")
+    assert {r.page for r in L.split_corrupt_pages(files).collect()} == {3, 4, 5, 6, 7}
+    assert {r.page: r.count_estimate for r in L.page_stats(files).collect()} == {1: None, 2: None}
+
+
+def test_same_pages_are_valid_as_for_a_plain_parser(spark):
+    pick = random.Random(11)
+    pages = ['{"count": 5, "results": [{"id": "1", "x": 1.5e3, "t": "a\\"b NaN"}, null, 3], "z": {"a": [true]}}', "[1,2]", ' {"results":null}\n', '"x"']
+    parts = [*'{}[]",:\\ 019-+.eE\n\t\x01\'aNtu/*#', "NaN", "Infinity", "-Infinity", "INF", "null", "\ufeff", '"end":"x"']
+    damaged = set(pages)
+    for _ in range(4000):
+        text, at = pick.choice(pages), pick.randrange(1, 90)
+        damaged.add(text[:at] + pick.choice(["", pick.choice(parts)]) + text[at + pick.randrange(2) :])
+
+    def valid(text):
+        try:
+            return json.loads(text) is not text
+        except ValueError:
+            return False
+
+    names = {f"it_x_p{i}.json": text for i, text in enumerate(sorted(damaged))}
+    corrupt = {r.file_name for r in L.split_corrupt_pages(files_df(spark, list(names.items())).repartition(4)).collect()}
+    assert corrupt == {name for name, text in names.items() if not valid(text)}
+
+
+def test_pages_of_any_size(spark):
+    sizes = spark.sql("""SELECT concat('it_x_p', page, '.json') file_name, timestamp'2026-06-01' landed_at, concat('{"results":[',
+        array_join(transform(sequence(1, 1500), i -> concat('{"id":"', i, '","description":"', repeat('y', 100000), '"}')), ','), ']', end) content
+        FROM VALUES (1, '}'), (2, '') t(page, end)""")
+    assert [r.page for r in L.split_corrupt_pages(sizes).collect()] == [2]
+    assert L.explode_results(sizes).select("id").distinct().count() == 1500
+
+
 def test_field_types_and_positions(spark):
     results = [
         posting("1", salary_min=40000, salary_max="60000", salary_is_predicted=1, created="2026-07-03T23:30:00Z"),
@@ -159,7 +207,7 @@ def test_attach_skills_round_trip(spark):
     from labourlens import queries as Q
     from tests.conftest import data_dir
 
-    tagged = Q.build_tagged_jobs(spark, data_dir("odd"))
+    tagged = Q.tagged_jobs(spark, data_dir("odd"))
     rebuilt = T.attach_skills(T.jobs_table(tagged), T.skills_table(tagged).union(T.skills_table(tagged)))
     cols = list(T.JOBS_COLUMNS) + [T.SKILLS_COLUMN]
     a = sorted(map(tuple, rebuilt.select(*cols).collect()), key=repr)
