@@ -42,9 +42,14 @@ def card_candidates(text: str) -> list[tuple[int, int]]:
     return [(a, b) for _, a, b in sorted(found)]
 
 
-def with_examples(x: np.ndarray, y: np.ndarray, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
-    """Training windows ``x`` with tags ``y``, and as many again with made-up numbers written into them."""
+def with_examples(x: np.ndarray, y: np.ndarray, least: int = 3_000, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
+    """Training windows ``x`` with tags ``y``, and as many again with made-up numbers written into them.
+
+    There are at least ``least`` of the latter, so that every form is learned from few texts too.
+    """
     random = np.random.default_rng(seed)
+    times = -(-least // len(x))
+    x, y = np.tile(x, (times, 1)), np.tile(y, (times, 1))
     new_x, new_y = x.copy(), y.copy()
     length = x.shape[1]
     for row, tags in zip(new_x, new_y, strict=True):

@@ -73,7 +73,11 @@ class Tagger:
         return scores.transpose(1, 0, 2), [both, kept, states]
 
     def fit(self, x: np.ndarray, y: np.ndarray, steps: int = 250, batch: int = 64, rate: float = 0.02, seed: int = 5) -> None:
-        """Learn from windows ``x`` and their tags ``y``, both (windows, length), by Adam on the CRF's likelihood."""
+        """Learn from windows ``x`` and their tags ``y``, both (windows, length), by Adam on the CRF's likelihood.
+
+        Steps shrink over the second half, so that the outcome does not hang on the last few
+        batches, nor on how a machine rounds.
+        """
         random = np.random.default_rng(seed)
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
@@ -85,7 +89,7 @@ class Tagger:
                 s = s * min(1.0, 5.0 / (size + 1e-9))
                 mean[k] = 0.9 * mean[k] + 0.1 * s
                 square[k] = 0.99 * square[k] + 0.01 * s**2
-                self.weights[k] -= rate * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)
+                self.weights[k] -= rate * min(1.0, 2.02 - 2 * step / steps) * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)
 
     def _slopes(self, x: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
         w, (count, length) = self.weights, x.shape
