@@ -54,9 +54,10 @@ def with_examples(x: np.ndarray, y: np.ndarray, least: int = 3_000, seed: int =
     length = x.shape[1]
     for row, tags in zip(new_x, new_y, strict=True):
         kind = int(random.choice([NONE, CARD, PHONE], p=[0.35, 0.25, 0.4]))
-        text, marks = " ", [NONE]
-        for _ in range(random.choice([1, 2], p=[0.7, 0.3])):
-            form = str(random.choice(FORMS[kind]))
+        text, marks, form = " ", [NONE], str(random.choice(FORMS[kind]))
+        for i in range(random.choice([1, 2], p=[0.6, 0.4])):
+            # Numbers side by side are often written alike.
+            form = str(random.choice(FORMS[kind])) if i and random.random() < 0.4 else form
             text += form + str(random.choice([" ", ", ", ". ", "\n"], p=[0.7, 0.1, 0.1, 0.1]))
             marks += [kind] * len(form) + [NONE] * (len(text) - len(marks) - len(form))
         start = int(random.integers(0, length - len(text) + 1))

@@ -34,6 +34,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _TELLING = re.compile(r"[0-9@]")
+_DIGITS, _GROUPS = re.compile(r"[0-9]*"), re.compile(r"[0-9]*(?:[\x20.-][0-9]+)*")
 _NUMBERS = re.compile(r"[+(]{0,2}[0-9]+(?:[\x20()./-]{1,3}[0-9]+)*")
 
 
@@ -126,11 +127,10 @@ def confirmed(text: str, span: Span) -> list[Span]:
     """The parts of a tagged run that are data of its kind."""
     start, kind, end = span
     if kind > 1:
-        # A number is taken whole, also where the run ends within it.
-        while start and "0" <= text[start - 1] <= "9" and end - start < WINDOW:
-            start -= 1
-        while end < len(text) and "0" <= text[end] <= "9" and end - start < WINDOW:
-            end += 1
+        # A number is taken whole, also where the run ends within it; a card with all its groups.
+        number = _GROUPS if kind == KINDS.index("card") else _DIGITS
+        start -= len(number.match(text[max(0, start - WINDOW) : start][::-1])[0])
+        end += len(number.match(text[end : end + WINDOW])[0])
     part = text[start:end]
     if kind == 0:
         found = list(emails(part))

@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labourlens.llm import (
+    collocations,
     decontamination,
     language_model,
     licences,
+    line_dedup,
     mixing,
     near_duplicates,
     personal_data,
+    ranked_search,
     toxicity,
     url_rules,
     vector_search,
@@ -89,3 +92,19 @@ def quality_likeness(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _table(spark, sf_dir, "documents")
     good = _table(spark, sf_dir, "labels").where("quality = 1").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(GOOD_LABELS)
     return language_model.score_against_target(docs, docs.join(F.broadcast(good), "doc_id", "left_semi"))
+
+
+def documents_without_shared_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many lines each document loses because at least five documents share them, and a digest of what stays."""
+    kept = line_dedup.drop_shared_lines(_table(spark, sf_dir, "documents"), 40, 5)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def top_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, sf_dir, "documents"), 100, 100, 2000)
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 best documents for every benchmark item, by the terms that they share."""
+    return ranked_search.rank_documents(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"), 20)
