@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -100,7 +101,7 @@ def _encoded_by_join(docs: DataFrame, words: DataFrame) -> DataFrame:
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in (row for batch in batches for row in batch.itertuples()):
             found = [word.decode("utf-8", "replace") for word in words_and_edges(row.text)]
-            yield pd.DataFrame({"row": row.row, "lang": row.lang, "pos": np.arange(len(found)), "word": found})
+            yield pd.DataFrame({"row": row.row, "lang": row.lang, "pos": np.arange(len(found)), "word": pd.Series(found, dtype=object)})
 
     rows = docs.withColumn("row", F.monotonically_increasing_id())
     split_rows = stored(rows.mapInPandas(split, "row long, lang string, pos int, word string"), "words")
@@ -144,12 +145,12 @@ def frequent_sequences(texts: DataFrame, n: int, least: int, bits: int, blocks:
             left, right = C.permute(*C.pack(runs[keep].astype(np.uint64), bits), wide)
             left, right, counts = C.summed(left, right, np.ones(len(left), np.int64))
             block = (left >> np.uint64(inner[0])).astype(np.int64)
-            start = np.flatnonzero(np.append(True, block[1:] != block[:-1])[: len(block)])
+            edges = np.append(np.flatnonzero(np.append(True, block[1:] != block[:-1])[: len(block)]), len(block))
             rows = [
                 (block[a], *C.filter_of(left[a:b] & C._ones(inner[0]), right[a:b], counts[a:b], inner))
-                for a, b in zip(start, np.append(start[1:], len(block)), strict=True)
+                for a, b in pairwise(edges)
             ]
-            yield pd.DataFrame(rows, columns=["block", "size", "quotients", "lefts", "rights", "counts", "more"])
+            yield pd.DataFrame(rows, columns=["block", "size", "quotients", "lefts", "rights", "counts", "more"]).astype({"block": "int64", "size": "int64"})
 
     def merge(key: tuple, filters: pd.DataFrame) -> pd.DataFrame:
         entries = [C.entries_of(*row, inner) for row in filters.drop(columns="block").itertuples(index=False, name=None)]
@@ -158,7 +159,7 @@ def frequent_sequences(texts: DataFrame, n: int, least: int, bits: int, blocks:
         left = left[keep] | np.uint64(key[0]) << np.uint64(inner[0])
         words = C.unpack(*C.permute(left, right[keep], wide, back=True), n, bits).astype(np.int64)
         marks = [_marks(row, n)[0] for row in words]
-        return pd.DataFrame({"ids": list(words), "a": counts[keep], "mark": np.array(marks, np.int64)})
+        return pd.DataFrame({"ids": pd.Series(list(words), dtype=object), "a": counts[keep], "mark": np.array(marks, np.int64)})
 
     filters = texts.mapInPandas(count, f"block long, {C.FILTER}")
     return filters.groupBy("block").applyInPandas(merge, "ids array<long>, a long, mark long")

@@ -9,6 +9,7 @@ block at a time, and documents that can no longer be among the best are left beh
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -75,11 +76,12 @@ def term_index(docs: DataFrame, wanted: IdFilter, n_docs: int, n_terms: int) ->
             block = (TaskContext.get().partitionId() << 32) + number
             batch = batch.sort_values("doc_id", kind="stable", na_position="last")
             ids = batch["doc_id"].dropna().to_numpy(np.int64)
-            hashes = [hash_words(terms_of(text), known) for text in batch["text"]]
-            sizes = np.array([len(x) for x in hashes], np.int64)
-            term, doc = np.concatenate([np.zeros(0, np.uint64), *hashes]).view(np.int64), np.repeat(np.arange(len(sizes)), sizes)
-            keep = wanted.may_have(term)
-            term, doc = term[keep], doc[keep]
+            sizes, found = np.zeros(len(batch), np.int64), [np.zeros(0, np.int64)]
+            for i, text in enumerate(batch["text"]):
+                hashes = hash_words(terms_of(text), known).view(np.int64)
+                sizes[i] = len(hashes)
+                found.append(hashes[wanted.may_have(hashes)])
+            term, doc = np.concatenate(found), np.repeat(np.arange(len(batch)), [len(x) for x in found[1:]])
             order = np.lexsort((doc, term))
             term, doc = term[order], doc[order]
             first = np.flatnonzero(np.append(True, (term[1:] != term[:-1]) | (doc[1:] != doc[:-1]))[: len(term)])
@@ -87,9 +89,9 @@ def term_index(docs: DataFrame, wanted: IdFilter, n_docs: int, n_terms: int) ->
             term, doc = term[first], doc[first]
             length = 75 + 25 * sizes * n_docs // max(n_terms, 1)
             part = (1_000_000_000 * times // (1000 * times + 12 * length[doc])).astype(np.uint32)
-            start = np.flatnonzero(np.append(True, term[1:] != term[:-1])[: len(term)])
+            edges = np.append(np.flatnonzero(np.append(True, term[1:] != term[:-1])[: len(term)]), len(term))
             rows = [(block, None, None, None, None, ids)]
-            for a, b in zip(start, np.append(start[1:], len(term)), strict=True):
+            for a, b in pairwise(edges):
                 # Documents without an id count, but are never found; they stand last.
                 named = a + np.searchsorted(doc[a:b], len(ids))
                 rows.append((block, term[a], b - a, doc[a:named].astype(np.uint32).tobytes(), part[a:named].tobytes(), None))
