@@ -9,6 +9,9 @@ DEFAULT_PAGE_SIZE = 50
 # Highest page number requested per (country, phrase) when the grid gives none.
 DEFAULT_MAX_PAGES = 20
 
+# Requests that the search API answers per day.
+CALLS_A_DAY = 250
+
 # A skill enters the premium analysis when at least this many postings carry it.
 MIN_POSTINGS_FOR_PREMIUM = 50
 

@@ -5,9 +5,9 @@ with Spark's exact ``percentile`` aggregate. It aggregates partially in every ma
 task into a value -> count map, so a group's memory is bounded by its number of
 distinct values, not its rows; salaries repeat heavily, which keeps it small.
 
-``histogram_medians`` takes pre-aggregated (value, count) histograms and locates
-the middle ranks with running counts in windows (which spill), first over coarse
-value bins and then only within the bins that hold the middle, so a dominant
+``histogram_values`` takes pre-aggregated (value, count) histograms and locates
+ranks such as the middle with running counts in windows (which spill), first over coarse
+value bins and then only within the bins that hold them, so a dominant
 group is never ranked whole in one task. It is also the building block of the complement
 median in the skill premium: the median of all postings *without* a skill comes
 from the histogram of all salaries minus the histogram of the skill's salaries, so
@@ -16,7 +16,7 @@ no skills x postings product is formed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,20 +46,20 @@ def _value_bin(v: Column) -> Column:
     return F.when(F.abs(v) == F.lit(float("inf")), F.signum(v) * F.lit(1_000_000)).otherwise(finite).cast("bigint")
 
 
-def histogram_medians(hist: DataFrame, keys: Sequence[str], value: str = "v", count: str = "n",
-                      out: str = "median", total_out: str | None = None) -> DataFrame:
-    """Exact interpolated medians from a histogram of (keys..., value, count > 0) rows.
+def histogram_values(hist: DataFrame, keys: Sequence[str], low: Callable[[Column], Column], high: Callable[[Column], Column],
+                     value: str = "v", count: str = "n") -> DataFrame:
+    """The values at two ranks of each group, from a histogram of (keys..., value, count > 0) rows.
 
-    With n values, the median is ``v[lo] + (v[hi] - v[lo]) * ((n - 1) / 2 - lo)`` for
-    ``lo = floor((n - 1) / 2)`` and ``hi = ceil((n - 1) / 2)``, the same interpolation
-    as ``percentile``. With ``total_out`` the group's value count is returned too.
+    ``low`` and ``high`` turn a group's number of values into ranks, 0 for the smallest
+    value. Returns the keys, ``_lo``, ``_hi`` and ``_n``; groups whose ranks are null are
+    left out.
 
     The histogram is already partially aggregated, so a group with billions of rows
-    contributes only its distinct values. The middle ranks are found in two levels so
-    that no single task has to rank a dominant group's values:
+    contributes only its distinct values. The ranks are found in two levels so that no
+    single task has to rank a dominant group's values:
 
     1. counts per (group, coarse value bin) are small; a running count over the bins
-       finds the one or two bins that hold the middle ranks, and where they start;
+       finds the one or two bins that hold the ranks, and where they start;
     2. only values in those bins are ranked, by a running count partitioned by group
        and bin, offset by the bin's start.
     """
@@ -71,29 +71,33 @@ def histogram_medians(hist: DataFrame, keys: Sequence[str], value: str = "v", co
         *keys, "_bin", "_bin_n",
         F.sum("_bin_n").over(bins_ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_bin_through"),
         F.sum("_bin_n").over(bins_ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_n"),
-    )
-    lo_rank = F.floor((F.col("_n") - 1) / 2)
-    hi_rank = F.ceil((F.col("_n") - 1) / 2)
+    ).withColumns({"_low": low(F.col("_n")), "_high": high(F.col("_n"))})
     bin_start = F.col("_bin_through") - F.col("_bin_n")
 
     def holds(rank):
-        return (bin_start <= rank) & (rank < F.col("_bin_through"))
+        return (bin_start <= F.col(rank)) & (F.col(rank) < F.col("_bin_through"))
 
-    targets = bins.filter(holds(lo_rank) | holds(hi_rank)).select(
-        *keys, "_bin", bin_start.alias("_offset"), "_n"
-    )
+    targets = bins.filter(holds("_low") | holds("_high")).select(*keys, "_bin", bin_start.alias("_offset"), "_n", "_low", "_high")
     candidates = binned.join(targets, keys + ["_bin"], "inner")
     in_bin = Window.partitionBy(*keys, "_bin").orderBy(value)
     through = F.col("_offset") + F.sum(count).over(in_bin.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = candidates.select(*keys, value, count, through.alias("_through"), "_n")
-    below = F.col("_through") - F.col(count)
+    ranked = candidates.select(*keys, value, count, through.alias("_through"), "_n", "_low", "_high")
 
     def at(rank):
-        return F.max(F.when((below <= rank) & (rank < F.col("_through")), F.col(value)))
+        return F.max(F.when((F.col("_through") - F.col(count) <= F.col(rank)) & (F.col(rank) < F.col("_through")), F.col(value)))
 
-    picked = ranked.groupBy(*keys).agg(
-        at(lo_rank).alias("_lo"), at(hi_rank).alias("_hi"), F.first("_n").alias("_n")
-    )
+    return ranked.groupBy(*keys).agg(at("_low").alias("_lo"), at("_high").alias("_hi"), F.first("_n").alias("_n"))
+
+
+def histogram_medians(hist: DataFrame, keys: Sequence[str], value: str = "v", count: str = "n",
+                      out: str = "median", total_out: str | None = None) -> DataFrame:
+    """Exact interpolated medians from a histogram of (keys..., value, count > 0) rows.
+
+    With n values, the median is ``v[lo] + (v[hi] - v[lo]) * ((n - 1) / 2 - lo)`` for
+    ``lo = floor((n - 1) / 2)`` and ``hi = ceil((n - 1) / 2)``, the same interpolation
+    as ``percentile``. With ``total_out`` the group's value count is returned too.
+    """
+    picked = histogram_values(hist, keys, lambda n: F.floor((n - 1) / 2), lambda n: F.ceil((n - 1) / 2), value, count)
     fraction = (F.col("_n") - 1) / F.lit(2.0) - F.floor((F.col("_n") - 1) / 2)
     median_col = F.col("_lo") + (F.col("_hi") - F.col("_lo")) * fraction
     extra = [F.col("_n").cast("bigint").alias(total_out)] if total_out else []

@@ -7,10 +7,10 @@ narrow per-file summaries (``page_stats``), never on page content.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labourlens.config import DEFAULT_PAGE_SIZE
+from labourlens.config import CALLS_A_DAY, DEFAULT_PAGE_SIZE
 from labourlens.functions.text import slug
 from labourlens.sources.landing import parse_pages, page_results
 
@@ -40,9 +40,17 @@ def grid_pages(grid: DataFrame) -> DataFrame:
 
 
 def plan_fetch_resume(grid: DataFrame, files: DataFrame) -> DataFrame:
+    """``outstanding_pages`` that never landed, in list order."""
+    return outstanding_pages(grid, files).where("NOT rejected").select("country", "search_query", "page", "file_name").orderBy(
+        "country", "search_query", "page"
+    )
+
+
+def outstanding_pages(grid: DataFrame, files: DataFrame) -> DataFrame:
     """Grid pages still to request: not landed, and not past the end of their list.
 
-    A page is landed when a file of exactly its name exists, whatever its content. A
+    A page is landed when a file of exactly its name exists. If its content is not valid
+    JSON, it is returned too, with ``rejected`` set, as it has to be requested again. A
     list ends at the smallest landed page whose content parses and holds fewer
     results than the grid's page size (missing or null results count as zero).
 
@@ -60,13 +68,63 @@ def plan_fetch_resume(grid: DataFrame, files: DataFrame) -> DataFrame:
     short = F.col("n_results").isNotNull() & (F.col("n_results") < F.col("results_per_page"))
     ends = seen.groupBy("country", "search_query").agg(F.min(F.when(short, F.col("page"))).alias("_end"))
     pending = (
-        seen.filter(F.col("_landed").isNull())
+        seen.filter(F.col("_landed").isNull() | F.col("n_results").isNull())
         .join(ends, ["country", "search_query"], "left")
         .filter(F.col("_end").isNull() | (F.col("page") <= F.col("_end")))
     )
-    return pending.select("country", "search_query", F.col("page").cast("bigint"), "file_name").orderBy(
-        "country", "search_query", "page"
+    return pending.select(
+        "country", "search_query", F.col("page").cast("bigint").alias("page"), "file_name", "results_per_page", F.col("_landed").isNotNull().alias("rejected")
+    )
+
+
+def plan_daily_fetches(outstanding: DataFrame, yields: DataFrame, calls_a_day: int = CALLS_A_DAY) -> DataFrame:
+    """All outstanding page requests in the order that promises most new postings, spread over days.
+
+    ``outstanding`` comes from ``outstanding_pages``, ``yields`` from ``phrase_yield``. A
+    search's k-th further page promises ``(exclusive_ids + results_per_page) /
+    (files_landed + k)`` new postings: what its pages brought so far that no other search
+    found, with one full page assumed beforehand. So a search that was never tried comes
+    early, and each further page of a search promises less. The requests are at most the
+    grid's pages, a list that is ordered as one.
+    """
+    found = yields.select("country", F.col("search_query").alias("_phrase"), "exclusive_ids", "files_landed")
+    # File names spell a phrase without its punctuation.
+    spelt = outstanding.withColumn("_phrase", F.translate(slug(F.col("search_query")), "_", " "))
+    further = F.row_number().over(Window.partitionBy("country", "search_query").orderBy("page"))
+    promised = (F.coalesce("exclusive_ids", F.lit(0)) + F.col("results_per_page")) / (F.coalesce("files_landed", F.lit(0)) + F.col("_further"))
+    rated = spelt.withColumn("_further", further).join(found, ["country", "_phrase"], "left").withColumn("expected_new", promised.cast("double"))
+    call = F.row_number().over(Window.orderBy(F.desc("expected_new"), "country", "search_query", "page")).cast("bigint")
+    numbered = rated.withColumn("call_no", call).withColumn("fetch_day", F.ceil(F.col("call_no") / calls_a_day).cast("bigint"))
+    return numbered.select("call_no", "fetch_day", "country", "search_query", "page", "file_name", "expected_new").orderBy("call_no")
+
+
+def unseen_postings(audit: DataFrame, postings: DataFrame) -> DataFrame:
+    """Per country: an estimate of how many postings no search has found yet, with its standard error.
+
+    Many postings found by one search only mean that many are found by none; few that two
+    searches share mean the same. This is the bias-corrected Chao2 estimate, a cautious
+    lower figure, with each search phrase as one sample of the country's postings. With
+    a single phrase there is no overlap to judge by, and the estimate is null.
+
+    ``audit`` comes from ``page_audit``; ``postings`` has ``id``, ``country`` and
+    ``search_query``, copies included. A posting's set of phrases is at most the request grid.
+    """
+    searches = audit.groupBy("country").agg(F.count_distinct("search_query").alias("n_searches"))
+    ids = postings.where("id IS NOT NULL").groupBy("country", "id").agg(F.size(F.collect_set("search_query")).alias("phrases"))
+    found = ids.groupBy("country").agg(
+        F.count("*").alias("n_found"), F.count_if(F.col("phrases") == 1).alias("n_once"), F.count_if(F.col("phrases") == 2).alias("n_twice")
+    )
+    counts = searches.join(found, "country", "left").fillna(0, ["n_found", "n_once", "n_twice"])
+    m, once, twice = (F.col(c).cast("double") for c in ("n_searches", "n_once", "n_twice"))
+    a = F.when(m > 1, (m - 1) / m)
+    unseen = a * once * (once - 1) / (2 * (twice + 1))
+    variance = (
+        unseen + a**2 * once * (2 * once - 1) ** 2 / (4 * (twice + 1) ** 2) + a**2 * once**2 * twice * (once - 1) ** 2 / (4 * (twice + 1) ** 4)
     )
+    total = F.col("n_found") + F.col("n_unseen")
+    return counts.select("*", unseen.alias("n_unseen"), F.sqrt(variance).alias("std_error")).withColumn(
+        "pct_found", F.when(total > 0, 100.0 * F.col("n_found") / total)
+    ).orderBy("country")
 
 
 def phrase_yield(audit: DataFrame, postings: DataFrame) -> DataFrame:

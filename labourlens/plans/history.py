@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from labourlens.functions.numeric import pct
 from labourlens.operators.dedup import dedup_first
 from labourlens.plans.transform import parse_created
-from labourlens.sources.landing import raw_postings
+from labourlens.session import work_dir
+from labourlens.sources.landing import accepted_pages, explode_postings, raw_postings
 
 #: What a posting says about itself. The search that found it is no part of this.
 STATE_COLUMNS = (
@@ -65,3 +66,32 @@ def _changes(seen: DataFrame, keys: list[str]) -> DataFrame:
     state = F.struct(*STATE_COLUMNS)
     before = F.lag(state).over(Window.partitionBy(*keys).orderBy("landed_at"))
     return seen.withColumn("same", state.eqNullSafe(before)).where("NOT same").drop("same")
+
+
+def posting_lifetimes(files: DataFrame) -> DataFrame:
+    """Per country: the share of postings still listed after a number of days, those still open included.
+
+    A day on which pages of a country landed counts as a collection of that country. A
+    posting closed at the first collection after the last one that held it; without a
+    later collection it is still open and counts as long as it was watched (the
+    Kaplan-Meier estimate). Returns ``country``, ``days_open``, ``n_at_risk`` (postings
+    watched for this long), ``n_closed`` and ``share_still_open`` for every number of days
+    at which a posting closed. Days are those of UTC.
+    """
+    spark = files.sparkSession
+    day = F.floor(F.unix_seconds("landed_at") / 86_400).cast("int").alias("day")
+    target = work_dir(spark, "listed-days")
+    pages = explode_postings(accepted_pages(files, ("landed_at",)), ("landed_at",), outer=True)
+    pages.select("country", "id", day).distinct().write.parquet(target)
+    listed = spark.read.parquet(target)
+    # A country has at most one collection a day, so the set stays small.
+    collections = listed.groupBy("country").agg(F.collect_set("day").alias("days"))
+    spans = listed.where("id IS NOT NULL").groupBy("country", "id").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    ended = spans.join(collections, "country").withColumn("closed", F.array_min(F.filter("days", lambda d: d > F.col("last"))))
+    lengths = ended.select("country", (F.coalesce("closed", "last") - F.col("first")).cast("long").alias("days_open"), F.col("closed").isNotNull().alias("is_closed"))
+    counts = lengths.groupBy("country", "days_open").agg(F.count("*").alias("n"), F.count_if("is_closed").alias("n_closed"))
+    longer = Window.partitionBy("country").orderBy(F.desc("days_open"))
+    at_risk = counts.withColumn("n_at_risk", F.sum("n").over(longer)).where("n_closed > 0")
+    so_far = Window.partitionBy("country").orderBy("days_open")
+    still = F.product(1 - F.col("n_closed") / F.col("n_at_risk")).over(so_far)
+    return at_risk.select("country", "days_open", "n_at_risk", "n_closed", still.alias("share_still_open")).orderBy("country", "days_open")

@@ -26,15 +26,17 @@ as the cross-check of the histogram method.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labourlens.config import MIN_POSTINGS_FOR_PREMIUM
 from labourlens.functions.dictionary import SKILL_NAMES
 from labourlens.functions.numeric import whole
-from labourlens.operators.medians import approx_median, histogram_medians
+from labourlens.operators.medians import approx_median, histogram_medians, histogram_values
 from labourlens.plans.transform import SKILLS_COLUMN
 from labourlens.session import work_dir
 
@@ -100,7 +102,8 @@ def _frequent_with_complement(hist: DataFrame, by: Sequence[str], min_postings:
     return counts.filter(F.col("n_postings") < total).select(*by, "skill", "n_postings")
 
 
-def _premium(tagged: DataFrame, by: Sequence[str], min_postings: int) -> DataFrame:
+def _cohorts(tagged: DataFrame, by: Sequence[str], min_postings: int) -> tuple[DataFrame, DataFrame]:
+    """The frequent skills, and the salary histograms of the jobs ``with`` and ``without`` each (``side``)."""
     by = list(by)
     counted = _histogram(tagged, by, F.col("salary_eur"))
     frequent = _frequent_with_complement(counted, by, min_postings)
@@ -118,7 +121,12 @@ def _premium(tagged: DataFrame, by: Sequence[str], min_postings: int) -> DataFra
                 (F.col("n_all") - F.coalesce(F.col("n_with"), F.lit(0))).alias("n"))
         .filter(F.col("n") > 0)
     )
-    both = hist_with.select(*by, "skill", F.lit("with").alias("side"), "v", "n").unionByName(without)
+    return frequent, hist_with.select(*by, "skill", F.lit("with").alias("side"), "v", "n").unionByName(without)
+
+
+def _premium(tagged: DataFrame, by: Sequence[str], min_postings: int) -> DataFrame:
+    by = list(by)
+    frequent, both = _cohorts(tagged, by, min_postings)
     meds = histogram_medians(both, by + ["skill", "side"], "v", "n", "m", "salaried")
     stats = meds.groupBy(*by, "skill").agg(
         F.max(F.when(F.col("side") == "with", F.col("m"))).alias("_m_with"),
@@ -159,6 +167,62 @@ def skill_premium_by_country(tagged: DataFrame, min_postings: int = MIN_POSTINGS
     return _report(_premium(tagged, ["country"], min_postings), ["country"])
 
 
+def sure_rank(n: int, doubt: float = 0.0125) -> int | None:
+    """The rank k for which a median surely lies between the k-th smallest and the k-th largest of ``n`` values.
+
+    It is the largest k for which fewer than k heads in n tosses of a fair coin have a
+    probability of at most ``doubt``, so the median is missed on either side that rarely.
+    """
+
+    def at_most(heads: int) -> float:
+        part = total = math.exp(math.lgamma(n + 1) - math.lgamma(heads + 1) - math.lgamma(n - heads + 1) - n * math.log(2))
+        while heads and part > total * 1e-17:
+            part *= heads / (n - heads + 1)
+            total += part
+            heads -= 1
+        return total
+
+    k = max(0, int(n / 2 - 1.2 * math.sqrt(n)))
+    while k and at_most(k - 1) > doubt:
+        k -= 1
+    while 2 * k < n and at_most(k) <= doubt:
+        k += 1
+    return k or None
+
+
+def premium_ranges(tagged: DataFrame, min_postings: int = MIN_POSTINGS_FOR_PREMIUM) -> DataFrame:
+    """How sure each skill's premium is: a range for the difference that holds in 95 of 100 cases.
+
+    The median of each cohort lies between two of its salaries (``with_low`` to
+    ``with_high``, ``without_low`` to ``without_high``) with 97.5 per cent, whatever the
+    salaries' distribution; cohorts below seven salaries have no range. The difference
+    is clear when its range does not hold 0. Only ``diff_eur`` is rounded.
+    """
+
+    @F.pandas_udf("long")
+    def rank(counts: pd.Series) -> pd.Series:
+        known = {n: sure_rank(int(n)) for n in counts.unique()}
+        return counts.map(known).astype("Int64")
+
+    frequent, both = _cohorts(tagged, [], min_postings)
+    totals = both.groupBy("skill", "side").agg(F.sum("n").alias("_all")).withColumn("_rank", rank("_all"))
+    ranked = both.join(totals, ["skill", "side"])
+    ranges = histogram_values(ranked, ["skill", "side", "_rank"], lambda n: F.col("_rank") - 1, lambda n: n - F.col("_rank"))
+    sides = ranges.groupBy("skill").agg(*[
+        F.max(F.when(F.col("side") == side, F.col(at))).alias(f"{side}_{name}")
+        for side in ("with", "without") for at, name in (("_lo", "low"), ("_hi", "high"))
+    ])
+    meds = histogram_medians(both, ["skill", "side"], out="m").groupBy("skill").agg(
+        (F.max(F.when(F.col("side") == "with", F.col("m"))) - F.max(F.when(F.col("side") == "without", F.col("m")))).alias("diff")
+    )
+    out = frequent.select("skill").join(meds, "skill", "left").join(sides, "skill", "left")
+    low, high = F.col("with_low") - F.col("without_high"), F.col("with_high") - F.col("without_low")
+    return out.select(
+        "skill", whole("diff").alias("diff_eur"), "with_low", "with_high", "without_low", "without_high",
+        low.alias("diff_low"), high.alias("diff_high"), F.coalesce((low > 0) | (high < 0), F.lit(False)).alias("is_clear"),
+    ).orderBy(F.col("diff_eur").desc_nulls_last(), "skill")
+
+
 def approx_skill_premium(tagged: DataFrame, min_postings: int = MIN_POSTINGS_FOR_PREMIUM) -> DataFrame:
     """The pooled premium with approximate medians (rank error at most 1/10000 of each cohort).
 

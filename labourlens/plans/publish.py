@@ -102,6 +102,18 @@ def write_resume_plan(grid: DataFrame, files: DataFrame, target: str) -> DataFra
     return pending.orderBy("country", "search_query", "page")
 
 
+def write_daily_fetches(grid: DataFrame, files: DataFrame, yields: DataFrame, target: str) -> DataFrame:
+    """Write each day's request list to a folder of its own under ``target``; return all of them in order.
+
+    Pages that landed damaged are requested again. ``yields`` comes from ``phrase_yield``.
+    """
+    from labourlens.plans.fetch import outstanding_pages, plan_daily_fetches
+
+    plan = plan_daily_fetches(outstanding_pages(grid, files), yields)
+    plan.write.mode("overwrite").partitionBy("fetch_day").parquet(target)
+    return files.sparkSession.read.schema(plan.schema).parquet(target).select(*plan.columns).orderBy("call_no")
+
+
 def publish_exports(tagged: DataFrame, target: str) -> DataFrame:
     """Write the three BI feeds as CSV under ``target`` and return the long skills export read back.
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labourlens.plans import analyses as A
+from labourlens.plans import employers as Em
 from labourlens.plans import fetch as F_
 from labourlens.plans import findings as Fi
 from labourlens.plans import history as H
@@ -417,3 +418,29 @@ def skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def adjusted_skill_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each frequent skill adds to pay with country, junior level and other skills held equal."""
     return S.adjusted_skill_premium(tagged_jobs(spark, data_dir))
+
+
+def premium_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each skill of the premium: the range in which the salary difference surely lies."""
+    return P.premium_ranges(tagged_jobs(spark, data_dir))
+
+
+def unseen_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: an estimate of the postings that no search has found yet."""
+    return F_.unseen_postings(page_audit(spark, data_dir), raw_postings_once(spark, data_dir))
+
+
+def plan_daily_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the outstanding page requests of each day, the most promising first; return them all."""
+    grid = L.read_table(spark, data_dir, "search_grid")
+    return Pub.write_daily_fetches(grid, page_files(spark, data_dir), phrase_yield(spark, data_dir), work_dir(spark, "daily-fetches"))
+
+
+def posting_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: the share of postings still listed after a number of days."""
+    return H.posting_lifetimes(page_files(spark, data_dir))
+
+
+def resolve_employers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of an employer's name with the employer that it stands for."""
+    return Em.resolve_employers(tagged_jobs(spark, data_dir))

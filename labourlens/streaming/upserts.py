@@ -25,7 +25,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labourlens.functions import dictionary as D
+from labourlens.functions.numeric import whole
 from labourlens.operators.dedup import dedup_first
+from labourlens.operators.medians import histogram_medians
 from labourlens.plans.transform import (
     JOBS_COLUMNS,
     SKILLS_COLUMN,
@@ -36,6 +38,9 @@ from labourlens.plans.transform import (
 )
 from labourlens.sources.landing import parse_pages, raw_postings
 
+# The postings whose salary medians are kept: all, junior ones, and those whose employer states the salary.
+SALARY_COHORTS = ("all", "junior", "stated")
+
 # Raw fields of a posting copy, ordered so that the smallest struct is the kept copy.
 COPY_FIELDS = (
     "file_name", "pos", "country", "search_query", "title", "description", "created",
@@ -209,6 +214,32 @@ def tag_copies(files: DataFrame) -> DataFrame:
     return tagged.select("id", "file_name", "pos", "country", F.array_join(SKILLS_COLUMN, "\n").alias("tags"))
 
 
+def salary_copies(files: DataFrame, rates: DataFrame) -> DataFrame:
+    """Every posting copy with an id, reduced to what the salary medians need (batch or streaming input)."""
+    copies = raw_postings(files).filter(F.col("id").isNotNull()).select(
+        "id", "file_name", "pos", "country", D.is_junior(F.coalesce(F.col("title"), F.lit(""))).alias("is_junior"),
+        F.col("predicted").alias("salary_is_predicted"), salary_mid(F.col("salary_min"), F.col("salary_max")).alias("salary_mid"),
+    )
+    return with_euro_salary(copies, rates).drop("salary_mid")
+
+
+def medians_from_totals(totals: DataFrame) -> DataFrame:
+    """The salary medians from running counts per (country, cohort, salary ``v``), where the cohort "" counts all postings."""
+    t = totals.filter(F.col("jobs") > 0)
+    values = t.filter(F.col("cohort") != "")
+    cohorts = histogram_medians(values, ["country", "cohort"], "v", "jobs", "m", "n").groupBy("country").agg(
+        *[F.max(F.when(F.col("cohort") == name, F.col(of))).alias(f"{name}_{of}") for name in SALARY_COHORTS for of in ("m", "n")]
+    )
+    return t.filter(F.col("cohort") == "").select("country").join(cohorts, "country", "left").select(
+        "country",
+        whole("all_m").alias("median_salary_eur_all"),
+        whole("junior_m").alias("median_salary_eur_junior"),
+        whole("stated_m").alias("median_salary_eur_non_predicted"),
+        F.coalesce("all_n", F.lit(0)).cast("bigint").alias("n_with_salary"),
+        F.coalesce("stated_n", F.lit(0)).cast("bigint").alias("n_non_predicted"),
+    ).orderBy(F.col("median_salary_eur_all").desc_nulls_last(), "country")
+
+
 def overview_from_totals(totals: DataFrame) -> DataFrame:
     """The country overview from per-country running counts."""
     t = totals.filter(F.col("jobs") > 0)
@@ -285,3 +316,21 @@ def start_demand_stream(files: DataFrame, root: str, checkpoint: str, available_
     counted = changes.select("country", "sign", F.explode(tags).alias("skill"))
     return _start_totals(counted, ["country", "skill"], {"jobs": F.col("sign")}, demand_from_totals, "demand",
                          root, checkpoint, available_now, state_partitions)
+
+
+def start_medians_stream(files: DataFrame, rates: DataFrame, root: str, checkpoint: str, available_now: bool = True,
+                         state_partitions: int | None = None):
+    """Start the stream that keeps the exact salary medians per country current in ``root/medians``.
+
+    What is kept is how many postings have each salary, so a replaced copy's salary is
+    taken back like any other count, and the medians stay exact.
+    """
+    cohort = {"all": F.lit(True), "junior": F.col("is_junior"), "stated": F.col("salary_is_predicted") == F.lit(False)}
+    salary = F.col("salary_eur")
+    counted = [F.struct(F.lit("").alias("cohort"), F.lit(None).cast("double").alias("v"))]
+    counted += [
+        F.when(salary.isNotNull() & cohort[name], F.struct(F.lit(name).alias("cohort"), salary.alias("v"))) for name in SALARY_COHORTS
+    ]
+    changes = copy_changes(salary_copies(files, rates)).select("country", "sign", F.inline(F.array_compact(F.array(*counted))))
+    return _start_totals(changes, ["country", "cohort", "v"], {"jobs": F.col("sign")}, medians_from_totals, "medians",
+                         root, checkpoint, available_now, state_partitions)

@@ -176,3 +176,28 @@ def test_compact_keeps_the_current_view(spark, scratch_dir):
     base = spark.read.parquet(f"{scratch_dir}/base")
     assert base.count() == base.select("id").distinct().count()
     assert _rows(base.select(*T.JOBS_COLUMNS)) == _rows(upserts.current_jobs(spark, root))
+
+
+def test_stream_medians_equal_batch(spark, scratch_dir):
+    files, rates = Q.page_files(spark, data_dir("odd")), Q.currency_rates(spark, data_dir("odd"))
+    root = f"{scratch_dir}/state"
+    _run_in_slices(spark, files, scratch_dir, lambda s, c: upserts.start_medians_stream(s, rates, root, c))
+    assert _rows(spark.read.parquet(f"{root}/medians")) == _rows(Q.salary_medians(spark, data_dir("odd")))
+
+
+def test_stream_medians_take_replaced_salaries_back(spark, scratch_dir):
+    def landed(*pages):
+        return files_df(spark, [(name, page(results)) for name, results in pages])
+
+    rates, root, landing = rates_df(spark), f"{scratch_dir}/state", f"{scratch_dir}/landing"
+    seen = []
+    for i, files in enumerate([
+        landed(("it_a_p5.json", [posting("1", salary_min=10), posting("2", salary_min=30), posting("3")]), ("nl_a_p1.json", [posting("4", salary_min=5)])),
+        landed(("it_a_p4.json", [posting("2", "Junior", salary_min=50)]), ("it_a_p3.json", [posting("4")])),  # 2 pays more, 4 leaves nl
+        landed(("it_a_p1.json", [posting("1"), posting("2")]), ("it_a_p5.json", [posting("1", salary_min=10)])),  # no salary left
+    ]):
+        files.write.parquet(f"{landing}/{i}")
+        upserts.start_medians_stream(parquet_batches_stream(spark, f"{landing}/*"), rates, root, f"{scratch_dir}/checkpoint").awaitTermination()
+        rows = spark.read.parquet(f"{root}/medians").orderBy("country").collect()
+        seen.append([(r.country, r.median_salary_eur_all, r.median_salary_eur_junior, r.n_with_salary) for r in rows])
+    assert seen == [[("it", 20, None, 2), ("nl", 5, None, 1)], [("it", 30, 50, 2)], [("it", None, None, 0)]]
