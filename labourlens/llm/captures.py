@@ -31,14 +31,9 @@ def payload_digest(payload: Column) -> Column:
     return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", _BASE32)
 
 
-def revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """Which pages repeat the payload of a page with a smaller id: ``page_id``, ``digest``, ``first_id``.
-
-    ``pages`` has ``page_id``, ``digest`` and ``bytes``. Payloads below ``least_bytes`` are never repeats.
-    """
-    large = pages.where(F.col("bytes") >= least_bytes).select("page_id", "digest")
-    first = large.groupBy("digest").agg(F.min("page_id").alias("first_id"))
-    return large.join(first, "digest").where("page_id != first_id").select("page_id", "digest", "first_id").distinct()
+def first_with_payload(pages: DataFrame, place: Column) -> DataFrame:
+    """For each payload that several pages have: its ``digest`` and the ``first`` page by ``place``, which the others revisit."""
+    return pages.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("pages")).where("pages > 1").drop("pages")
 
 
 def write_archives(records: DataFrame, path: str, records_per_file: int = 20_000) -> None:
@@ -146,3 +141,19 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     placed = placed.select(F.coalesce("capture_id", "far_id", "record_id").alias("capture_id"), record.alias("record"))
     kinds = [F.collect_list(F.when(F.col("record.type") == kind, F.col("record"))).alias(name) for kind, name in (("request", "requests"), ("metadata", "metadata"))]
     return main.join(placed.groupBy("capture_id").agg(*kinds), "capture_id", "full")
+
+
+def with_full_payload(captures: DataFrame) -> DataFrame:
+    """``captures`` with ``payload_bytes`` and ``payload_digest`` of the full payload.
+
+    ``main`` needs ``bytes`` and ``measured`` (size and digest of its own payload). A
+    revisit has no payload of its own: its figures are those of the response that it
+    names, where the archives hold that. Records that share a name count as one.
+    """
+    full = captures.where("main.type = 'response'").groupBy(F.col("main.record_id").alias("full_id")).agg(
+        F.min(F.struct("main.bytes", "main.measured")).alias("full")
+    )
+    named = captures.join(full, F.when(F.col("main.type") == "revisit", F.col("main.refers_to")) == F.col("full_id"), "left")
+    return named.select(
+        *captures.columns, F.coalesce("full.bytes", "main.bytes").alias("payload_bytes"), F.coalesce("full.measured", "main.measured").alias("payload_digest")
+    )

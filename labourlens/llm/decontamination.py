@@ -1,10 +1,12 @@
 """Benchmark passages inside documents: SimHash finds them, weighted shingles confirm them.
 
 Every benchmark item and every window of an item's length in a document has a 64-bit
-SimHash of its words. An index cuts fingerprints into eight blocks of a byte: two that
-differ in at most 15 bits agree in some block up to one bit, so looking up each block
-and its one-bit neighbours finds every item within that radius. The shingles of a window
-found this way are then compared with the item's, each weighted by its occurrences.
+SimHash of its words. Fingerprints are cut into eight blocks of a byte, and an index
+sorts the items by each block: two fingerprints that differ in at most 23 bits agree in
+some block up to two bits, so looking up each block's value and its neighbours finds every
+item within that radius. The shingles of a window found this way are then compared with
+the item's, each weighted by its occurrences. Of windows that reach the wanted similarity,
+fewer than one in a thousand lie outside the radius.
 
 Windows that have no shingle in common with any item cannot be similar to one, so only
 windows around shared shingles are fingerprinted.
@@ -25,13 +27,14 @@ from labourlens.llm.membership import without_ids
 from labourlens.llm.tables import stored
 from labourlens.llm.words import WordHashes, hash_words, shingle_hashes
 
-RADIUS = 15
+RADIUS = 23
 #: Characters of benchmark items that one pass over the documents looks for, about.
 PASS_CHARS = 16_000_000
 #: Words that are fingerprinted at a time.
 STRETCH = 8_192
 _BLOCKS = 8
-_NEAR = np.array([[bin(a ^ b).count("1") <= RADIUS // _BLOCKS for b in range(256)] for a in range(256)])
+#: What a block's value may differ by.
+_NEAR = np.array([x for x in range(256) if x.bit_count() <= RADIUS // _BLOCKS], np.uint8)
 _SEPARATORS = re.compile(r"[\W_]+")
 
 
@@ -53,6 +56,12 @@ def window_prints(sums: np.ndarray, starts: np.ndarray, length: int) -> np.ndarr
     return np.packbits(sums[starts + length] > sums[starts], axis=1)
 
 
+def block_index(prints: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each block, the fingerprints in the order of its values, and where each value starts."""
+    orders = [np.argsort(prints[:, block], kind="stable") for block in range(_BLOCKS)]
+    return [(order, np.searchsorted(prints[order, block], np.arange(257))) for block, order in enumerate(orders)]
+
+
 class Items:
     """Benchmark items by length, ready to be looked for."""
 
@@ -71,15 +80,19 @@ class Items:
             by_length.setdefault(len(hashes), []).append((item, Counter(shingles.tolist()), print_))
         self.shared = {size: np.unique(np.concatenate(x)) for size, x in shared.items()}
         self.by_length = {n: ([x[:2] for x in found], np.array([x[2] for x in found])) for n, found in by_length.items()}
+        self.index = {n: block_index(prints) for n, (_, prints) in self.by_length.items()}
         self.longest = max(by_length, default=0)
 
     def candidates(self, prints: np.ndarray, length: int) -> Iterator[tuple[int, int]]:
         """Pairs of window and item whose fingerprints differ in at most ``RADIUS`` bits."""
-        own = self.by_length[length][1]
-        near = np.zeros((len(prints), len(own)), bool)
-        for block in range(_BLOCKS):
-            near |= _NEAR[own[:, block]].T[prints[:, block]]
-        window, item = np.nonzero(near)
+        own, pairs = self.by_length[length][1], []
+        for block, (order, start) in enumerate(self.index[length]):
+            value = prints[:, block, None] ^ _NEAR
+            first, times = start[value].ravel(), (start[value + np.int64(1)] - start[value]).ravel()
+            window = np.repeat(np.arange(len(prints)), times.reshape(value.shape).sum(1))
+            place = np.arange(len(window)) + np.repeat(first - np.cumsum(times) + times, times)
+            pairs.append(window * len(own) + order[place])
+        window, item = np.divmod(np.unique(np.concatenate(pairs)), len(own))
         apart = np.bitwise_count(prints[window] ^ own[item]).sum(1)
         close = apart <= RADIUS
         return zip(window[close].tolist(), item[close].tolist(), strict=True)

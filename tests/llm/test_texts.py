@@ -6,7 +6,7 @@ import textwrap
 
 import pytest
 
-from labourlens.llm.decontamination import find_passages, without_passages
+from labourlens.llm.decontamination import Items, find_passages, without_passages
 from labourlens.llm.language_model import score_against_target
 from labourlens.llm.licence_texts import MIT, full_texts
 from labourlens.llm.licences import find_licences, known_licences
@@ -14,6 +14,7 @@ from labourlens.llm.mixing import mix_sources, mixed
 from labourlens.llm.near_duplicates import near_duplicates, spanning_links, without_near_duplicates
 from labourlens.llm.personal_data import find_personal_data, mask_personal_data, pattern_spans, train_tagger
 from labourlens.llm.toxicity import character_model, restore, restored_words, score_toxicity, without_toxic
+from labourlens.llm.words import WordHashes
 
 SCHEMA = "doc_id long, text string, source string, component_id long, taken string"
 WORDS = [a + b for a in ("ba", "de", "fi", "go", "lu", "mi", "no", "pe", "ra", "su") for b in ("k", "l", "m", "nt", "r", "s", "t", "x", "st", "ck")]
@@ -51,6 +52,19 @@ def test_near_duplicates(spark, docs):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_no_similar_passage_is_missed():
+    pick = random.Random(3)
+    for length in (14, 23, 32, 41, 50, 95) * 200:
+        item = [f"w{pick.randrange(3000)}" for _ in range(length)]
+        shingles, changed = length - 4, 0
+        while 100 * (shingles - changed - 1) >= 80 * (shingles + changed + 1):
+            changed += 1
+        start = pick.randrange(changed + 1)  # words changed at both ends, as many as 80 per cent allow
+        near = ["x"] * start + item[start : length - changed + start] + ["y"] * (changed - start)
+        found = Items([(1, " ".join(item))], 5).find(f"{prose(length, 9)} {' '.join(near)} {prose(length, 9)}", 80, WordHashes())
+        assert found and found[0][1] >= 0.8
+
+
 def test_links_span_what_similar_pairs_connect():
     import numpy as np
 
