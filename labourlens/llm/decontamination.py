@@ -8,8 +8,8 @@ item within that radius. The shingles of a window found this way are then compar
 the item's, each weighted by its occurrences. Of windows that reach the wanted similarity,
 fewer than one in a thousand lie outside the radius.
 
-Windows that have no shingle in common with any item cannot be similar to one, so only
-windows around shared shingles are fingerprinted.
+A window cannot be similar to an item unless most of its shingles are those of items, so
+only such windows are fingerprinted.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ RADIUS = 23
 PASS_CHARS = 16_000_000
 #: Words that are fingerprinted at a time.
 STRETCH = 8_192
+#: Up to this many items of one length are compared one by one, which finds the same as the index and is faster.
+FEW = 50
 _BLOCKS = 8
 #: What a block's value may differ by.
 _NEAR = np.array([x for x in range(256) if x.bit_count() <= RADIUS // _BLOCKS], np.uint8)
@@ -86,6 +88,9 @@ class Items:
     def candidates(self, prints: np.ndarray, length: int) -> Iterator[tuple[int, int]]:
         """Pairs of window and item whose fingerprints differ in at most ``RADIUS`` bits."""
         own, pairs = self.by_length[length][1], []
+        if len(own) <= FEW:
+            window, item = np.nonzero(np.bitwise_count(prints.view(np.uint64) ^ own.view(np.uint64).T) <= RADIUS)
+            return zip(window.tolist(), item.tolist(), strict=True)
         for block, (order, start) in enumerate(self.index[length]):
             value = prints[:, block, None] ^ _NEAR
             first, times = start[value].ravel(), (start[value + np.int64(1)] - start[value]).ravel()
@@ -106,26 +111,30 @@ class Items:
                 continue
             shingles = shingle_hashes(hashes, size)
             at = np.minimum(np.searchsorted(wanted, shingles), len(wanted) - 1)
-            hits = np.flatnonzero(wanted[at] == shingles)
+            every = hits = np.flatnonzero(wanted[at] == shingles)
             while len(hits):
                 # A stretch of the text around shared shingles, wide enough for every window over them.
                 first = max(0, int(hits[0]) - self.longest)
                 inside = hits[hits < first + self.longest + STRETCH]
                 last = min(len(hashes), int(inside[-1]) + size + self.longest)
-                self._scan(hashes[first:last], first, inside - first, size, percent, best)
+                near = every[np.searchsorted(every, first) : np.searchsorted(every, last - size, "right")]
+                self._scan(hashes[first:last], first, near - first, size, percent, best)
                 hits = hits[len(inside) :]
         return [(item, *found) for item, found in best.items()]
 
     def _scan(self, hashes: np.ndarray, first: int, hits: np.ndarray, size: int, percent: int, best: dict) -> None:
         sums = bit_sums(hashes)
+        shared = np.zeros(len(hashes) + 1, np.int64)
+        shared[hits + 1] = 1
+        shared = np.cumsum(shared)
         for length, (items, _) in self.by_length.items():
             if min(self.words, length) != size or length > len(hashes):
                 continue
-            # Windows that hold a shared shingle: between its last possible start and its own.
-            edge = np.zeros(len(hashes) + 2, np.int32)
-            np.add.at(edge, np.maximum(hits + size - length, 0), 1)
-            np.add.at(edge, hits + 1, -1)
-            starts = np.flatnonzero(np.cumsum(edge)[: len(hashes) - length + 1] > 0)
+            # A similar window shares most of its shingles with the item, so at least as many with all items.
+            runs = length - size + 1
+            starts = np.flatnonzero(100 * (shared[runs:] - shared[:-runs])[: len(hashes) - length + 1] >= percent * runs)
+            if not len(starts):
+                continue
             for window, item in self.candidates(window_prints(sums, starts, length), length):
                 start = int(starts[window])
                 name, wanted = items[item]

@@ -6,6 +6,7 @@ import textwrap
 
 import pytest
 
+from labourlens.llm import decontamination
 from labourlens.llm.decontamination import Items, find_passages, without_passages
 from labourlens.llm.language_model import score_against_target
 from labourlens.llm.licence_texts import MIT, full_texts
@@ -65,6 +66,14 @@ def test_no_similar_passage_is_missed():
         assert found and found[0][1] >= 0.8
 
 
+def test_index_finds_what_comparing_finds(monkeypatch):
+    items = Items([(i, prose(i, 30)) for i in range(200)], 5)
+    prints = items.by_length[30][1]
+    found = sorted(items.candidates(prints, 30))
+    monkeypatch.setattr(decontamination, "FEW", 1000)
+    assert found == sorted(items.candidates(prints, 30)) and len(found) > 200
+
+
 def test_links_span_what_similar_pairs_connect():
     import numpy as np
 
