@@ -2,8 +2,19 @@
 
 Both are bigram models over one vocabulary, counted and smoothed alike, so that the
 difference of their losses per word shows what is typical of the target texts rather
-than what is easy to predict. All words and word pairs are counted in tables, which grow
-with the texts, and joined to the documents' own pairs.
+than what is easy to predict. All words and word pairs count, however many there are.
+
+A word's loss after another is the sum of three parts: one for the word, one for the word
+before it, and a gain if the model has seen the pair more than once. The first two come
+from tables of words. Only the gains need the pairs, which are counted in packed form:
+
+1. Words are counted, and the texts are stored once as word numbers. Frequent words get
+   short numbers that every task knows; all others keep their hashes.
+2. Tasks count the pairs of their texts. Merged by pair, the counts give each pair's gain,
+   which is summed per text at once. Pairs of two very frequent words stand in most texts;
+   there are few of them, so their gains go to the texts instead.
+3. Pairs with a word outside the short numbers are counted and joined as plain rows. No such
+   pair is frequent, so none gathers in one task.
 """
 
 from __future__ import annotations
@@ -15,7 +26,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labourlens.llm.words import WordHashes, hash_words, mixed, word_hash, words_of
+from labourlens.llm.membership import IdFilter
+from labourlens.llm.tables import stored
+from labourlens.llm.word_pairs import COUNTS, LAST, WORD_BITS, count_pairs, starts, unpacked
+from labourlens.llm.words import WordHashes, hash_words, word_hash, words_of
 
 #: Occurrences from which a word pair counts in a model. Rarer ones tell of a single text.
 LEAST = 2
@@ -23,87 +37,226 @@ LEAST = 2
 SMOOTHING = 20.0
 #: Stands before the first word of a text.
 EDGE = np.uint64(word_hash(b""))
-#: Texts handled at a time.
-_TEXTS = 1_000
-_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+#: Words with short numbers, at most.
+VOCABULARY = 1_000_000
+#: A word is very frequent from this share of all words: at most a thousand are.
+FREQUENT = 0.001
+#: Words handled at a time, and words whose pairs are merged at a time, about.
+PORTION, BUCKET = 2_000_000, 4_000_000
 MODELS = ("target", "background")
+#: What a sum belongs to: a text, the word before, or a pair of very frequent words.
+TEXT, BEFORE, PAIR = range(3)
+SUMS = "kind int, key long, target double, background double"
 
 
-def _pairs(texts: pd.Series, known: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For all words of the texts together: the word before, the word, and the pair's key; and each text's word count."""
-    parts = [hash_words(words, known) for words in map(words_of, texts)]
-    sizes = np.array([len(x) for x in parts], np.int64)
-    word = np.concatenate([np.zeros(0, np.uint64), *parts])
-    before = np.concatenate([[EDGE], word[:-1]]).astype(np.uint64)[: len(word)]
-    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = EDGE
-    return before, word, mixed(before * _SPREAD + word), sizes
-
-
-def pair_counts(docs: DataFrame) -> DataFrame:
-    """Occurrences ``n`` of word pairs (``before``, ``word``), summed within batches only."""
+def _word_counts(docs: DataFrame) -> DataFrame:
+    """Occurrences ``n`` of each ``word`` (its hash), summed within tasks only."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = WordHashes()
+        known, parts, size = WordHashes(), [np.zeros(0, np.uint64)], 0
         for batch in batches:
-            before, word, pair, _ = _pairs(batch["text"], known)
-            _, at, n = np.unique(pair, return_index=True, return_counts=True)
-            yield pd.DataFrame({"before": before[at].view(np.int64), "word": word[at].view(np.int64), "n": n})
+            for text in batch["text"]:
+                parts.append(hash_words(words_of(text), known))
+                size += len(parts[-1])
+                if size > PORTION:
+                    yield table(parts)
+                    parts, size = parts[:1], 0
+        yield table(parts)
 
-    return docs.select("text").mapInPandas(count, "before long, word long, n long")
+    def table(parts: list[np.ndarray]) -> pd.DataFrame:
+        word, n = np.unique(np.concatenate(parts), return_counts=True)
+        return pd.DataFrame({"word": word.view(np.int64), "n": n})
 
+    return docs.select("text").mapInPandas(count, "word long, n long")
 
-def pair_losses(docs: DataFrame, target: DataFrame) -> DataFrame:
-    """Every word pair's negative log-probability under both models: ``pair``, ``target_loss``, ``background_loss``."""
-    both = pair_counts(target).select("*", F.col("n").alias("target"), F.lit(0).cast("long").alias("background"))
-    both = both.union(pair_counts(docs).select("*", F.lit(0).cast("long"), "n"))
-    # No key is null; said here, all uses below have the same plan, and the pairs are counted once.
-    pairs = both.where("before IS NOT NULL AND word IS NOT NULL").groupBy("before", "word").agg(*(F.sum(m).alias(m) for m in MODELS))
 
-    def kept(model: str) -> Column:
-        return F.when(F.col(model) >= LEAST, F.col(model)).otherwise(0)
+def _both(target: DataFrame, background: DataFrame) -> DataFrame:
+    """Counts ``n`` of two tables side by side, as ``target`` and ``background``."""
+    none = F.lit(0).cast("long")
+    keys = [c for c in target.columns if c != "n"]
+    rows = target.select(*keys, F.col("n").alias("target"), none.alias("background")).union(background.select(*keys, none, "n"))
+    return rows.groupBy(*keys).agg(*(F.sum(m).alias(m) for m in MODELS))
 
-    words = pairs.groupBy(F.col("word").alias("of")).agg(*(F.sum(m).alias(f"{m}_word") for m in MODELS))
-    follow = pairs.groupBy(F.col("before").alias("after")).agg(*(F.sum(kept(m)).alias(f"{m}_follow") for m in MODELS))
-    totals = words.agg(F.count("*").alias("size"), *(F.sum(f"{m}_word").alias(f"{m}_all") for m in MODELS))
-    joined = pairs.join(words, F.col("word") == F.col("of")).join(follow, F.col("before") == F.col("after")).crossJoin(F.broadcast(totals))
 
-    def loss(m: str) -> Column:
-        alone = (F.col(f"{m}_word") + 1) / (F.col(f"{m}_all") + F.col("size"))
-        return -F.log((kept(m) + SMOOTHING * alone) / (F.col(f"{m}_follow") + SMOOTHING))
+class _Vocabulary:
+    """All words with their counts (``words``), and the numbers of the frequent ones."""
 
-    return joined.select(F.xxhash64("before", "word").alias("pair"), *(loss(m).alias(f"{m}_loss") for m in MODELS))
+    def __init__(self, docs: DataFrame, target: DataFrame, most: int):
+        edge = docs.sparkSession.range(1).select(F.lit(int(EDGE.view(np.int64))).alias("word"), F.lit(0).cast("long").alias("target"), F.lit(0).cast("long").alias("background"))
+        self.words = stored(_both(_word_counts(target), _word_counts(docs)).union(edge), "words")
+        size, *self.totals = self.words.agg(F.count("*"), *(F.sum(m) for m in MODELS)).first()
+        self.spread = [max(total + size - 1, 1) for total in self.totals]
+        # Levels double the occurrences; the edge has none and is always among the frequent words.
+        level = F.coalesce(F.floor(F.log2(F.col("target") + F.col("background"))), F.lit(64))
+        sizes = {row.level: row["count"] for row in self.words.groupBy(level.alias("level")).count().collect()}
+        least = min((x for x in range(1, 65) if sum(n for at, n in sizes.items() if at >= x) <= most), default=64)
+        self.is_numbered = level >= least
+        self.has_rare = any(0 < at < least for at in sizes)
+        table = self.numbered(self.words)
+        self.hashes = table["word"].to_numpy(np.int64).view(np.uint64)
+        self.alone = np.stack([(table[m].to_numpy() + 1) / total for m, total in zip(MODELS, self.spread, strict=True)])
+        self.frequent = np.append((table["background"] >= FREQUENT * max(self.totals[1], 1)) | (self.hashes == EDGE), False)
+        self.edge = int(np.searchsorted(self.hashes, EDGE))
 
+    def numbered(self, words: DataFrame) -> pd.DataFrame:
+        """The rows of the numbered words, in the order of their numbers."""
+        table = words.where(self.is_numbered).toPandas()
+        return table.iloc[np.argsort(table["word"].to_numpy(np.int64).view(np.uint64))]
 
-def document_pairs(docs: DataFrame) -> DataFrame:
-    """How often each document has each word pair: ``row``, ``doc_id``, ``pair``, ``n``.
+    def alone_in(self, model: str) -> Column:
+        """A word's probability by itself."""
+        return (F.col(model) + 1) / F.lit(float(self.spread[MODELS.index(model)]))
 
-    Each document also has one row with its id and no occurrences, so that none is lost
-    for want of words; its key is the document's own, so that these rows spread.
-    """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _numbered_texts(docs: DataFrame, hashes: np.ndarray) -> DataFrame:
+    """Each text as word numbers of three bytes (``codes``); words without one are ``LAST``, with their hashes in ``others``."""
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
         for batch in batches:
-            for start in range(0, len(batch), _TEXTS):
-                part = batch.iloc[start : start + _TEXTS]
-                before, word, pair, sizes = _pairs(part["text"], known)
-                text = np.repeat(np.arange(len(part)), sizes)
-                order = np.lexsort((pair, text))
-                before, word, pair, text = before[order], word[order], pair[order], text[order]
-                first = np.flatnonzero(np.concatenate([[True], (pair[1:] != pair[:-1]) | (text[1:] != text[:-1])])[: len(pair)])
-                rows = part["row"].to_numpy(np.int64)
-                ids = part["doc_id"].astype("Int64")
-                yield pd.DataFrame({"row": rows, "doc_id": ids.array, "before": rows, "word": rows, "n": 0})
-                yield pd.DataFrame({
-                    "row": rows[text[first]], "doc_id": pd.array([pd.NA], "Int64").take(np.zeros(len(first), int)),
-                    "before": before[first].view(np.int64), "word": word[first].view(np.int64), "n": np.diff(np.append(first, len(pair))),
-                })
+            codes, others = [], []
+            for text in batch["text"]:
+                words = hash_words(words_of(text), known)
+                code = np.minimum(np.searchsorted(hashes, words), len(hashes) - 1)
+                other = hashes[code] != words
+                code[other] = LAST
+                codes.append(code.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].tobytes())
+                others.append(words[other].tobytes())
+            yield batch[["row", "doc_id"]].astype({"doc_id": "Int64"}).assign(codes=codes, others=others)
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    return rows.mapInPandas(count, "row long, doc_id long, before long, word long, n long").select("row", "doc_id", F.xxhash64("before", "word").alias("pair"), "n")
+    return stored(rows.mapInPandas(encode, "row long, doc_id long, codes binary, others binary"), "numbered-texts")
+
+
+def _portions(batches: Iterator[pd.DataFrame], edge: int) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]]:
+    """Texts of about ``PORTION`` words with, for all their words, the word before, the word, and the text's position."""
+    parts, size = [], 0
+
+    def together() -> tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]:
+        table = pd.concat(parts, ignore_index=True)
+        sizes = table["codes"].map(len).to_numpy(np.int64) // 3
+        wide = np.zeros((sizes.sum(), 4), np.uint8)
+        wide[:, :3] = np.frombuffer(b"".join(table["codes"]), np.uint8).reshape(-1, 3)
+        word = wide.view("<u4")[:, 0].astype(np.int64)
+        before = np.roll(word, 1)
+        before[(np.cumsum(sizes) - sizes)[sizes > 0]] = edge
+        return table, before, word, np.repeat(np.arange(len(table)), sizes)
+
+    for batch in batches:
+        for start in range(0, len(batch), 1000):
+            parts.append(batch.iloc[start : start + 1000])
+            size += parts[-1]["codes"].map(len).sum() // 3
+            if size > PORTION:
+                yield together()
+                parts, size = [], 0
+    if parts:
+        yield together()
+
+
+def _packed_counts(texts: DataFrame, frequent: np.ndarray, edge: int, buckets: int, wanted: bool) -> DataFrame:
+    """The pairs of numbered words in the texts, as rows of ``COUNTS``."""
+    columns = [part.split()[0] for part in COUNTS.split(", ")]
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for table, before, word, text in _portions(batches, edge):
+            use = (before != LAST) & (word != LAST)
+            before, word = before[use], word[use]
+            often = frequent[np.minimum(before, len(frequent) - 1)] & frequent[np.minimum(word, len(frequent) - 1)]
+            listed = np.zeros(len(word), bool) if wanted else ~often
+            yield pd.DataFrame(count_pairs(before << WORD_BITS | word, text[use], table["row"].to_numpy(np.int64), listed, buckets, wanted), columns=columns)
+
+    return texts.select("row", "codes").mapInPandas(count, COUNTS)
+
+
+def _gains(counts: DataFrame, hashes: np.ndarray, alone: np.ndarray, frequent: np.ndarray) -> DataFrame:
+    """Rows of ``SUMS``: gains per text and per pair of frequent words, and how often seen pairs follow each word."""
 
+    def sums(kind: int, keys: np.ndarray, values: np.ndarray) -> pd.DataFrame:
+        some = values.any(axis=0)
+        return pd.DataFrame({"kind": kind, "key": keys[some], "target": values[0, some], "background": values[1, some]})
 
-def score_against_target(docs: DataFrame, target: DataFrame) -> DataFrame:
+    def merge(table: pd.DataFrame) -> pd.DataFrame:
+        blobs = list(table.itertuples(index=False))
+        sizes = [blob.size for blob in blobs]
+        keys = np.concatenate([np.cumsum(unpacked(blob.pairs, blob.size)) for blob in blobs])
+        counts = np.concatenate([unpacked(blob.counts, blob.size) for blob in blobs])
+        wanted = np.repeat([blob.wanted for blob in blobs], sizes)
+        pairs, at = np.unique(keys, return_inverse=True)
+        seen = np.stack([np.bincount(at, counts * use, len(pairs)) for use in (wanted, ~wanted)])
+        seen[seen < LEAST] = 0
+        before, word = pairs >> WORD_BITS, pairs & LAST
+        gain = np.log1p(seen / (SMOOTHING * alone[:, word]))
+        first = starts(before)
+        often = frequent[before] & frequent[word]
+        found = [sums(BEFORE, hashes[before[first]].view(np.int64), np.add.reduceat(seen, first, axis=1)), sums(PAIR, pairs[often], gain[:, often])]
+        for blob, places in zip(blobs, np.split(at, np.cumsum(sizes)[:-1]), strict=True):
+            if blob.entries:
+                each = np.repeat(places, unpacked(blob.holders, blob.size))
+                text, times = unpacked(blob.texts, blob.entries), unpacked(blob.times, blob.entries)
+                total = np.stack([np.bincount(text, times * g[each], blob.n_rows) for g in gain])
+                found.append(sums(TEXT, np.cumsum(unpacked(blob.rows, blob.n_rows)), total))
+        return pd.concat(found, ignore_index=True)
+
+    return counts.groupBy("bucket").applyInPandas(merge, SUMS)
+
+
+def _rare_pairs(texts: DataFrame, hashes: np.ndarray, edge: int, repeated: IdFilter) -> DataFrame:
+    """Pairs (``before``, ``word``, by hash) with a word that has no number, where it may occur more than once; with ``row``."""
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for table, before, word, text in _portions(batches, edge):
+            full = hashes[np.minimum(word, len(hashes) - 1)]
+            full[word == LAST] = np.frombuffer(b"".join(table["others"]), np.uint64)
+            known = (word != LAST) | repeated.may_have(full.view(np.int64))
+            previous, known_before = np.roll(full, 1), np.roll(known, 1)
+            previous[before == edge], known_before[before == edge] = EDGE, True
+            use = ((word == LAST) | (before == LAST)) & known & known_before
+            yield pd.DataFrame({"row": table["row"].to_numpy()[text[use]], "before": previous[use].view(np.int64), "word": full[use].view(np.int64)})
+
+    return texts.select("row", "codes", "others").mapInPandas(find, "row long, before long, word long")
+
+
+def _rare_gains(texts: DataFrame, target: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
+    """What ``_gains`` gives, for the pairs with a word that has no number."""
+    repeated = IdFilter(vocabulary.words.where(~vocabulary.is_numbered & (F.col("target") + F.col("background") > 1)))
+    here, there = (stored(_rare_pairs(x, vocabulary.hashes, vocabulary.edge, repeated), "rare-pairs") for x in (texts, target))
+    seen = _both(*(x.groupBy("before", "word").agg(F.count("*").alias("n")) for x in (there, here))).where(F.greatest(*MODELS) >= LEAST)
+    alone = vocabulary.words.select("word", *(vocabulary.alone_in(m).alias(f"{m}_alone") for m in MODELS))
+    kept = {m: F.when(F.col(m) >= LEAST, F.col(m)).otherwise(0) for m in MODELS}
+    gains = seen.join(alone, "word").select("before", "word", *(F.log1p(kept[m] / (SMOOTHING * F.col(f"{m}_alone"))).alias(m) for m in MODELS))
+    per_text = here.join(gains, ["before", "word"]).select(F.lit(TEXT).alias("kind"), F.col("row").alias("key"), *MODELS)
+    return per_text.union(seen.select(F.lit(BEFORE), "before", *(kept[m].cast("double") for m in MODELS)))
+
+
+def _word_losses(texts: DataFrame, values: np.ndarray, edge: int, pairs: pd.DataFrame) -> DataFrame:
+    """Per text, the losses of its numbered words, less the gains of frequent pairs."""
+    pairs = pairs.sort_values("key")
+    keys, gains = np.append(pairs["key"].to_numpy(np.int64), -1), np.append(pairs[list(MODELS)].to_numpy(float).T, np.zeros((2, 1)), axis=1)
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for table, before, word, text in _portions(batches, edge):
+            place = np.searchsorted(keys[:-1], before << WORD_BITS | word)
+            place[keys[place] != before << WORD_BITS | word] = len(keys) - 1
+            before, word = (np.minimum(x, values.shape[1] - 1) for x in (before, word))
+            sums = [np.bincount(text, values[i][word] + values[2 + i][before] - gains[i][place], len(table)) for i in range(2)]
+            yield table[["row", "doc_id"]].astype({"doc_id": "Int64"}).assign(n_words=np.bincount(text, minlength=len(table)), target=sums[0], background=sums[1])
+
+    return texts.select("row", "doc_id", "codes").mapInPandas(add, "row long, doc_id long, n_words long, target double, background double")
+
+
+def _other_words(texts: DataFrame, edge: int) -> DataFrame:
+    """The words without a number: ``row``, ``word``, and whether another word follows (``leads``)."""
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for table, before, word, text in _portions(batches, edge):
+            other = word == LAST
+            leads = np.append(before[1:] != edge, False)[: len(word)]
+            yield pd.DataFrame({"row": table["row"].to_numpy()[text[other]], "word": np.frombuffer(b"".join(table["others"]), np.int64), "leads": leads[other]})
+
+    return texts.select("row", "codes", "others").mapInPandas(find, "row long, word long, leads boolean")
+
+
+def score_against_target(docs: DataFrame, target: DataFrame, vocabulary: int = VOCABULARY) -> DataFrame:
     """Every document's loss per word under both models, and their difference.
 
     ``docs`` needs ``doc_id`` and ``text``; ``target`` needs ``text`` and holds texts of
@@ -111,9 +264,32 @@ def score_against_target(docs: DataFrame, target: DataFrame) -> DataFrame:
     ``n_words``, ``target_loss``, ``background_loss`` and ``difference`` (target less
     background: the lower, the more like the target). Without words, the losses are
     null. Without target texts, the target model takes all words as equally likely.
-    One row is returned per input row.
+    One row is returned per input row. ``vocabulary`` bounds how many words every task
+    holds in memory; it does not change the result.
     """
-    found = document_pairs(docs).join(pair_losses(docs, target), "pair", "left")
-    sums = found.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.sum("n").alias("n_words"), *(F.sum(F.col("n") * F.col(f"{m}_loss")).alias(m) for m in MODELS))
+    known = _Vocabulary(docs, target, min(vocabulary, VOCABULARY))
+    texts = _numbered_texts(docs, known.hashes)
+    wanted = _numbered_texts(target.select(F.lit(None).cast("long").alias("doc_id"), "text"), known.hashes)
+    buckets = 16 + sum(known.totals) // BUCKET
+    counts = [_packed_counts(x, known.frequent, known.edge, buckets, x is wanted) for x in (wanted, texts)]
+    gains = _gains(counts[0].union(counts[1]), known.hashes, known.alone, known.frequent)
+    if known.has_rare:
+        gains = gains.union(_rare_gains(texts, wanted, known))
+    gains = stored(gains.groupBy("kind", "key").agg(*(F.sum(m).alias(m) for m in MODELS)), "pair-gains")
+
+    follow = gains.where(F.col("kind") == BEFORE).select(F.col("key").alias("word"), *(F.col(m).alias(f"{m}_follow") for m in MODELS))
+    losses = known.words.join(follow, "word", "left").select(
+        "word", *MODELS,
+        *((-F.log(SMOOTHING * known.alone_in(m))).alias(f"{m}_alone") for m in MODELS),
+        *(F.log(F.coalesce(f"{m}_follow", F.lit(0.0)) + SMOOTHING).alias(f"{m}_before") for m in MODELS),
+    )
+    parts = [f"{m}_{part}" for part in ("alone", "before") for m in MODELS]
+    values = np.append(known.numbered(losses)[parts].to_numpy(float).T, np.zeros((4, 1)), axis=1)
+    found = _word_losses(texts, values, known.edge, gains.where(F.col("kind") == PAIR).toPandas())
+    nothing = (F.lit(None).cast("long"), F.lit(0).cast("long"))
+    others = _other_words(texts, known.edge).join(losses.where(~known.is_numbered).select("word", *parts), "word")
+    found = found.union(others.select("row", *nothing, *(F.col(f"{m}_alone") + F.when(F.col("leads"), F.col(f"{m}_before")).otherwise(0) for m in MODELS)))
+    found = found.union(gains.where(F.col("kind") == TEXT).select("key", *nothing, *(-F.col(m) for m in MODELS)))
+    sums = found.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.sum("n_words").alias("n_words"), *(F.sum(m).alias(m) for m in MODELS))
     means = sums.select("doc_id", "n_words", *(F.when(F.col("n_words") > 0, F.col(m) / F.col("n_words")).alias(f"{m}_loss") for m in MODELS))
     return means.withColumn("difference", F.col("target_loss") - F.col("background_loss"))

@@ -3,6 +3,8 @@
 import math
 import random
 import textwrap
+from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -233,3 +235,33 @@ def test_language_model_keeps_rare_pairs(spark):
         wanted = -math.log((n + 20 * alone) / (texts + 20)) - 2 * math.log((n + 20 * alone) / (n + 20))
         assert losses[0][f"{model}_loss"] == pytest.approx(wanted / 3)
     assert len(losses) == 43 and losses[2].n_words == 0 and losses[2].difference is None
+
+
+@pytest.mark.parametrize("vocabulary", [1_000_000, 40, 1])
+def test_language_model_equals_plain_counts(spark, vocabulary):
+    # Made-up texts: repeated rows, missing texts and ids, and words from very frequent to unique.
+    texts = [f"{prose(i % 70, 40)} {prose(i % 7, 5)} unique{i} end" for i in range(200)] + ["", None, "unique3 unique4", "the the the"]
+    rows = [(None if i == 5 else i, text) for i, text in enumerate(texts)]
+    target = [(text,) for text in texts[:30]]
+    counts = {}
+    for model, part in (("target", texts[:30]), ("background", texts)):
+        pairs = Counter(pair for text in part for pair in pairwise(["", *(text or "").lower().split()]))
+        words, follow = Counter(), Counter()
+        for (before, word), n in pairs.items():
+            words[word] += n
+            follow[before] += n if n > 1 else 0
+        counts[model] = pairs, words, follow
+    size = len(counts["background"][1])
+
+    def loss(model, text):
+        pairs, words, follow = counts[model]
+        steps = list(pairwise(["", *text.lower().split()]))
+        alone = {w: (words[w] + 1) / (words.total() + size) for _, w in steps}
+        return -sum(math.log(((pairs[v, w] if pairs[v, w] > 1 else 0) + 20 * alone[w]) / (follow[v] + 20)) for v, w in steps) / len(steps)
+
+    found = score_against_target(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(target, "text string"), vocabulary).collect()
+    assert len(found) == len(rows)
+    found = {row.doc_id: row for row in found}
+    for doc, text in rows:
+        for model in counts:
+            assert found[doc][f"{model}_loss"] == (pytest.approx(loss(model, text)) if text else None)
