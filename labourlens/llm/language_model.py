@@ -100,7 +100,7 @@ class _Vocabulary:
 
     def numbered(self, words: DataFrame) -> pd.DataFrame:
         """The rows of the numbered words, in the order of their numbers."""
-        table = words.where(self.is_numbered).toPandas()
+        table = words.where(self.is_numbered).toArrow().to_pandas()
         return table.iloc[np.argsort(table["word"].to_numpy(np.int64).view(np.uint64))]
 
     def alone_in(self, model: str) -> Column:
@@ -285,7 +285,7 @@ def score_against_target(docs: DataFrame, target: DataFrame, vocabulary: int = V
     )
     parts = [f"{m}_{part}" for part in ("alone", "before") for m in MODELS]
     values = np.append(known.numbered(losses)[parts].to_numpy(float).T, np.zeros((4, 1)), axis=1)
-    found = _word_losses(texts, values, known.edge, gains.where(F.col("kind") == PAIR).toPandas())
+    found = _word_losses(texts, values, known.edge, gains.where(F.col("kind") == PAIR).toArrow().to_pandas())
     nothing = (F.lit(None).cast("long"), F.lit(0).cast("long"))
     others = _other_words(texts, known.edge).join(losses.where(~known.is_numbered).select("word", *parts), "word")
     found = found.union(others.select("row", *nothing, *(F.col(f"{m}_alone") + F.when(F.col("leads"), F.col(f"{m}_before")).otherwise(0) for m in MODELS)))
