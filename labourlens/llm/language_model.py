@@ -92,15 +92,15 @@ class _Vocabulary:
         least = min((x for x in range(1, 65) if sum(n for at, n in sizes.items() if at >= x) <= most), default=64)
         self.is_numbered = level >= least
         self.has_rare = any(0 < at < least for at in sizes)
-        table = self.numbered(self.words)
+        table = self.numbered(self.words, *MODELS)
         self.hashes = table["word"].to_numpy(np.int64).view(np.uint64)
         self.alone = np.stack([(table[m].to_numpy() + 1) / total for m, total in zip(MODELS, self.spread, strict=True)])
         self.frequent = np.append((table["background"] >= FREQUENT * max(self.totals[1], 1)) | (self.hashes == EDGE), False)
         self.edge = int(np.searchsorted(self.hashes, EDGE))
 
-    def numbered(self, words: DataFrame) -> pd.DataFrame:
-        """The rows of the numbered words, in the order of their numbers."""
-        table = words.where(self.is_numbered).toArrow().to_pandas()
+    def numbered(self, words: DataFrame, *columns: Column | str) -> pd.DataFrame:
+        """Columns of the numbered words, in the order of their numbers."""
+        table = words.where(self.is_numbered).select("word", *columns).toArrow().to_pandas()
         return table.iloc[np.argsort(table["word"].to_numpy(np.int64).view(np.uint64))]
 
     def alone_in(self, model: str) -> Column:
@@ -125,7 +125,7 @@ def _numbered_texts(docs: DataFrame, hashes: np.ndarray) -> DataFrame:
             yield batch[["row", "doc_id"]].astype({"doc_id": "Int64"}).assign(codes=codes, others=others)
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    return stored(rows.mapInPandas(encode, "row long, doc_id long, codes binary, others binary"), "numbered-texts")
+    return stored(rows.mapInPandas(encode, "row long, doc_id long, codes binary, others binary"), "numbered-texts", compression="zstd")
 
 
 def _portions(batches: Iterator[pd.DataFrame], edge: int) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]]:
@@ -168,7 +168,7 @@ def _packed_counts(texts: DataFrame, frequent: np.ndarray, edge: int, buckets: i
     return texts.select("row", "codes").mapInPandas(count, COUNTS)
 
 
-def _gains(counts: DataFrame, hashes: np.ndarray, alone: np.ndarray, frequent: np.ndarray) -> DataFrame:
+def _gains(counts: DataFrame, buckets: int, hashes: np.ndarray, alone: np.ndarray, frequent: np.ndarray) -> DataFrame:
     """Rows of ``SUMS``: gains per text and per pair of frequent words, and how often seen pairs follow each word."""
 
     def sums(kind: int, keys: np.ndarray, values: np.ndarray) -> pd.DataFrame:
@@ -197,7 +197,8 @@ def _gains(counts: DataFrame, hashes: np.ndarray, alone: np.ndarray, frequent: n
                 found.append(sums(TEXT, np.cumsum(unpacked(blob.rows, blob.n_rows)), total))
         return pd.concat(found, ignore_index=True)
 
-    return counts.groupBy("bucket").applyInPandas(merge, SUMS)
+    # A task merges several buckets, one after another, and sums up their gains before they move on.
+    return counts.repartition(1 + buckets // 4, "bucket").groupBy("bucket").applyInPandas(merge, SUMS)
 
 
 def _rare_pairs(texts: DataFrame, hashes: np.ndarray, edge: int, repeated: IdFilter) -> DataFrame:
@@ -272,7 +273,7 @@ def score_against_target(docs: DataFrame, target: DataFrame, vocabulary: int = V
     wanted = _numbered_texts(target.select(F.lit(None).cast("long").alias("doc_id"), "text"), known.hashes)
     buckets = 16 + sum(known.totals) // BUCKET
     counts = [_packed_counts(x, known.frequent, known.edge, buckets, x is wanted) for x in (wanted, texts)]
-    gains = _gains(counts[0].union(counts[1]), known.hashes, known.alone, known.frequent)
+    gains = _gains(counts[0].union(counts[1]), buckets, known.hashes, known.alone, known.frequent)
     if known.has_rare:
         gains = gains.union(_rare_gains(texts, wanted, known))
     gains = stored(gains.groupBy("kind", "key").agg(*(F.sum(m).alias(m) for m in MODELS)), "pair-gains")
@@ -284,7 +285,7 @@ def score_against_target(docs: DataFrame, target: DataFrame, vocabulary: int = V
         *(F.log(F.coalesce(f"{m}_follow", F.lit(0.0)) + SMOOTHING).alias(f"{m}_before") for m in MODELS),
     )
     parts = [f"{m}_{part}" for part in ("alone", "before") for m in MODELS]
-    values = np.append(known.numbered(losses)[parts].to_numpy(float).T, np.zeros((4, 1)), axis=1)
+    values = np.append(known.numbered(losses, *(F.col(part).cast("float") for part in parts))[parts].to_numpy().T, np.zeros((4, 1), np.float32), axis=1)
     found = _word_losses(texts, values, known.edge, gains.where(F.col("kind") == PAIR).toArrow().to_pandas())
     nothing = (F.lit(None).cast("long"), F.lit(0).cast("long"))
     others = _other_words(texts, known.edge).join(losses.where(~known.is_numbered).select("word", *parts), "word")
