@@ -8,7 +8,7 @@ from itertools import pairwise
 
 import pytest
 
-from labourlens.llm import decontamination
+from labourlens.llm import decontamination, queries
 from labourlens.llm.decontamination import Items, find_passages, without_passages
 from labourlens.llm.language_model import score_against_target
 from labourlens.llm.licence_texts import MIT, full_texts
@@ -179,6 +179,15 @@ def test_pattern_spans():
     assert pattern_spans("1" * 300_000 + "a" * 300_000 + "@") == []
 
 
+def test_personal_data_counts_are_those_of_the_patterns(spark, scratch_dir, monkeypatch):
+    """What the tagger adds stands in the spans, not in the counts."""
+    spark.range(1).write.parquet(f"{scratch_dir}/documents.parquet")
+    found = spark.createDataFrame([(1, "email:0:5", "email:0:5,phone:9:21")], "doc_id long, pattern_spans string, spans string")
+    monkeypatch.setattr(queries.personal_data, "find_personal_data", lambda docs: found)
+    row = queries.personal_data_spans(spark, scratch_dir).first()
+    assert (row.n_email, row.n_phone, row.spans) == (1, 0, "email:0:5,phone:9:21")
+
+
 def test_personal_data(spark, docs):
     # Made-up addresses and numbers.
     rows = [(i, f"{prose(i, 30)} user{i}@mail.example.com {prose(i, 5)} 10.0.{i}.7 end", "a", 1, "") for i in range(30, 60)]
