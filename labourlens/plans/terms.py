@@ -16,6 +16,8 @@ from labourlens.plans.transform import search_text
 
 #: Words of a run that is looked up, at most; longer terms are looked up by their first words.
 LONGEST_RUN = 8
+#: Hashes of terms that every task holds at most, to tell which runs of words are worth moving.
+KNOWN_EVERYWHERE = 2_000_000
 _WORD = WORD_CHAR + "+"
 _SIGN = "[^\\p{L}\\p{N}_" + WHITESPACE_CLASS + "]"
 
@@ -53,12 +55,17 @@ def tag_from_terms(jobs: DataFrame, terms: DataFrame) -> DataFrame:
     if 0 in lengths:
         keys.append(F.transform(F.regexp_extract_all("text", F.lit(_SIGN), F.lit(0)), lambda sign: F.xxhash64(sign)))
     looked_up = texts.withColumn("words", _words(F.col("text"))).select("id", F.explode(F.array_distinct(F.concat(*keys))).alias("key"))
-    found = looked_up.join(known.select("term", "key"), "key").groupBy("id").agg(F.collect_set("term").alias("terms"))
+    # A text has hundreds of runs and few terms. Sizes guessed from the compressed texts would have
+    # Spark gather all runs, or all texts, on the driver; so each join says how it is done.
+    hashes = known.select("key").distinct()
+    if hashes.count() <= KNOWN_EVERYWHERE:
+        looked_up = looked_up.join(F.broadcast(hashes), "key", "left_semi")
+    found = looked_up.hint("merge").join(known.select("term", "key"), "key").groupBy("id").agg(F.collect_set("term").alias("terms"))
 
     def mentions(term: Column) -> Column:
         literal = F.concat(F.lit("\\Q"), F.replace(term, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
         return F.regexp_like("text", F.concat(F.lit(WORD_START), literal, F.lit(WORD_END)))
 
     # The terms of a job are those that its own text may hold, so the list stays small.
-    both = texts.join(found, "id").select("id", "text", F.explode("terms").alias("term"))
+    both = texts.hint("merge").join(found, "id").select("id", "text", F.explode("terms").alias("term"))
     return both.where(mentions(F.col("term"))).select(F.col("id").alias("job_id"), "term").distinct()

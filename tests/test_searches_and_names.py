@@ -167,6 +167,15 @@ def test_terms(spark):
     assert tag_from_terms(jobs, spark.createDataFrame([], "name string")).count() == tag_from_terms(jobs.limit(0), jobs.select("title")).count() == 0
 
 
+def test_texts_stay_off_the_driver(spark, scratch_dir, capsys):
+    """Alike texts make a tiny file, which must not pass for a table small enough to gather."""
+    spark.range(50).selectExpr("CAST(id AS STRING) id", "'data analyst' title", "repeat('sql and more ', 100) description").write.parquet(f"{scratch_dir}/jobs")
+    spark.createDataFrame([("sql",)], "name string").write.parquet(f"{scratch_dir}/terms")
+    tag_from_terms(spark.read.parquet(f"{scratch_dir}/jobs"), spark.read.parquet(f"{scratch_dir}/terms")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") == 2 and plan.count("BroadcastExchange") == 1
+
+
 def plain_tags(texts, terms):
     def word(char):
         return char.isalnum() or char == "_"
