@@ -71,6 +71,13 @@ def test_term_scan_equals_one_scan_per_tag(texts):
         assert r["skills"] == r["brute"]
 
 
+def test_exploded_tags_scan_the_text_once(spark):
+    texts = spark.range(3).select(F.concat(F.lit("SQL and Python "), F.col("id")).alias("t"))
+    tags = D.with_flags_and_tags(texts, "t", F.col("t"), "skills").select(F.explode("skills").alias("skill"))
+    assert tags._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+    assert sorted(r["skill"] for r in tags.collect()) == ["python"] * 3 + ["sql"] * 3
+
+
 def test_flags(spark):
     from labourlens.plans.transform import search_text
 
