@@ -7,7 +7,8 @@ replaces every column and all of the posting's tags. New ids are inserted and
 nothing else changes, so merging the same batch twice is a no-op.
 
 Only the batch and the narrow provenance table are shuffled on ``id``; rows of
-untouched jobs pass through an anti join.
+untouched jobs pass through an anti join. Tagged jobs are stored once before they are
+split into the three tables, so that pages are parsed and texts scanned once.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labourlens.llm.tables import stored
 from labourlens.plans.transform import JOBS_COLUMNS, SKILLS_COLUMN
 from labourlens.streaming.upserts import jobs_from_copies, kept_copies
 
@@ -40,7 +42,7 @@ def tables_from_tagged(tagged_with_provenance: DataFrame) -> JobTables:
 
 def build_tables(files: DataFrame, rates: DataFrame) -> JobTables:
     """The three tables from landed files (a full rebuild)."""
-    return tables_from_tagged(jobs_from_copies(kept_copies(files), rates))
+    return tables_from_tagged(stored(jobs_from_copies(kept_copies(files), rates), "tagged"))
 
 
 def write_tables(tables: JobTables, target: str) -> None:
@@ -60,7 +62,7 @@ def read_tables(spark: SparkSession, target: str) -> JobTables:
 
 
 def merge_pages(existing: JobTables, new_files: DataFrame, rates: DataFrame) -> JobTables:
-    """Upsert the postings of ``new_files`` into ``existing``; returns the merged tables (lazy)."""
+    """Upsert the postings of ``new_files`` into ``existing``; returns the merged tables, which the caller writes."""
     candidates = kept_copies(new_files)
     old = existing.kept.select(
         "id", F.col("file_name").alias("_old_file"), F.col("pos").alias("_old_pos")
@@ -69,8 +71,8 @@ def merge_pages(existing: JobTables, new_files: DataFrame, rates: DataFrame) ->
         F.col("_old_file").isNull()
         | (F.struct("file_name", "pos") < F.struct(F.col("_old_file").alias("file_name"), F.col("_old_pos").alias("pos")))
     ).drop("_old_file", "_old_pos")
-    fresh = tables_from_tagged(jobs_from_copies(winners, rates))
-    replaced = winners.select("id")
+    fresh = tables_from_tagged(stored(jobs_from_copies(winners, rates), "merge-tagged"))
+    replaced = fresh.kept.select("id")
     return JobTables(
         jobs=existing.jobs.join(replaced, "id", "left_anti").unionByName(fresh.jobs),
         job_skills=existing.job_skills.join(
