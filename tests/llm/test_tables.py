@@ -1,11 +1,13 @@
 """Vector search, URL rules and archives against plain versions."""
 
 import gzip
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from labourlens.llm.captures import RECORD, assemble_captures, read_archives, records_in, write_archives
+from labourlens.llm.membership import IdFilter
 from labourlens.llm.url_rules import judge_urls
 from labourlens.llm import vector_search
 from labourlens.llm.vector_search import search, whole_components
@@ -71,3 +73,15 @@ def test_cut_off_archive_keeps_whole_records():
     assert len(list(records_in(record * 2 + record[:-6]))) == 2
     assert len(list(records_in(gzip.compress(record) + gzip.compress(record)))) == 2
     assert list(records_in(b"")) == list(records_in(b"no archive")) == []
+
+
+def test_id_filter_takes_little_memory(spark):
+    tracemalloc.start()
+    try:
+        known = IdFilter(spark.range(200_000))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert known.may_have(np.arange(200_000)).all()
+    assert known.may_have(np.arange(1_000_000, 1_200_000)).mean() < 0.1
+    assert peak < 20_000_000
