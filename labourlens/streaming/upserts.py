@@ -173,20 +173,19 @@ def _copy_changes_fn(fields: tuple[str, ...]):
     to Python workers by value and runs where the package is not installed.
     """
 
-    def plain(value):
-        return value.item() if hasattr(value, "item") else value
-
     def changes(key, batches, state):
         import pandas as pd
 
         old = best = tuple(state.get) if state.exists else None
-        at = fields.index("file_name"), fields.index("pos")
+        file_name, pos = fields.index("file_name"), fields.index("pos")
+
+        def place(copy):
+            return copy[file_name], copy[pos]
+
         for pdf in batches:
-            if pdf.empty:
-                continue
-            first = pdf.sort_values(["file_name", "pos"], kind="mergesort").iloc[0]
-            copy = tuple(plain(first[name]) for name in fields)
-            if best is None or tuple(copy[i] for i in at) < tuple(best[i] for i in at):
+            # Most ids have one or two copies, for which plain tuples are much faster than a sorted frame.
+            copy = min(zip(*(pdf[name].tolist() for name in fields)), key=place, default=None)
+            if copy is not None and (best is None or place(copy) < place(best)):
                 best = copy
         if best == old:
             return
