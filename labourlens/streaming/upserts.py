@@ -150,50 +150,34 @@ def start_jobs_stream(files: DataFrame, rates: DataFrame, root: str, checkpoint:
     return start_with_state_partitions(upserts, spark, state_partitions), rejected.start()
 
 
-def copy_changes(copies: DataFrame) -> DataFrame:
-    """Streams the changes of each id's kept copy: the new one with ``sign`` +1, the one it replaces with -1.
+def copy_changes(landed: DataFrame, root: str, batch_id: int, spark: SparkSession) -> DataFrame:
+    """Changes of the kept copies by a micro-batch: each new one with ``sign`` +1, the one it replaces with -1.
 
-    ``copies`` has ``id``, ``file_name``, ``pos`` and a few narrow columns; the copy with
-    the smallest ``(file_name, pos)`` is kept in state. Sums over ``sign`` therefore count
+    ``landed`` has ``id``, ``file_name``, ``pos`` and a few narrow columns; of an id's copies,
+    that with the smallest ``(file_name, pos)`` is kept. Sums over ``sign`` therefore count
     every posting once, under its current copy. Copies that do not sort first give nothing.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    kept = copies.drop("id").schema
-    state = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in kept)
-    return copies.groupBy("id").applyInPandasWithState(
-        _copy_changes_fn(tuple(kept.names)), f"{state}, sign long", state, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def _copy_changes_fn(fields: tuple[str, ...]):
-    """The per-id state function of ``copy_changes``.
 
-    It is built as a closure with no references to this package, so it is shipped
-    to Python workers by value and runs where the package is not installed.
+    Kept copies are logged in ``root/kept/batch=<id>``, each with the copy it replaced. A
+    batch reads earlier batches only, so a re-run gives the same changes. Later steps run in
+    ``spark``, as plans of a stream's own session do not adapt to the sizes of their inputs.
     """
-
-    def changes(key, batches, state):
-        import pandas as pd
-
-        old = best = tuple(state.get) if state.exists else None
-        file_name, pos = fields.index("file_name"), fields.index("pos")
-
-        def place(copy):
-            return copy[file_name], copy[pos]
-
-        for pdf in batches:
-            # Most ids have one or two copies, for which plain tuples are much faster than a sorted frame.
-            copy = min(zip(*(pdf[name].tolist() for name in fields)), key=place, default=None)
-            if copy is not None and (best is None or place(copy) < place(best)):
-                best = copy
-        if best == old:
-            return
-        state.update(best)
-        rows = [(*best, 1)] if old is None else [(*best, 1), (*old, -1)]
-        yield pd.DataFrame(rows, columns=[*fields, "sign"])
-
-    return changes
+    order = ["file_name", "pos"]
+    copy = [c for c in landed.columns if c != "id"]
+    best = dedup_first(landed, "id", order)
+    best.write.mode("overwrite").parquet(f"{root}/landed")
+    best = spark.read.schema(best.schema).parquet(f"{root}/landed")
+    if batch_id > 0:
+        log = spark.read.parquet(f"{root}/kept").where(F.col("batch") < batch_id).select("id", *copy)
+        before = dedup_first(log.join(best.select("id"), "id", "left_semi"), "id", order)
+    else:
+        before = best.limit(0)
+    before = before.select("id", F.struct(*copy).alias("replaced"))
+    sorts_first = F.struct(*order) < F.struct(*[F.col(f"replaced.{c}").alias(c) for c in order])
+    kept = best.join(before, "id", "left").where(F.col("replaced").isNull() | sorts_first)
+    kept.write.mode("overwrite").parquet(f"{root}/kept/batch={batch_id}")
+    kept = spark.read.schema(kept.schema).parquet(f"{root}/kept/batch={batch_id}")
+    taken_back = kept.where("replaced IS NOT NULL").select("replaced.*", F.lit(-1).alias("sign"))
+    return kept.select(*copy, F.lit(1).alias("sign")).union(taken_back)
 
 
 def overview_copies(files: DataFrame) -> DataFrame:
@@ -264,20 +248,21 @@ def demand_from_totals(totals: DataFrame) -> DataFrame:
     ).orderBy("country", F.desc("pct_of_country_postings"), "skill")
 
 
-def _start_totals(changes: DataFrame, keys: list[str], counts: dict[str, Column], report: Callable[[DataFrame], DataFrame],
-                  out: str, root: str, checkpoint: str, available_now: bool, state_partitions: int | None):
+def _start_totals(copies: DataFrame, counted: Callable[[DataFrame], DataFrame], keys: list[str], counts: dict[str, Column],
+                  report: Callable[[DataFrame], DataFrame], out: str, root: str, checkpoint: str, available_now: bool,
+                  state_partitions: int | None):
     """Start a stream that adds up ``counts`` per ``keys`` and writes ``report`` of the sums to ``root/out``.
 
-    After micro-batch ``b`` the running sums are written to ``root/totals/batch=b``
-    (those of batch ``b - 1`` plus this batch's changes). The work per batch grows with
-    the batch, not with the table; a re-run batch rewrites the same version from the
-    same input.
+    What is counted are the rows that ``counted`` makes of the changes of the kept
+    ``copies``. After micro-batch ``b`` the running sums are written to
+    ``root/totals/batch=b`` (those of batch ``b - 1`` plus this batch's changes); a
+    re-run batch rewrites the same version from the same input.
     """
-    base = root.rstrip("/")
+    base, spark = root.rstrip("/"), copies.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        delta = batch.groupBy(*keys).agg(*[F.sum(count).alias(name) for name, count in counts.items()])
+        changes = counted(copy_changes(batch, base, batch_id, spark))
+        delta = changes.groupBy(*keys).agg(*[F.sum(count).alias(name) for name, count in counts.items()])
         if batch_id > 0:
             delta = spark.read.parquet(f"{base}/totals/batch={batch_id - 1}").unionByName(delta)
         totals = delta.groupBy(*keys).agg(*[F.sum(name).cast("bigint").alias(name) for name in counts])
@@ -285,10 +270,10 @@ def _start_totals(changes: DataFrame, keys: list[str], counts: dict[str, Column]
         current = spark.read.parquet(f"{base}/totals/batch={batch_id}")
         report(current).write.mode("overwrite").parquet(f"{base}/{out}")
 
-    writer = changes.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(apply)
+    writer = copies.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(apply)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return start_with_state_partitions(writer, changes.sparkSession, state_partitions)
+    return start_with_state_partitions(writer, spark, state_partitions)
 
 
 def start_overview_stream(files: DataFrame, root: str, checkpoint: str, available_now: bool = True,
@@ -299,7 +284,7 @@ def start_overview_stream(files: DataFrame, root: str, checkpoint: str, availabl
         "jobs": sign, "junior": sign * F.col("is_junior").cast("int"),
         "remote": sign * F.col("is_remote").cast("int"), "salaried": sign * F.col("has_salary").cast("int"),
     }
-    return _start_totals(copy_changes(overview_copies(files)), ["country"], counts, overview_from_totals, "overview",
+    return _start_totals(overview_copies(files), lambda changes: changes, ["country"], counts, overview_from_totals, "overview",
                          root, checkpoint, available_now, state_partitions)
 
 
@@ -309,11 +294,10 @@ def start_demand_stream(files: DataFrame, root: str, checkpoint: str, available_
 
     When a posting's kept copy is replaced, the old copy's tags are taken back.
     """
-    changes = copy_changes(tag_copies(files))
     # Every posting counts once under "" and once under each of its tags.
     tags = F.array_distinct(F.concat(F.array(F.lit("")), F.split("tags", "\n")))
-    counted = changes.select("country", "sign", F.explode(tags).alias("skill"))
-    return _start_totals(counted, ["country", "skill"], {"jobs": F.col("sign")}, demand_from_totals, "demand",
+    return _start_totals(tag_copies(files), lambda changes: changes.select("country", "sign", F.explode(tags).alias("skill")),
+                         ["country", "skill"], {"jobs": F.col("sign")}, demand_from_totals, "demand",
                          root, checkpoint, available_now, state_partitions)
 
 
@@ -330,6 +314,7 @@ def start_medians_stream(files: DataFrame, rates: DataFrame, root: str, checkpoi
     counted += [
         F.when(salary.isNotNull() & cohort[name], F.struct(F.lit(name).alias("cohort"), salary.alias("v"))) for name in SALARY_COHORTS
     ]
-    changes = copy_changes(salary_copies(files, rates)).select("country", "sign", F.inline(F.array_compact(F.array(*counted))))
-    return _start_totals(changes, ["country", "cohort", "v"], {"jobs": F.col("sign")}, medians_from_totals, "medians",
+    values = F.inline(F.array_compact(F.array(*counted)))
+    return _start_totals(salary_copies(files, rates), lambda changes: changes.select("country", "sign", values),
+                         ["country", "cohort", "v"], {"jobs": F.col("sign")}, medians_from_totals, "medians",
                          root, checkpoint, available_now, state_partitions)

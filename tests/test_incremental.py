@@ -201,3 +201,26 @@ def test_stream_medians_take_replaced_salaries_back(spark, scratch_dir):
         rows = spark.read.parquet(f"{root}/medians").orderBy("country").collect()
         seen.append([(r.country, r.median_salary_eur_all, r.median_salary_eur_junior, r.n_with_salary) for r in rows])
     assert seen == [[("it", 20, None, 2), ("nl", 5, None, 1)], [("it", 30, 50, 2)], [("it", None, None, 0)]]
+
+
+def test_copy_changes_are_the_same_when_a_batch_runs_again(spark, scratch_dir):
+    # Made-up copies: posting 1 is replaced by one that sorts first, posting 2 is not, posting 3 is new.
+    def landed(*rows):
+        return spark.createDataFrame(rows, "id string, file_name string, pos long, country string")
+
+    first = landed(("1", "gb_p2", 0, "gb"), ("2", "gb_p2", 1, "gb"), ("2", "gb_p2", 3, "nl"))
+    second = landed(("1", "de_p1", 5, "de"), ("1", "gb_p1", 0, "gb"), ("2", "gb_p2", 1, "gb"), ("3", "it_p1", 0, None))
+    changes = upserts.copy_changes(first, scratch_dir, 0, spark)
+    assert {tuple(row) for row in changes.collect()} == {("gb_p2", 0, "gb", 1), ("gb_p2", 1, "gb", 1)}
+    for _ in range(2):
+        changes = upserts.copy_changes(second, scratch_dir, 1, spark)
+        assert {tuple(row) for row in changes.collect()} == {("de_p1", 5, "de", 1), ("gb_p2", 0, "gb", -1), ("it_p1", 0, None, 1)}
+
+
+def test_count_streams_hold_no_posting_in_memory(spark, scratch_dir):
+    files_df(spark, [("gb_x_p1.json", page([posting("1", title="SQL")]))]).write.parquet(f"{scratch_dir}/landing/0")
+    stream = parquet_batches_stream(spark, f"{scratch_dir}/landing/*")
+    for start in (upserts.start_overview_stream, upserts.start_demand_stream):
+        query = start(stream, f"{scratch_dir}/{start.__name__}", f"{scratch_dir}/{start.__name__}/checkpoint")
+        query.awaitTermination()
+        assert [progress["stateOperators"] for progress in query.recentProgress if progress["numInputRows"]] == [[]]
