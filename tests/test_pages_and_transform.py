@@ -213,3 +213,9 @@ def test_attach_skills_round_trip(spark):
     a = sorted(map(tuple, rebuilt.select(*cols).collect()), key=repr)
     b = sorted(map(tuple, tagged.select(*cols).collect()), key=repr)
     assert a == b
+
+
+def test_each_page_is_parsed_once(spark):
+    files = files_df(spark, [("gb_x_p1.json", page([posting("1")]))])
+    plan = L.read_pages(files)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("from_json(") + plan.count("JsonToStructs") == 1
