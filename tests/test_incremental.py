@@ -220,7 +220,11 @@ def test_copy_changes_are_the_same_when_a_batch_runs_again(spark, scratch_dir):
 def test_count_streams_hold_no_posting_in_memory(spark, scratch_dir):
     files_df(spark, [("gb_x_p1.json", page([posting("1", title="SQL")]))]).write.parquet(f"{scratch_dir}/landing/0")
     stream = parquet_batches_stream(spark, f"{scratch_dir}/landing/*")
-    for start in (upserts.start_overview_stream, upserts.start_demand_stream):
-        query = start(stream, f"{scratch_dir}/{start.__name__}", f"{scratch_dir}/{start.__name__}/checkpoint")
+    starts = {
+        "overview": upserts.start_overview_stream, "demand": upserts.start_demand_stream,
+        "medians": lambda files, *folders: upserts.start_medians_stream(files, rates_df(spark), *folders),
+    }
+    for name, start in starts.items():
+        query = start(stream, f"{scratch_dir}/{name}", f"{scratch_dir}/{name}/checkpoint")
         query.awaitTermination()
         assert [progress["stateOperators"] for progress in query.recentProgress if progress["numInputRows"]] == [[]]
