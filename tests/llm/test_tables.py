@@ -7,9 +7,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from labourlens.llm.captures import RECORD, assemble_captures, read_archives, records_in, write_archives
-from labourlens.llm.membership import IdFilter
+from labourlens.llm.membership import IdFilter, ListedIds
 from labourlens.llm.url_rules import judge_urls
-from labourlens.llm import vector_search
+from labourlens.llm import membership, vector_search
 from labourlens.llm.vector_search import search, whole_components
 
 
@@ -85,3 +85,11 @@ def test_id_filter_takes_little_memory(spark):
     assert known.may_have(np.arange(200_000)).all()
     assert known.may_have(np.arange(1_000_000, 1_200_000)).mean() < 0.1
     assert peak < 20_000_000
+
+
+def test_listed_ids_are_told_exactly(spark, monkeypatch):
+    # Tables of 1,024 bits take many ids for listed ones by mistake; ids repeat and are missing.
+    monkeypatch.setattr(membership, "MOST", 10)
+    docs = spark.createDataFrame([(i % 900 if i % 7 else None,) for i in range(2000)], "doc_id long")
+    ids = spark.createDataFrame([(i,) for i in [*range(0, 1200, 3), 3, None]], "id long")
+    assert (ListedIds(docs, ids).has(np.arange(900)) == (np.arange(900) % 3 == 0)).all()

@@ -8,14 +8,15 @@ from itertools import pairwise
 
 import pytest
 
-from labourlens.llm import decontamination, queries
+from labourlens.llm import decontamination, language_model, queries
 from labourlens.llm.decontamination import Items, find_passages, without_passages
-from labourlens.llm.language_model import score_against_target
+from labourlens.llm.language_model import score_against_own, score_against_target
 from labourlens.llm.licence_texts import MIT, full_texts
 from labourlens.llm.licences import find_licences, known_licences
 from labourlens.llm.mixing import mix_sources, mixed
 from labourlens.llm.near_duplicates import near_duplicates, spanning_links, without_near_duplicates
 from labourlens.llm.personal_data import find_personal_data, mask_personal_data, pattern_spans, train_tagger
+from labourlens.llm.tables import stored
 from labourlens.llm.toxicity import character_model, restore, restored_words, score_toxicity, without_toxic
 from labourlens.llm.words import WordHashes
 
@@ -246,6 +247,24 @@ def test_language_model_keeps_rare_pairs(spark):
     assert len(losses) == 43 and losses[2].n_words == 0 and losses[2].difference is None
 
 
+def test_language_model_does_not_move_texts(spark, monkeypatch):
+    # Made-up texts; ids repeat and are missing. Tables are too large to be sent to all tasks.
+    monkeypatch.setattr(language_model, "stored", lambda df, purpose, **_: plans.append((purpose, df)) or stored(df, purpose))
+    plans, before = [], spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        docs = spark.createDataFrame([(None if i == 5 else i % 50, prose(i % 40, 30)) for i in range(60)], "doc_id long, text string")
+        good = spark.createDataFrame([(i,) for i in (*range(0, 60, 4), 4, None)], "doc_id long")
+        found = score_against_own(docs, good).collect()
+        moved = {purpose: df._jdf.queryExecution().optimizedPlan().toString().count("Join") for purpose, df in plans}
+        want = score_against_target(docs, docs.join(good, "doc_id", "left_semi")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert moved["words"] == moved["numbered-texts"] == 0
+    found, want = (sorted((r.doc_id or -1, round(r.target_loss, 9), round(r.background_loss, 9)) for r in rows) for rows in (found, want))
+    assert found == want
+
+
 @pytest.mark.parametrize("vocabulary", [1_000_000, 40, 1])
 def test_language_model_equals_plain_counts(spark, vocabulary):
     # Made-up texts: repeated rows, missing texts and ids, and words from very frequent to unique.
